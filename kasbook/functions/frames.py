@@ -25,4 +25,6 @@ def drop_copies(df: DataFrame, cluster_key: str, row_key: str) -> DataFrame:
     and that the next join or aggregation uses; the de-duplication and that next step
     then run on the same partitions without another shuffle.
     """
+    if cluster_key == row_key:
+        return df.dropDuplicates([row_key])
     return df.repartition(cluster_key).dropDuplicates([cluster_key, row_key])

@@ -75,8 +75,13 @@ def distinct_entries(entries: DataFrame) -> DataFrame:
     return drop_copies(entries, "transaction_id", "id")
 
 
+def _keep_ddl(df: DataFrame, keep: tuple[str, ...]) -> str:
+    return "".join(f", {c} {df.schema[c].dataType.simpleString()}" for c in keep)
+
+
 def _entries_of_recent_transactions(entries: DataFrame, transactions: DataFrame,
-                                    accounts: DataFrame, cutoff: datetime, how: str) -> DataFrame:
+                                    accounts: DataFrame, cutoff: datetime, how: str,
+                                    keep: tuple[str, ...] = ()) -> DataFrame:
     recent = transactions.where(F.col("created") > ts_lit(cutoff)).select(
         F.col("id").alias("transaction_id"), F.col("created").alias("transaction_created")
     )
@@ -85,36 +90,37 @@ def _entries_of_recent_transactions(entries: DataFrame, transactions: DataFrame,
         "coa", "balance_type",
     )
     joined = distinct_entries(entries).join(recent, "transaction_id").join(account_attrs, "account_id", how)
-    return conform(joined.withColumn("day", utc_day("entry_time")), ENRICHED_ENTRY)
+    return conform(joined.withColumn("day", utc_day("entry_time")), ENRICHED_ENTRY + _keep_ddl(entries, keep))
 
 
 def enrich_journal_entries(entries: DataFrame, transactions: DataFrame, accounts: DataFrame,
-                           cutoff: datetime = settings.LEDGER_CUTOFF) -> DataFrame:
+                           cutoff: datetime = settings.LEDGER_CUTOFF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Entries of transactions created after ``cutoff`` with their account attached.
 
     Entries of absent or earlier transactions are dropped; an absent account leaves the
-    four account columns NULL and the entry is kept.
+    four account columns NULL and the entry is kept.  Columns named in ``keep`` are
+    carried through after the enriched columns.
     """
-    return _entries_of_recent_transactions(entries, transactions, accounts, cutoff, "left")
+    return _entries_of_recent_transactions(entries, transactions, accounts, cutoff, "left", keep)
 
 
-def attach_shop(enriched: DataFrame, transaction_shops: DataFrame) -> DataFrame:
+def attach_shop(enriched: DataFrame, transaction_shops: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Enriched entries with the greatest shop of their transaction (NULL if none)."""
     shops = transaction_shops.groupBy("transaction_id").agg(F.max("shop_id").alias("shop_id"))
-    return conform(enriched.join(shops, "transaction_id", "left"), SHOP_ENTRY)
+    return conform(enriched.join(shops, "transaction_id", "left"), SHOP_ENTRY + _keep_ddl(enriched, keep))
 
 
 def metric_entries(entries: DataFrame, transactions: DataFrame, accounts: DataFrame,
-                   cutoff: datetime = settings.LEDGER_CUTOFF) -> DataFrame:
+                   cutoff: datetime = settings.LEDGER_CUTOFF, keep: tuple[str, ...] = ()) -> DataFrame:
     """The entries every team metric reads: recent transactions, known accounts.
 
     ``account`` is the account key; NULL debit or credit counts as 0.
     """
-    joined = _entries_of_recent_transactions(entries, transactions, accounts, cutoff, "inner")
-    return measure_columns(joined)
+    joined = _entries_of_recent_transactions(entries, transactions, accounts, cutoff, "inner", keep)
+    return measure_columns(joined, keep)
 
 
-def measure_columns(enriched: DataFrame) -> DataFrame:
+def measure_columns(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Enriched entries in the column shape that :func:`aggregate_ledger` reads."""
     return enriched.select(
         "id", "transaction_id", "team_id", "account_id", "entry_time", "day",
@@ -124,6 +130,7 @@ def measure_columns(enriched: DataFrame) -> DataFrame:
         "transaction_created",
         F.lit(1).cast("bigint").alias("entry_count"),
         *(["shop_id"] if "shop_id" in enriched.columns else []),
+        *keep,
     )
 
 
@@ -401,9 +408,9 @@ def entry_reasons(entries: DataFrame, transactions: DataFrame, accounts: DataFra
         F.when((debit < 0) | (credit < 0), F.lit("negative_amount")),
         F.when((debit != 0) & (credit != 0), F.lit("two_sided")),
     )
-    return checked.drop("_known_tx", "_known_acc").withColumn(
+    return checked.withColumn(
         "reasons", F.array_sort(F.filter(reasons, lambda r: r.isNotNull()))
-    )
+    ).drop("_known_tx", "_known_acc")
 
 
 def journal_entry_quarantine(entries: DataFrame, transactions: DataFrame, accounts: DataFrame) -> DataFrame:

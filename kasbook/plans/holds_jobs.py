@@ -212,3 +212,89 @@ def approx_close_latency_quantiles(spark: SparkSession, source_dir: str) -> Data
     """Approximate close-latency quantiles per team."""
     src = Sources(spark, source_dir)
     return approx.approx_close_latency_quantiles(src.shop_orders, src.order_status_log)
+
+
+# --- published hold tables ------------------------------------------------------------
+
+# The tables of the nightly hold batch, in dependency order.
+PUBLISHED_TABLES = (
+    ("order_created_log", lambda t: t.order_created_log()),
+    ("order_completed_log", lambda t: t.order_completed_log()),
+    ("team_created_log", lambda t: t.created_log("team_id")),
+    ("shop_created_log", lambda t: t.created_log("shop_id")),
+    ("team_completed_log", lambda t: t.completed_log("team_id")),
+    ("shop_completed_log", lambda t: t.completed_log("shop_id")),
+    ("team_order_holds_log", lambda t: t.holds_log("team_id")),
+    ("shop_order_holds_log", lambda t: t.holds_log("shop_id")),
+    ("daily_team_holds", lambda t: t.daily_holds("team_id")),
+    ("daily_shop_holds", lambda t: t.daily_holds("shop_id")),
+    ("last_daily_team_holds", lambda t: t.last_daily_holds("team_id")),
+    ("last_daily_shop_holds", lambda t: t.last_daily_holds("shop_id")),
+    ("created_daily_order_holds", lambda t: t.created_daily_order_holds()),
+    ("created_team_order_holds", lambda t: t.key_order_holds("team_id")),
+    ("created_shop_order_holds", lambda t: t.key_order_holds("shop_id")),
+    ("team_hold_err", lambda t: t.hold_err("team_id")),
+    ("shop_hold_err", lambda t: t.hold_err("shop_id")),
+)
+
+# The team-side tables written by the team report job.
+TEAM_TABLES = (
+    "order_created_log", "order_completed_log", "team_created_log", "team_completed_log",
+    "team_order_holds_log", "daily_team_holds", "last_daily_team_holds", "created_daily_order_holds",
+    "created_team_order_holds", "team_hold_err",
+)
+
+
+def publish_hold_tables(spark: SparkSession, source_dir: str, target: str,
+                        names: tuple[str, ...] | None = None, sync_at=None,
+                        tables: HoldTables | None = None) -> tuple[DataFrame, HoldTables]:
+    """Build and publish hold tables under ``target``; later tables read earlier files."""
+    from datetime import datetime, timezone
+
+    from kasbook.sources.publish import publish_tables
+
+    sync_at = sync_at or datetime.now(timezone.utc)
+    tables = tables or HoldTables(Sources(spark, source_dir), sync_at=sync_at)
+    chosen = [(n, f) for n, f in PUBLISHED_TABLES if names is None or n in names]
+
+    def reuse(name: str, written: DataFrame) -> None:
+        tables._built[name] = written
+
+    counts = publish_tables(spark, [(n, (lambda f=f: f(tables))) for n, f in chosen], target,
+                            source_dir, sync_at, on_written=reuse)
+    return counts, tables
+
+
+def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the 17 hold tables in a new folder of the shared checkpoint root."""
+    from kasbook.session import run_folder
+
+    counts, _ = publish_hold_tables(spark, source_dir, run_folder(spark, "hold_tables"))
+    return counts
+
+
+def order_holds_batch(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Nightly batch: publish every hold table, return the team and shop reconciliations."""
+    from pyspark.sql import functions as F
+
+    from kasbook.session import run_folder
+
+    target = target or run_folder(spark, "hold_tables")
+    _, tables = publish_hold_tables(spark, source_dir, target)
+    team = tables.hold_err("team_id").select(
+        F.lit("team").alias("grain"), F.col("team_id").alias("key_id"), "hold_count_err",
+        "hold_amount_err", "sync_at")
+    shop = tables.hold_err("shop_id").select(
+        F.lit("shop").alias("grain"), F.col("shop_id").alias("key_id"), "hold_count_err",
+        "hold_amount_err", "sync_at")
+    return team.unionByName(shop)
+
+
+def team_holds_report_job(spark: SparkSession, source_dir: str, team_id: int = settings.REPORT_TEAM,
+                          target: str | None = None) -> DataFrame:
+    """Write the team-side hold tables, then report one team's backlog and open orders."""
+    from kasbook.session import run_folder
+
+    target = target or run_folder(spark, "team_hold_tables")
+    _, tables = publish_hold_tables(spark, source_dir, target, names=TEAM_TABLES)
+    return holds.team_holds_report(tables.daily_holds("team_id"), tables.daily_team_order_holds(), team_id)
