@@ -136,12 +136,15 @@ def measure_columns(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
 # --- aggregation ---------------------------------------------------------------------
 
-def aggregate_ledger(rows: DataFrame, keys: list[str] | tuple[str, ...]) -> DataFrame:
+def aggregate_ledger(rows: DataFrame, keys: list[str] | tuple[str, ...],
+                     with_entry_time: bool = False) -> DataFrame:
     """Sum debit and credit by ``keys``, keeping the greatest id and its balance type.
 
     ``rows`` are entries from :func:`measure_columns` or rows of an earlier
     aggregation; both carry the same columns, so metrics roll up from finer ones.
+    With ``with_entry_time`` the entry time of the greatest id is kept too.
     """
+    extra = [F.max_by("entry_time", "id").alias("entry_time")] if with_entry_time else []
     return rows.groupBy(*keys).agg(
         F.sum("debit").alias("debit"),
         F.sum("credit").alias("credit"),
@@ -149,6 +152,7 @@ def aggregate_ledger(rows: DataFrame, keys: list[str] | tuple[str, ...]) -> Data
         F.max("id").alias("id"),
         F.sum("entry_count").alias("entry_count"),
         F.max("transaction_created").alias("transaction_created"),
+        *extra,
     )
 
 

@@ -55,10 +55,24 @@ def enriched_batches(src: Sources, cursor: int = 0, limit: int = settings.JOURNA
     return ledger.attach_shop(enriched, src.transaction_shops, keep=("batch_no",))
 
 
-def archive_batches(spark: SparkSession, source_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """Archive every enriched journal batch, then return the archive read back."""
+def poll_bounds(src: Sources, cursor: int = 0, limit: int = settings.JOURNAL_POLL_ROWS) -> list:
+    """(batch_no, last id) of every poll from ``cursor``: one small row per poll."""
+    polls = journal.journal_catch_up(src.journal_entries, cursor, limit)
+    return [(r["batch_no"], r["last_id"]) for r in polls.select("batch_no", "last_id").collect()]
+
+
+def archive_batches(spark: SparkSession, source_dir: str, archive_dir: str | None = None,
+                    up_to_batch: int | None = None) -> DataFrame:
+    """Archive every enriched journal batch (or those up to ``up_to_batch``), then
+    return the archive read back."""
+    src = Sources(spark, source_dir)
     archive = Archive(spark, archive_dir or run_folder(spark, "journal_archive"))
-    archive.append(enriched_batches(Sources(spark, source_dir)))
+    polls = poll_bounds(src)
+    if up_to_batch is not None:
+        polls = [p for p in polls if p[0] <= up_to_batch]
+    if polls:
+        batches = enriched_batches(src).where(F.col("batch_no") <= F.lit(polls[-1][0]))
+        archive.append(batches, polls[0][0], polls[-1][0], polls[-1][1])
     return conform(archive.read(), ARCHIVED_ENTRY)
 
 
@@ -80,11 +94,10 @@ def replay(archive: Archive, src: Sources) -> tuple[DataFrame, int]:
 def replay_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive the first half of the journal polls, then replay it and continue live."""
     src = Sources(spark, source_dir)
-    batches = enriched_batches(src)
-    last = batches.agg(F.max("batch_no").alias("n")).collect()[0]["n"] or 0
-    archive = Archive(spark, run_folder(spark, "journal_archive"))
-    archive.append(batches.where(F.col("batch_no") <= F.lit((last + 1) // 2)))
-    rows, _ = replay(archive, src)
+    folder = run_folder(spark, "journal_archive")
+    polls = poll_bounds(src)
+    archive_batches(spark, source_dir, folder, up_to_batch=(len(polls) + 1) // 2)
+    rows, _ = replay(Archive(spark, folder), src)
     return rows
 
 

@@ -15,14 +15,11 @@ it is read.  Both stores therefore write each batch under its own partition:
 from __future__ import annotations
 
 import json
-import os
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kasbook.session import ensure_local_folder
-
 BATCH_COLUMN = "_batch"
 DELETED_COLUMN = "_deleted"
 
@@ -48,10 +45,20 @@ def write_marker(spark: SparkSession, path: str, payload: dict) -> None:
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
     """Read a marker written by :func:`write_marker`; None when it does not exist."""
-    if not _exists(spark, path):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
         return None
-    text = "\n".join(r.value for r in spark.read.text(path).collect())
-    return json.loads(text)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hadoop_path), "UTF-8"))
+    try:
+        lines, line = [], reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+    finally:
+        reader.close()
+    return json.loads("\n".join(lines))
 
 
 class KeyedStore:
@@ -68,12 +75,13 @@ class KeyedStore:
         return _exists(self.spark, self.path)
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: bool = False) -> None:
-        """Write ``rows`` as batch ``batch_id``; rewriting the same batch replaces it."""
-        ensure_local_folder(self.path)
-        staged = rows.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
-        if DELETED_COLUMN not in rows.columns:
-            staged = staged.withColumn(DELETED_COLUMN, F.lit(deleted))
-        self.write_batches(staged)
+        """Write ``rows`` as batch ``batch_id``; rewriting the same batch replaces it.
+
+        The batch goes to its own ``_batch=<n>`` folder, so an empty batch still leaves
+        a file with the schema and readers discover the batch as a partition.
+        """
+        staged = rows if DELETED_COLUMN in rows.columns else rows.withColumn(DELETED_COLUMN, F.lit(deleted))
+        staged.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={int(batch_id)}")
 
     def write_batches(self, staged: DataFrame) -> None:
         """Write rows that already carry their ``_batch`` (and ``_deleted``) columns."""
@@ -93,7 +101,14 @@ class KeyedStore:
 
         One aggregation per key with map-side partial aggregation.
         """
+        return self._latest(self.spark.read.parquet(self.path))
+
+    def current_before(self, batch_id: int) -> DataFrame:
+        """The table as it stood before batch ``batch_id`` was written."""
         stored = self.spark.read.parquet(self.path)
+        return self._latest(stored.where(F.col(BATCH_COLUMN) < F.lit(int(batch_id))))
+
+    def _latest(self, stored: DataFrame) -> DataFrame:
         values = [c for c in stored.columns if c not in self.keys and c not in (BATCH_COLUMN,)]
         order = ([self.version] if self.version else []) + [BATCH_COLUMN]
         ranked = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
@@ -110,42 +125,48 @@ class KeyedStore:
 
 
 class Archive:
-    """Append-only archive of enriched journal batches, partitioned by ingest date."""
+    """Append-only archive of enriched journal batches, partitioned by ingest date.
+
+    Each append writes one folder ``ingest_date=<day>/batches=<first>-<last>`` (so an
+    empty batch still leaves a file with the schema), then saves the last archived
+    batch and the journal cursor in a marker.  Batches up to the saved batch are never
+    written again, so retries and restarts add no copies.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._state = f"{self.path}/_archived"
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        return read_marker(self.spark, self._state) is not None
+
+    def state(self) -> dict:
+        return read_marker(self.spark, self._state) or {"batch": 0, "cursor": 0}
 
     def last_batch(self) -> int:
-        if not self.exists():
-            return 0
-        row = self.spark.read.parquet(self.path).agg(F.max("batch_no").alias("b")).collect()[0]
-        return row["b"] or 0
+        return int(self.state()["batch"])
 
-    def append(self, batches: DataFrame, ingest_date: date | None = None) -> int:
-        """Append rows of batches not yet archived; return the last archived batch number.
+    def append(self, batches: DataFrame, first: int, last: int, cursor: int,
+               ingest_date: date | None = None) -> int:
+        """Append batches ``first``..``last`` (rows carry ``batch_no``) read up to ``cursor``.
 
-        ``batches`` carries ``batch_no``.  Batches up to the archive's last batch are
-        skipped, so retries and restarts add no copies; the write commits as one job.
+        Returns the last archived batch number.
         """
         done = self.last_batch()
+        if last <= done:
+            return done
         fresh = batches.where(F.col("batch_no") > F.lit(done))
         day = (ingest_date or date.today()).isoformat()
-        ensure_local_folder(os.path.dirname(self.path) if "://" not in self.path else self.path)
-        (fresh.withColumn("ingest_date", F.lit(day)).write.mode("append")
-         .partitionBy("ingest_date").parquet(self.path))
-        return self.last_batch()
+        folder = f"{self.path}/ingest_date={day}/batches={max(first, done + 1):012d}-{last:012d}"
+        fresh.write.mode("overwrite").parquet(folder)
+        write_marker(self.spark, self._state, {"batch": int(last), "cursor": int(cursor)})
+        return last
 
     def read(self) -> DataFrame:
-        """The archived rows as stored, without the ingest-date partition column."""
-        return self.spark.read.parquet(self.path).drop("ingest_date")
+        """The archived rows as stored, without the folder partition columns."""
+        return self.spark.read.parquet(self.path).drop("ingest_date", "batches")
 
     def cursor(self) -> int:
-        """The greatest archived entry id (0 for an empty archive)."""
-        if not self.exists():
-            return 0
-        row = self.read().agg(F.max("id").alias("c")).collect()[0]
-        return row["c"] or 0
+        """The journal id cursor after the last archived batch (0 for an empty archive)."""
+        return int(self.state()["cursor"])
