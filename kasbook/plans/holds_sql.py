@@ -208,3 +208,23 @@ ORDER BY hold_amount DESC, shop_id ASC LIMIT 20"""
 ORDER_HOLDS_BATCH_SQL = "SELECT 'team' AS grain, team_id AS key_id, hold_count_err, hold_amount_err, sync_at FROM (" + \
     TEAM_HOLD_ERR_SQL + ") t UNION ALL SELECT 'shop', shop_id, hold_count_err, hold_amount_err, sync_at FROM (" + \
     SHOP_HOLD_ERR_SQL + ") s"
+
+
+def _count(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql}) t"
+
+
+PUBLISH_TABLES_SQL = "\nUNION ALL\n".join(_count(n, s) for n, s in (
+    ("order_created_log", ORDER_CREATED_LOG_SQL), ("order_completed_log", ORDER_COMPLETED_LOG_SQL),
+    ("team_created_log", TEAM_CREATED_LOG_SQL), ("shop_created_log", SHOP_CREATED_LOG_SQL),
+    ("team_completed_log", TEAM_COMPLETED_LOG_SQL), ("shop_completed_log", SHOP_COMPLETED_LOG_SQL),
+    ("team_order_holds_log", TEAM_ORDER_HOLDS_LOG_SQL), ("shop_order_holds_log", SHOP_ORDER_HOLDS_LOG_SQL),
+    ("daily_team_holds", DAILY_TEAM_HOLDS_SQL), ("daily_shop_holds", DAILY_SHOP_HOLDS_SQL),
+    ("last_daily_team_holds", LAST_DAILY_TEAM_HOLDS_SQL), ("last_daily_shop_holds", LAST_DAILY_SHOP_HOLDS_SQL),
+    ("created_daily_order_holds", CREATED_DAILY_ORDER_HOLDS_SQL),
+    ("created_team_order_holds", CREATED_TEAM_ORDER_HOLDS_SQL),
+    ("created_shop_order_holds", CREATED_SHOP_ORDER_HOLDS_SQL),
+    ("team_hold_err", TEAM_HOLD_ERR_SQL), ("shop_hold_err", SHOP_HOLD_ERR_SQL),
+))
+
+SOURCE_SCAN_SQL = "SELECT * FROM shop_orders"

@@ -7,6 +7,8 @@ from a shared aggregation), which makes the comparison a test of that roll-up.
 
 from __future__ import annotations
 
+from kasbook.plans import holds_sql
+
 ENTRIES = """je AS (SELECT DISTINCT * FROM journal_entries),
 tx AS (SELECT id, created FROM ledger_transactions
        WHERE created > TIMESTAMPTZ '2026-01-01 00:00:00+00'),
@@ -125,7 +127,7 @@ checked AS (
                 THEN 'unknown_account' END,
            CASE WHEN je.debit IS NULL OR je.credit IS NULL THEN 'null_amount' END,
            CASE WHEN je.debit < 0 OR je.credit < 0 THEN 'negative_amount' END,
-           CASE WHEN je.debit <> 0 AND je.credit <> 0 THEN 'two_sided' END], x -> x IS NOT NULL)) AS reasons
+           CASE WHEN je.debit <> 0 AND je.credit <> 0 THEN 'two_sided' END], lambda x: x IS NOT NULL)) AS reasons
   FROM je)
 SELECT * FROM checked WHERE len(reasons) > 0"""
 
@@ -160,3 +162,38 @@ LEDGER_SNAPSHOT_EXPORT_SQL = CHANGED_METRICS_SQL
 WITH_METRIC_ID_KEYS_SQL = _with(SHOP_ENTRIES) + f""", ds AS ({DAILY_SHOP_BODY})
 SELECT *, 'day_shop_account/' || strftime(day, '%Y-%m-%d') || '/' || shop_id || '/' || account AS metric_key
 FROM ds"""
+
+
+# Journal polls: distinct ids numbered in id order, 5000 per poll.
+POLLS = """ids AS (SELECT DISTINCT id FROM journal_entries WHERE id > 0),
+numbered AS (SELECT id, row_number() OVER (ORDER BY id) AS position FROM ids),
+polls AS (SELECT id, CAST((position - 1) // 5000 + 1 AS BIGINT) AS batch_no FROM numbered),
+poll_last AS (SELECT batch_no, max(id) AS last_id FROM polls GROUP BY batch_no)"""
+
+INCREMENTAL_SCAN_SQL = """WITH batch AS (
+  SELECT DISTINCT * FROM journal_entries WHERE id > 0 ORDER BY id LIMIT 5000)
+SELECT *, max(id) OVER () AS next_cursor FROM batch"""
+
+JOURNAL_CATCH_UP_SQL = _with(POLLS) + """SELECT CAST(batch_no AS INTEGER) AS batch_no, min(id) AS first_id, max(id) AS last_id,
+       count(*) AS row_count
+FROM polls GROUP BY batch_no"""
+
+ARCHIVE_BATCHES_SQL = _with(SHOP_ENTRIES, POLLS) + """SELECT w.*, p.batch_no FROM with_shop w JOIN polls p ON p.id = w.id"""
+
+REPLAY_ARCHIVE_SQL = ATTACH_SHOP_SQL
+
+UPSERT_METRICS_SQL = _with(ENTRIES, POLLS) + """, touched AS (
+  SELECT e.day, e.team_id, e.account, max(p.batch_no) AS batch_no
+  FROM e JOIN polls p ON p.id = e.id GROUP BY e.day, e.team_id, e.account),
+metric AS (""" + DAILY_TEAM_ACCOUNT_BODY + """)
+SELECT m.*, l.last_id AS version
+FROM metric m JOIN touched t ON t.day = m.day AND t.team_id = m.team_id AND t.account = m.account
+JOIN poll_last l ON l.batch_no = t.batch_no"""
+
+SHOP_HOLD_VS_RECEIVABLE_SQL = "WITH h AS (" + holds_sql.LAST_DAILY_SHOP_HOLDS_SQL + "),\nb AS (" + \
+    SHOP_CLOSING_BALANCE_SQL + """)
+SELECT coalesce(h.shop_id, b.shop_id) AS shop_id, h.hold_amount, b.last_balance AS receivable_balance,
+       coalesce(h.hold_amount, 0) - coalesce(b.last_balance, 0) AS gap
+FROM (SELECT * FROM h WHERE shop_id IS NOT NULL) h
+FULL JOIN (SELECT * FROM b WHERE account = 'selling_receivable' AND day = DATE '2026-02-28'
+           AND shop_id IS NOT NULL) b ON h.shop_id = b.shop_id"""

@@ -53,12 +53,12 @@ def norm(value):
         return ("n", str(Decimal(value).normalize()) if value != 0 else "0")
     if isinstance(value, float):
         return ("f", round(value, 6) if not math.isnan(value) else "nan")
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return ("m", tuple(sorted((k, norm(v)) for k, v in value.items())))
     if isinstance(value, (list, tuple)):
         return ("l", tuple(norm(v) for v in value))
-    if hasattr(value, "asDict"):
-        return ("l", tuple(norm(v) for v in value))
     return ("s", str(value))
 
 
