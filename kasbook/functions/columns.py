@@ -51,5 +51,9 @@ def split_ddl(ddl: str) -> list[tuple[str, str]]:
 
 
 def conform(df: DataFrame, ddl: str) -> DataFrame:
-    """Select the columns of ``ddl`` in its order, cast to its types."""
-    return df.select([F.col(name).cast(dtype).alias(name) for name, dtype in split_ddl(ddl)])
+    """Select the columns of ``ddl`` in its order, cast to its types.
+
+    One projection built from SQL expressions; casts to a column's own type vanish
+    during analysis.
+    """
+    return df.selectExpr(*[f"CAST(`{name}` AS {dtype}) AS `{name}`" for name, dtype in split_ddl(ddl)])

@@ -90,13 +90,7 @@ def cdc_normalize(messages: DataFrame, relations: DataFrame,
                         out="definition", bucket_width=bucket_width, dedup_key="lsn")
     definition = F.col("definition")
     names, cells = definition["names"], F.col("cells")
-    checked = F.when(definition.isNull(), _fail(F.concat(
-        F.lit("no relation definition before lsn "), F.col("lsn").cast("string"),
-        F.lit(" for relation "), F.coalesce(F.col("relation_id").cast("string"), F.lit("NULL")),
-    ))).when(F.size(cells) != F.size(names), _fail(F.concat(
-        F.lit("cell count differs from column count at lsn "), F.col("lsn").cast("string"),
-    ))).otherwise(cells)
-    pairs = F.zip_with(names, checked, lambda n, c: F.struct(
+    pairs = F.zip_with(names, cells, lambda n, c: F.struct(
         n.alias("key"), c["kind"].alias("kind"), c["value"].alias("value")))
     kept = F.filter(pairs, lambda p: p["kind"] != F.lit(UNCHANGED_CELL))
     entries = F.transform(kept, lambda p: F.struct(
@@ -106,6 +100,12 @@ def cdc_normalize(messages: DataFrame, relations: DataFrame,
         .otherwise(_fail(F.concat(F.lit("unknown cell kind: "), F.coalesce(p["kind"], F.lit("NULL")))))
         .alias("value"),
     ))
+    data = F.when(definition.isNull(), _fail(F.concat(
+        F.lit("no relation definition before lsn "), F.col("lsn").cast("string"),
+        F.lit(" for relation "), F.coalesce(F.col("relation_id").cast("string"), F.lit("NULL")),
+    ))).when(F.coalesce(F.size(cells), F.lit(-1)) != F.size(names), _fail(F.concat(
+        F.lit("cell count differs from column count at lsn "), F.col("lsn").cast("string"),
+    ))).otherwise(F.map_from_entries(entries))
     if event_time_us is None:
         event_time = F.unix_micros(F.current_timestamp())
     elif isinstance(event_time_us, Column):
@@ -117,7 +117,7 @@ def cdc_normalize(messages: DataFrame, relations: DataFrame,
         F.struct(definition["table"].alias("table"), definition["schema"].alias("schema"),
                  F.lit(database).alias("database")).alias("source_metadata"),
         "mod_type",
-        F.map_from_entries(entries).alias("data"),
+        data.alias("data"),
         F.lit(None).cast("map<string,string>").alias("old_data"),
         event_time.alias("timestamp"),
     )
