@@ -149,7 +149,8 @@ def test_approx_creators_within_tolerance(spark, sf01):
     approx = holds_jobs.approx_daily_active_creators(spark, sf01)
     exact = orders.where(holds.eligible()).groupBy("team_id", utc_day("created_at").alias("day")).agg(
         F.countDistinct("created_by_id").alias("exact"))
-    joined = approx.join(exact, ["team_id", "day"], "full").collect()
+    key = (approx.team_id.eqNullSafe(exact.team_id)) & (approx.day == exact.day)
+    joined = approx.join(exact, key, "full").select("approx_creators", "exact").collect()
     assert joined and all(r.exact is not None and r.approx_creators is not None for r in joined)
     close = sum(1 for r in joined if abs(r.approx_creators - r.exact) <= 0.05 * max(r.exact, 1))
     assert close >= 0.95 * len(joined)

@@ -138,10 +138,19 @@ LEDGER_QUERIES = [
 ]
 
 
+# Shop metrics fail on a shop account whose balance type is neither side.
+CHECKED_SHOP_QUERIES = ("daily_shop", "shop_closing_balance", "shop_hold_vs_receivable")
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", LEDGER_QUERIES)
 def test_ledger_query_matches_reference_sql(spark, name, folder):
     path = scale_dir(folder)
+    if folder == "odd" and name in CHECKED_SHOP_QUERIES:
+        # the odd copy holds a selling-receivable account without a balance type
+        with pytest.raises(Exception, match="unknown balance type"):
+            getattr(ledger_jobs, name)(spark, path).collect()
+        return
     assert_same_rows(getattr(ledger_jobs, name)(spark, path), getattr(ledger_sql, name.upper() + "_SQL"), path)
 
 

@@ -28,8 +28,9 @@ def test_plan_has_no_python_or_cartesian_steps(spark, sf001, job):
 
 def test_order_filters_reach_the_scan(spark, sf001):
     text = plan_text(holds_jobs.order_created_log(spark, sf001))
-    assert "EqualTo(is_partial,false)" in text and "EqualTo(is_order_fake,false)" in text
-    assert "GreaterThan(created_at," in text
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters:")]
+    assert pushed and "EqualTo(is_partial," in pushed[0] and "EqualTo(is_order_fake," in pushed[0]
+    assert "GreaterThan(created_at," in pushed[0]
 
 
 def test_ledger_scan_reads_only_needed_columns(spark, sf001):

@@ -108,13 +108,16 @@ def test_capture_resumes_and_emits_nothing_twice(spark, src, sf001, tmp_path):
     os.makedirs(landing)
     messages = src.wal_messages
     middle = messages.agg(F.percentile_approx("lsn", 0.5)).collect()[0][0]
+    upper = messages.agg(F.percentile_approx("lsn", 0.75)).collect()[0][0]
     land(messages.where(F.col("lsn") <= middle), landing, "wal_messages_a", 1)
     capture = Capture(spark, str(tmp_path / "capture"), src.wal_relations, event_time_us=1_772_323_200_000_000)
     checkpoint = str(tmp_path / "checkpoint")
     start_capture(message_stream(spark, landing), capture, checkpoint).awaitTermination()
-    # the rest arrives together with a redelivery of earlier messages
-    land(messages.where(F.col("lsn") > middle).unionByName(messages.where(F.col("lsn") <= middle).limit(20)),
-         landing, "wal_messages_b", 2)
+    # the log goes on in order; after a reconnect the next file repeats earlier messages
+    redelivered = messages.where(F.col("lsn") <= middle).limit(20)
+    land(redelivered.unionByName(messages.where((F.col("lsn") > middle) & (F.col("lsn") <= upper))),
+         landing, "wal_messages_b", 1)
+    land(messages.where(F.col("lsn") > upper), landing, "wal_messages_c", 1)
     start_capture(message_stream(spark, landing, files_per_trigger=1), capture, checkpoint).awaitTermination()
     emitted = capture.emitted()
     assert emitted.count() == emitted.select("lsn").distinct().count()
