@@ -19,12 +19,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 
 def drop_copies(df: DataFrame, cluster_key: str, row_key: str) -> DataFrame:
-    """Keep one of each set of copied rows (rows equal in ``row_key``).
+    """Keep one of each set of copied rows (rows equal in ``row_key`` are whole copies).
 
     The rows are hash-partitioned on ``cluster_key`` first, a column that copies share
     and that the next join or aggregation uses; the de-duplication and that next step
-    then run on the same partitions without another shuffle.
+    then run on the same partitions without another shuffle.  Copies are equal in every
+    column, so a ``distinct`` over all columns drops them with a hash aggregation
+    (a first-value aggregation over text columns would need a sort).
     """
     if cluster_key == row_key:
-        return df.dropDuplicates([row_key])
-    return df.repartition(cluster_key).dropDuplicates([cluster_key, row_key])
+        return df.distinct()
+    return df.repartition(cluster_key).distinct()

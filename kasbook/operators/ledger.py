@@ -120,11 +120,26 @@ def metric_entries(entries: DataFrame, transactions: DataFrame, accounts: DataFr
     return measure_columns(joined, keep)
 
 
+def normal_side(balance_type: Column | str = "balance_type") -> Column:
+    """1 for a debit-normal account, -1 for a credit-normal one, 0 for any other type.
+
+    A small integer keeps every ledger aggregate on fixed-width buffers, so Spark
+    hash-aggregates (a text value in ``max_by`` would force a sort-based aggregate).
+    """
+    bt = F.col(balance_type) if isinstance(balance_type, str) else balance_type
+    return (F.when(bt == F.lit(settings.DEBIT_SIDE), F.lit(1))
+            .when(bt == F.lit(settings.CREDIT_SIDE), F.lit(-1))
+            .otherwise(F.lit(0)).cast("tinyint"))
+
+
 def measure_columns(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Enriched entries in the column shape that :func:`aggregate_ledger` reads."""
+    """Enriched entries in the column shape that :func:`aggregate_ledger` reads.
+
+    ``side`` is the entry's normal side (see :func:`normal_side`).
+    """
     return enriched.select(
         "id", "transaction_id", "team_id", "account_id", "entry_time", "day",
-        F.col("account_key").alias("account"), "to_team_id", "coa", "balance_type",
+        F.col("account_key").alias("account"), "to_team_id", "coa", normal_side().alias("side"),
         F.coalesce("debit", _zero_entry_amount()).alias("debit"),
         F.coalesce("credit", _zero_entry_amount()).alias("credit"),
         "transaction_created",
@@ -138,7 +153,7 @@ def measure_columns(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
 def aggregate_ledger(rows: DataFrame, keys: list[str] | tuple[str, ...],
                      with_entry_time: bool = False) -> DataFrame:
-    """Sum debit and credit by ``keys``, keeping the greatest id and its balance type.
+    """Sum debit and credit by ``keys``, keeping the greatest id and its normal side.
 
     ``rows`` are entries from :func:`measure_columns` or rows of an earlier
     aggregation; both carry the same columns, so metrics roll up from finer ones.
@@ -148,7 +163,7 @@ def aggregate_ledger(rows: DataFrame, keys: list[str] | tuple[str, ...],
     return rows.groupBy(*keys).agg(
         F.sum("debit").alias("debit"),
         F.sum("credit").alias("credit"),
-        F.max_by("balance_type", "id").alias("balance_type"),
+        F.max_by("side", "id").alias("side"),
         F.max("id").alias("id"),
         F.sum("entry_count").alias("entry_count"),
         F.max("transaction_created").alias("transaction_created"),
@@ -162,16 +177,12 @@ def ledger_grain(rows: DataFrame) -> DataFrame:
 
 
 def signed_balance(debit: Column | str = "debit", credit: Column | str = "credit",
-                   sign_type: Column | str = "balance_type") -> Column:
+                   side: Column | str = "side") -> Column:
     """debit - credit for debit-normal groups, credit - debit for credit-normal, else 0."""
     d = F.col(debit) if isinstance(debit, str) else debit
     c = F.col(credit) if isinstance(credit, str) else credit
-    s = F.col(sign_type) if isinstance(sign_type, str) else sign_type
-    return (
-        F.when(s == F.lit(settings.DEBIT_SIDE), d - c)
-        .when(s == F.lit(settings.CREDIT_SIDE), c - d)
-        .otherwise(F.lit(0))
-    )
+    s = F.col(side) if isinstance(side, str) else side
+    return F.when(s == F.lit(1), d - c).when(s == F.lit(-1), c - d).otherwise(F.lit(0))
 
 
 def _signed_metric(rows: DataFrame, keys: list[str], ddl: str) -> DataFrame:
@@ -290,9 +301,7 @@ def daily_trial_balance(rows: DataFrame) -> DataFrame:
 def shop_rows(shop_entries: DataFrame,
               shop_accounts: tuple[str, ...] = settings.SHOP_ACCOUNTS) -> DataFrame:
     """Entries with a shop on a shop account, failing on an unknown balance type."""
-    rows = measure_columns(
-        shop_entries.where(F.col("shop_id").isNotNull() & F.col("account_key").isin(*shop_accounts))
-    )
+    rows = shop_entries.where(F.col("shop_id").isNotNull() & F.col("account_key").isin(*shop_accounts))
     known = F.col("balance_type").isin(settings.DEBIT_SIDE, settings.CREDIT_SIDE)
     checked = F.when(known, F.col("balance_type")).otherwise(
         F.raise_error(F.concat(
@@ -300,7 +309,7 @@ def shop_rows(shop_entries: DataFrame,
             F.lit(" has an unknown balance type: "), F.coalesce(F.col("balance_type"), F.lit("NULL")),
         ))
     )
-    return rows.withColumn("balance_type", checked)
+    return measure_columns(rows.withColumn("balance_type", checked))
 
 
 def daily_shop(shop_entries: DataFrame,

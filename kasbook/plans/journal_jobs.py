@@ -118,7 +118,7 @@ def metric_versions(src: Sources, keys: list[str], limit: int = settings.JOURNAL
         *keys, "batch_no",
         F.sum("debit").over(so_far).alias("debit"),
         F.sum("credit").over(so_far).alias("credit"),
-        F.max(F.struct("id", "balance_type")).over(so_far)["balance_type"].alias("balance_type"),
+        F.max(F.struct("id", "side")).over(so_far)["side"].alias("side"),
     ).withColumn("balance", ledger.signed_balance())
     return cumulative.join(versions, "batch_no")
 
