@@ -7,7 +7,8 @@ it is read.  Both stores therefore write each batch under its own partition:
   changed rows under ``_batch=n`` with dynamic partition overwrite, so a retried batch
   replaces only its own rows.  The current table is, per key, the row with the
   greatest version (ties: the later batch); a row flagged ``_deleted`` removes its key.
-  :meth:`KeyedStore.compact` writes the current table to a new location.
+  :meth:`KeyedStore.compact` writes the table as a base folder that later reads start
+  from, so reads stay bounded however many batches a stream has written.
 * :class:`Archive` appends enriched journal batches partitioned by ingest date; a
   batch number already archived is not written again.
 """
@@ -96,17 +97,36 @@ class KeyedStore:
         row = self.spark.read.parquet(self.path).agg(F.max(BATCH_COLUMN).alias("b")).collect()[0]
         return row["b"]
 
+    def base(self) -> int:
+        """The batch of the last compaction (0 when never compacted)."""
+        marker = read_marker(self.spark, f"{self.path}_base/_current")
+        return int(marker["batch"]) if marker else 0
+
+    def _stored(self, before: int | None = None) -> DataFrame:
+        """Rows of the last compacted base and of every later batch (before ``before``)."""
+        base = self.base()
+        batches = self.spark.read.parquet(self.path)
+        if base:
+            batches = batches.where(F.col(BATCH_COLUMN) > F.lit(base))
+        if before is not None:
+            batches = batches.where(F.col(BATCH_COLUMN) < F.lit(int(before)))
+        if base and (before is None or base < before):
+            compacted = self.spark.read.parquet(f"{self.path}_base/{base}").withColumn(
+                BATCH_COLUMN, F.lit(base))
+            batches = compacted.unionByName(batches.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("int")))
+        return batches
+
     def current(self) -> DataFrame:
         """Per key, the row with the greatest version (then batch), deleted keys removed.
 
-        One aggregation per key with map-side partial aggregation.
+        One aggregation per key with map-side partial aggregation, over the last
+        compacted base and the batches written after it.
         """
-        return self._latest(self.spark.read.parquet(self.path))
+        return self._latest(self._stored())
 
     def current_before(self, batch_id: int) -> DataFrame:
         """The table as it stood before batch ``batch_id`` was written."""
-        stored = self.spark.read.parquet(self.path)
-        return self._latest(stored.where(F.col(BATCH_COLUMN) < F.lit(int(batch_id))))
+        return self._latest(self._stored(before=batch_id))
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         values = [c for c in stored.columns if c not in self.keys and c not in (BATCH_COLUMN,)]
@@ -117,11 +137,18 @@ class KeyedStore:
         current = latest.select(*self.keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
         return current.where(~F.col(DELETED_COLUMN)).drop(DELETED_COLUMN)
 
-    def compact(self, new_path: str, batch_id: int) -> "KeyedStore":
-        """Write the current table to ``new_path`` as one batch; return the new store."""
-        store = KeyedStore(self.spark, new_path, self.keys, self.version)
-        store.upsert(self.current(), batch_id)
-        return store
+    def compact(self, batch_id: int) -> None:
+        """Write the table as of ``batch_id`` as the new base that reads start from.
+
+        The base goes to its own folder and a marker moves to it afterwards, so a
+        crash during compaction leaves the previous base in force.  Reads after
+        compaction skip every batch up to ``batch_id``.
+        """
+        if batch_id <= self.base():
+            return
+        state = self._latest(self._stored(before=batch_id + 1)).withColumn(DELETED_COLUMN, F.lit(False))
+        state.write.mode("overwrite").parquet(f"{self.path}_base/{int(batch_id)}")
+        write_marker(self.spark, f"{self.path}_base/_current", {"batch": int(batch_id)})
 
 
 class Archive:

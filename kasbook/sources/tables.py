@@ -45,22 +45,38 @@ def _check(table: str, stored: T.StructType, declared: list[tuple[str, str]]) ->
         raise SchemaMismatch(f"{table}: " + "; ".join(problems))
 
 
+# Stored schemas already checked, by (path, modification time): a table read again
+# skips reading Parquet footers for schema inference.
+_checked: dict[tuple[str, int], dict[str, str]] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hadoop_path).getModificationTime())
+
+
 def read_source(spark: SparkSession, folder: str, table: str, ddl: str | None = None) -> DataFrame:
     """Read ``table`` from ``folder`` into its declared schema (``ddl`` or the package's)."""
     ddl = ddl or SOURCE_SCHEMAS[table]
     declared = split_ddl(ddl)
-    df = spark.read.parquet(table_path(folder, table))
-    _check(table, df.schema, declared)
-    stored = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    cols = []
-    for name, dtype in declared:
-        col = F.col(name)
-        # Zone-less timestamps are read as wall-clock times of the session zone (UTC in
-        # kasbook sessions).
-        if stored[name] != dtype:
-            col = col.cast(dtype)
-        cols.append(col.alias(name))
-    return df.select(cols)
+    path = table_path(folder, table)
+    key = (path, _modified(spark, path))
+    stored = _checked.get(key)
+    if stored is not None:
+        ddl_stored = ", ".join(f"`{n}` {stored[n]}" for n, _ in declared)
+        df = spark.read.schema(ddl_stored).parquet(path)
+    else:
+        df = spark.read.parquet(path)
+        _check(table, df.schema, declared)
+        stored = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        _checked[key] = stored
+    if df.columns == [n for n, _ in declared] and all(stored[n] == t for n, t in declared):
+        return df
+    # Zone-less timestamps are read as wall-clock times of the session zone (UTC in
+    # kasbook sessions).
+    return df.selectExpr(*[f"CAST(`{n}` AS {t}) AS `{n}`" for n, t in declared])
 
 
 def source_scan(spark: SparkSession, folder: str, table: str = "shop_orders") -> DataFrame:

@@ -66,8 +66,9 @@ class LedgerState:
 
     def __init__(self, spark: SparkSession, root: str, transactions: DataFrame, accounts: DataFrame,
                  transaction_shops: DataFrame, cutoff=settings.LEDGER_CUTOFF,
-                 as_of: date = settings.CLOSING_AS_OF):
+                 as_of: date = settings.CLOSING_AS_OF, compact_every: int = 20):
         self.spark = spark
+        self.compact_every = compact_every
         self.root = root.rstrip("/")
         self.transactions = transactions
         self.accounts = accounts
@@ -104,19 +105,37 @@ class LedgerState:
         self.apply_enriched(enriched, batch_id)
 
     def apply_enriched(self, enriched: DataFrame, batch_id: int) -> None:
-        """Fold one batch of enriched entries (with ``shop_id``) into the stored tables."""
+        """Fold one batch of enriched entries (with ``shop_id``) into the stored tables.
+
+        A batch already applied is skipped, so retrying it changes nothing.
+        """
+        if batch_id <= self.last_applied():
+            return
         team_rows = ledger.measure_columns(enriched.where(F.col("account_key").isNotNull()))
         touched = self._merge(self.grain, ledger.ledger_grain(team_rows), list(ledger.GRAIN_KEYS),
                               batch_id, with_entry_time=False)
-        grain = self.grain.current()
-        for name, (scope, build) in TEAM_METRICS.items():
-            rows = build(grain.join(touched.select(*scope).distinct(), scope, "left_semi"))
-            self.store(name).upsert(conform(rows, TABLES[name][1]), batch_id)
+        # The current grain feeds eight tables; it is cached for this batch only (a lost
+        # block is recomputed from the stored files).
+        grain = self.grain.current().persist()
+        try:
+            for name, (scope, build) in TEAM_METRICS.items():
+                rows = build(grain.join(touched.select(*scope).distinct(), scope, "left_semi"))
+                self.store(name).upsert(conform(rows, TABLES[name][1]), batch_id)
+        finally:
+            grain.unpersist()
 
         shop_delta = ledger.aggregate_ledger(ledger.shop_rows(enriched), SHOP_GRAIN_KEYS, with_entry_time=True)
         shop_touched = self._merge(self.shop_grain, shop_delta, SHOP_GRAIN_KEYS, batch_id, with_entry_time=True)
         self._refresh_shop_metrics(shop_touched, batch_id)
         write_marker(self.spark, self._applied, {"batch": int(batch_id)})
+        if self.compact_every and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        """Compact every stored table as of ``batch_id`` (see :meth:`KeyedStore.compact`)."""
+        for store in [self.grain, self.shop_grain, *[self.store(name) for name in TABLES]]:
+            if store.exists():
+                store.compact(batch_id)
 
     def _merge(self, store: KeyedStore, delta: DataFrame, keys: list[str], batch_id: int,
                with_entry_time: bool) -> DataFrame:
@@ -133,7 +152,13 @@ class LedgerState:
         return touched
 
     def _refresh_shop_metrics(self, touched: DataFrame, batch_id: int) -> None:
-        shop_grain = self.shop_grain.current()
+        shop_grain = self.shop_grain.current().persist()
+        try:
+            self._write_shop_metrics(shop_grain, touched, batch_id)
+        finally:
+            shop_grain.unpersist()
+
+    def _write_shop_metrics(self, shop_grain: DataFrame, touched: DataFrame, batch_id: int) -> None:
         daily = shop_grain.join(touched, SHOP_GRAIN_KEYS, "left_semi")
         self.store("daily_shop").upsert(
             conform(daily.withColumn("balance", ledger.signed_balance()), ledger.DAILY_SHOP), batch_id)

@@ -49,13 +49,14 @@ def test_closing_balance_kept_per_entry_batch(spark, late_entry_ledger, tmp_path
     from kasbook.streaming.ledger import LedgerState
 
     entries, transactions, accounts, shops = late_entry_ledger
-    state = LedgerState(spark, str(tmp_path / "state"), transactions, accounts, shops, as_of=AS_OF)
+    state = LedgerState(spark, str(tmp_path / "state"), transactions, accounts, shops, as_of=AS_OF,
+                        compact_every=2)
     for batch_id, entry_id in enumerate((1, 2, 3, 4), start=1):
         state.apply_entries(entries.where(f"id = {entry_id}"), batch_id)
     rows = state.table("shop_closing_balance").orderBy("day").collect()
     assert [r.last_balance for r in rows] == [1, 1, 1, 251, 501, 641]
-    # retrying the last batch changes nothing
-    state.apply_entries(entries.where("id = 4"), 4)
+    assert state.grain.base() == 4  # compacted after batches 2 and 4
+    state.apply_entries(entries.where("id = 4"), 4)  # a retried batch changes nothing
     assert [r.last_balance for r in state.table("shop_closing_balance").orderBy("day").collect()][-1] == 641
 
 
