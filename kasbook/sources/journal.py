@@ -32,13 +32,21 @@ def incremental_scan(rows: DataFrame, cursor: int = 0,
     """The next batch after ``cursor``: the ``limit`` smallest distinct keys, with
     ``next_cursor`` (the greatest key in the batch) on every row.
 
-    The cursor filter reaches the Parquet scan; the sort keeps only ``limit`` rows
-    per task (a top-k), so a poll near the end of a large table reads little.
+    The cursor filter reaches the Parquet scan, and the smallest ``n`` rows are taken
+    with a per-task top-k instead of a shuffle of everything above the cursor.  Copies
+    share their key, so the first ``n`` rows hold the smallest distinct keys; ``n``
+    starts at ``limit`` and doubles only while copies leave fewer than ``limit``
+    distinct keys and more rows remain.
     """
     after = rows.where(F.col(key) > F.lit(cursor))
-    # Copies share the key, so ``limit`` distinct keys lie among the first ``limit``
-    # keys after removing copies; the top-k runs on distinct keys.
-    batch = after.dropDuplicates([key]).orderBy(key).limit(limit)
+    n = limit
+    while True:
+        head = after.orderBy(key).limit(n)
+        seen = head.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("keys")).collect()[0]
+        if seen["keys"] >= limit or seen["rows"] < n:
+            break
+        n *= 2
+    batch = head.dropDuplicates([key]).orderBy(key).limit(limit)
     # The window spans one bounded batch of at most ``limit`` rows.
     whole_batch = Window.partitionBy(F.lit(0))
     return batch.withColumn("next_cursor", F.max(key).over(whole_batch))
@@ -55,7 +63,7 @@ def number_batches(rows: DataFrame, cursor: int = 0, limit: int = settings.JOURN
     """
     after = rows.where(F.col(key) > F.lit(cursor))
     ranged = after.repartitionByRange(partitions, key) if partitions else after.repartitionByRange(key)
-    ordered = ranged.dropDuplicates([key]).sortWithinPartitions(key)
+    ordered = ranged.distinct().sortWithinPartitions(key)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftrightunsigned("_mid", _INDEX_BITS)).withColumn(
         "_index", F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))

@@ -35,14 +35,25 @@ def refuse_source_namespace(target: str, source: str) -> None:
 
 
 def publish_tables(spark: SparkSession, builders: list[tuple[str, Callable[[], DataFrame]]],
-                   target: str, source_namespace: str, sync_at: datetime,
-                   on_written: Callable[[str, DataFrame], None] | None = None) -> DataFrame:
+                   target: str | None, source_namespace: str, sync_at: datetime,
+                   on_written: Callable[[str, DataFrame], None] | None = None,
+                   temporary: bool = False) -> DataFrame:
     """Replace every table of ``builders`` under ``target`` and return the row counts.
 
     ``builders`` lists (table name, function building its DataFrame) in dependency
     order.  After a table is written, ``on_written`` receives its name and the table
-    read back, so later builders can read the written files.
+    read back, so later builders can read the written files.  With ``temporary`` (or
+    no target) the tables become session temporary views instead of files.
     """
+    if temporary or target is None:
+        counts = []
+        for name, build in builders:
+            frame = build()
+            frame.createOrReplaceTempView(name)
+            if on_written is not None:
+                on_written(name, frame)
+            counts.append((name, frame.count()))
+        return spark.createDataFrame(counts, "table_name string, row_count bigint")
     refuse_source_namespace(target, source_namespace)
     counts = []
     for name, build in builders:

@@ -101,3 +101,24 @@ class Sources:
         if table.startswith("_") or table not in SOURCE_SCHEMAS:
             raise AttributeError(table)
         return self[table]
+
+
+def read_jdbc_source(spark: SparkSession, url: str, table: str, partition_column: str = "id",
+                     lower: int | None = None, upper: int | None = None, partitions: int = 64,
+                     properties: dict | None = None, ddl: str | None = None) -> DataFrame:
+    """Read a source table over JDBC in ``partitions`` parallel id ranges.
+
+    Without bounds, the id range is read first with one small query.  Rows are cast to
+    the declared schema of ``table``.
+    """
+    properties = dict(properties or {})
+    if lower is None or upper is None:
+        bounds = spark.read.jdbc(
+            url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b",
+            properties=properties).collect()[0]
+        lower, upper = int(bounds["lo"] or 0), int(bounds["hi"] or 0)
+    df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper + 1,
+                         numPartitions=partitions, properties=properties)
+    declared = split_ddl(ddl or SOURCE_SCHEMAS[table])
+    _check(table, df.schema, [(n, t) for n, t in declared])
+    return df.selectExpr(*[f"CAST(`{n}` AS {t}) AS `{n}`" for n, t in declared])
