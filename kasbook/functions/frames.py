@@ -18,15 +18,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def drop_copies(df: DataFrame, cluster_key: str, row_key: str) -> DataFrame:
-    """Keep one of each set of copied rows (rows equal in ``row_key`` are whole copies).
-
-    The rows are hash-partitioned on ``cluster_key`` first, a column that copies share
-    and that the next join or aggregation uses; the de-duplication and that next step
-    then run on the same partitions without another shuffle.  Copies are equal in every
-    column, so a ``distinct`` over all columns drops them with a hash aggregation
-    (a first-value aggregation over text columns would need a sort).
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Keep one of each set of copied rows.
+
+    Source rows equal in their id are whole copies, so ``distinct`` over all columns
+    drops them.  Spark removes copies inside each task before the shuffle (partial
+    aggregation) and then spreads the distinct rows by all their columns, so even a
+    group of copies holding a large share of the rows never lands in one task.
     """
-    if cluster_key == row_key:
-        return df.distinct()
-    return df.repartition(cluster_key).distinct()
+    return df.distinct()

@@ -31,9 +31,12 @@ def asof_latest(left: DataFrame, right: DataFrame, by: str, order: str, value: s
     """``left`` with column ``out``: ``right.value`` of the latest earlier ``right`` row.
 
     ``right`` must be unique in (``by``, ``order``).  When ``dedup_key`` is given, left
-    rows equal in it are copies and are kept once; the de-duplication runs on the
-    same partitions as the lookup.  ``out`` is NULL when no earlier definition exists.
+    rows equal in it are whole copies and are kept once.  ``out`` is NULL when no
+    earlier definition exists.
     """
+    if dedup_key:
+        # Copies are whole rows; they collapse inside each task before any shuffle.
+        left = left.distinct()
     bucket = F.floor(F.col(order) / F.lit(bucket_width)).cast("bigint")
     tagged_left = left.withColumn("_bucket", bucket).withColumn("_side", F.lit(0))
     defs = right.select(
@@ -57,9 +60,7 @@ def asof_latest(left: DataFrame, right: DataFrame, by: str, order: str, value: s
     right_rows = defs.select(
         by, "_bucket", F.col("_def_order").alias(order), "_def", F.lit(1).alias("_side")
     )
-    combined = tagged_left.unionByName(right_rows, allowMissingColumns=True).repartition(by, "_bucket")
-    if dedup_key:
-        combined = combined.dropDuplicates([by, "_bucket", dedup_key, "_side"])
+    combined = tagged_left.unionByName(right_rows, allowMissingColumns=True)
     running = (
         Window.partitionBy(by, "_bucket").orderBy(F.col(order), F.col("_side"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -116,7 +116,7 @@ def order_created_log(orders: DataFrame, cutoff: datetime = settings.ORDER_CUTOF
 def first_closing_events(status_log: DataFrame,
                          closing: tuple[str, ...] = settings.CLOSING_STATUSES) -> DataFrame:
     """Per order: earliest closing event time and number of distinct closing events."""
-    events = drop_copies(status_log.where(F.col("order_status").isin(*closing)), "order_id", "id")
+    events = drop_copies(status_log.where(F.col("order_status").isin(*closing)))
     return events.groupBy("order_id").agg(
         F.min("timestamp").alias("at"), F.count(F.lit(1)).alias("change_count")
     )
@@ -279,9 +279,7 @@ def prepared_daily(orders: DataFrame, status_log: DataFrame,
     Every distinct event counts, so an order can count more than once.  Only the
     creation cutoff applies; partial and fake orders are included.
     """
-    events = drop_copies(
-        status_log.where(F.col("order_status").isin(created_status, *closing)), "order_id", "id"
-    )
+    events = drop_copies(status_log.where(F.col("order_status").isin(created_status, *closing)))
     recent = orders.where(F.col("created_at") > ts_lit(cutoff)).select(
         F.col("id").alias("order_id"), "team_id", F.col("order_mp_id").alias("shop_id"),
         "created_by_id", "order_mp_total",
@@ -379,9 +377,7 @@ def order_status_drift(orders: DataFrame, status_log: DataFrame) -> DataFrame:
     NULLs are equal.
     """
     usable = drop_copies(
-        status_log.where(F.col("order_status").isNotNull() & F.col("timestamp").isNotNull()),
-        "order_id", "id",
-    )
+        status_log.where(F.col("order_status").isNotNull() & F.col("timestamp").isNotNull()))
     latest = usable.groupBy("order_id").agg(
         F.max(F.struct("timestamp", "id", "order_status")).alias("_latest"),
         F.count(F.lit(1)).alias("event_count"),

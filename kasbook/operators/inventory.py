@@ -54,7 +54,7 @@ def _image(variant: Column) -> tuple[Column, Column]:
 
 def inventory_changes(inventory_log: DataFrame) -> DataFrame:
     """Distinct audit rows with typed images, the SKU they change and quarantine reasons."""
-    rows = drop_copies(inventory_log, "id", "id").select(
+    rows = drop_copies(inventory_log).select(
         "id", "action", "change_at",
         F.try_parse_json("old_data").alias("_old"), F.try_parse_json("new_data").alias("_new"),
         "old_data", "new_data",

@@ -71,8 +71,8 @@ def _zero_entry_amount() -> Column:
 # --- entries -------------------------------------------------------------------------
 
 def distinct_entries(entries: DataFrame) -> DataFrame:
-    """Journal entries with copied rows (equal ids) kept once, clustered by transaction."""
-    return drop_copies(entries, "transaction_id", "id")
+    """Journal entries with copied rows (equal ids) kept once."""
+    return drop_copies(entries)
 
 
 def _keep_ddl(df: DataFrame, keep: tuple[str, ...]) -> str:

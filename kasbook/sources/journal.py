@@ -62,8 +62,10 @@ def number_batches(rows: DataFrame, cursor: int = 0, limit: int = settings.JOURN
     partitions (a small table with one row per partition).
     """
     after = rows.where(F.col(key) > F.lit(cursor))
-    ranged = after.repartitionByRange(partitions, key) if partitions else after.repartitionByRange(key)
-    ordered = ranged.distinct().sortWithinPartitions(key)
+    # Copies are removed before the range partitioning, so the ranges hold distinct keys.
+    distinct = after.distinct()
+    ranged = distinct.repartitionByRange(partitions, key) if partitions else distinct.repartitionByRange(key)
+    ordered = ranged.sortWithinPartitions(key)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftrightunsigned("_mid", _INDEX_BITS)).withColumn(
         "_index", F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
