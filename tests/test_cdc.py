@@ -140,3 +140,32 @@ def test_inventory_latest_state_equals_brute_force(spark, sf01):
     for sku, row in got.items():
         assert row.log_id == expected[sku].id
         assert row.stock_ready == expected[sku].new_image["stock_ready"]
+
+
+def test_replica_equals_brute_force_replay(spark, sf01):
+    from kasbook.plans import stream_jobs
+
+    from kasbook.sources.tables import Sources
+
+    src = Sources(spark, sf01)
+    events = cdc.cdc_normalize(src.wal_messages, src.wal_relations, event_time_us=1).where(
+        "source_metadata.table = 'order_timestamps'")
+    decoded = {r.lsn: r for r in cdc.cdc_decode(events).collect()}
+    present = {r.lsn: r.data for r in events.select("lsn", "data").collect()}
+    table = {}
+    for lsn in sorted(decoded):
+        event = decoded[lsn]
+        if event.mod_type == "delete":
+            table.pop(event.id, None)
+            continue
+        row = dict(table.get(event.id, {}))
+        for name in ("order_id", "order_status", "timestamp", "note"):
+            if name in present[lsn]:
+                row[name] = getattr(event, name)
+        row["last_lsn"] = lsn
+        table[event.id] = row
+    got = {r.id: r for r in stream_jobs.cdc_apply_replica(spark, sf01).collect()}
+    assert set(got) == set(table)
+    for key, row in table.items():
+        for name in ("order_id", "order_status", "timestamp", "note", "last_lsn"):
+            assert getattr(got[key], name) == row.get(name)
