@@ -14,6 +14,7 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kasbook.sources.store import write_marker
 
@@ -55,15 +56,18 @@ def publish_tables(spark: SparkSession, builders: list[tuple[str, Callable[[], D
             counts.append((name, frame.count()))
         return spark.createDataFrame(counts, "table_name string, row_count bigint")
     refuse_source_namespace(target, source_namespace)
-    counts = []
+    counts = None
     for name, build in builders:
         path = f"{target.rstrip('/')}/{name}"
         build().write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)
         if on_written is not None:
             on_written(name, written)
-        counts.append((name, written.count()))
+        # Row counts are read from the written files only when the result is used.
+        count = written.groupBy().count().select(
+            F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
+        counts = count if counts is None else counts.unionByName(count)
     write_marker(spark, f"{target.rstrip('/')}/{MARKER}", {
-        "sync_at": sync_at.isoformat(), "tables": {name: n for name, n in counts},
+        "sync_at": sync_at.isoformat(), "tables": [name for name, _ in builders],
     })
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return counts
