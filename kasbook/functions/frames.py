@@ -1,21 +1,8 @@
-"""DataFrame helpers: size-checked broadcasts and de-duplication of copied rows."""
+"""DataFrame helpers: de-duplication of copied rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Dimension tables up to this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    Larger inputs are returned unmarked, so the join falls back to a shuffle join.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
 
 
 def drop_copies(df: DataFrame) -> DataFrame:

@@ -47,3 +47,12 @@ def inventory_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def inventory_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current stock record per SKU."""
     return inventory.inventory_latest_state(inventory_changes(spark, source_dir))
+
+
+def inventory_poll(spark: SparkSession, source_dir: str, cursor: int = 0,
+                   limit: int = settings.INVENTORY_POLL_ROWS) -> DataFrame:
+    """The next batch of typed inventory audit rows after ``cursor`` (by id)."""
+    from kasbook.sources.journal import incremental_scan
+
+    rows = incremental_scan(Sources(spark, source_dir).inventory_log, cursor, limit).drop("next_cursor")
+    return inventory.inventory_changes(rows)

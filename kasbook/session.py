@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,9 +61,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/kasbook/{job}/{uuid.uuid4().hex}"
 
-
-def ensure_local_folder(path: str) -> str:
-    """Create ``path`` when it is a local path; remote stores need no directories."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path

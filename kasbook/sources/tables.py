@@ -8,7 +8,6 @@ declared one before any row is read, then casts to the declared types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kasbook.functions.columns import split_ddl

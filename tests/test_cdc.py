@@ -10,9 +10,6 @@ from kasbook.plans import cdc_jobs, cdc_sql
 from kasbook.schemas import SOURCE_SCHEMAS
 from tests.support import assert_same_rows, scale_dir
 
-CELLS = "array<struct<kind:string,value:string>>"
-
-
 @pytest.fixture(scope="module")
 def small_log(spark):
     """order_timestamps gains a ``note`` column at lsn 4; messages use the definition in force."""
