@@ -12,7 +12,10 @@ from tests.support import assert_same_rows, scale_dir
 
 @pytest.fixture(scope="module")
 def small_log(spark):
-    """order_timestamps gains a ``note`` column at lsn 4; messages use the definition in force."""
+    """order_timestamps gains a ``note`` column at lsn 4; messages use the definition in force.
+
+    The relations and messages are made up for the test.
+    """
     relations = spark.createDataFrame([
         (1, 7, "public", "order_timestamps", ["id", "order_status"], ["int8", "text"]),
         (4, 7, "public", "order_timestamps", ["id", "order_status", "note"], ["int8", "text", "text"]),
@@ -105,6 +108,7 @@ def test_row_messages_without_relation_fail_the_job(spark):
 
 
 def test_inventory_images_and_quarantine(spark):
+    # audit rows made up for the test
     log = spark.createDataFrame([
         (1, "INSERT", None, '{"id": 1, "sku_id": 5, "stock_ready": "12", "price": 10.5, "extra": 1}',
          datetime(2026, 1, 1)),

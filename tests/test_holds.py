@@ -22,6 +22,7 @@ def d(text):
 
 @pytest.fixture(scope="module")
 def small(spark):
+    # orders and status events made up for the test
     orders = spark.createDataFrame([
         (1, 1, 10, 100, d("2025-09-10 08:00:00"), Decimal(100), "completed", False, False),
         (2, 1, 10, 100, d("2025-09-10 09:00:00"), Decimal(200), "created", False, False),

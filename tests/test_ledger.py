@@ -19,7 +19,10 @@ def at(day: date, hour: int = 12) -> datetime:
 
 @pytest.fixture(scope="module")
 def late_entry_ledger(spark):
-    """Four selling-receivable entries of one shop; the third arrives late, five days back."""
+    """Four selling-receivable entries of one shop; the third arrives late, five days back.
+
+    The accounts, transactions and entries are made up for the test.
+    """
     accounts = spark.createDataFrame([(7, 1, "selling_receivable", 10, "debit")], SOURCE_SCHEMAS["ledger_accounts"])
     transactions = spark.createDataFrame(
         [(t, datetime(2026, 2, 1)) for t in (1, 2, 3)], SOURCE_SCHEMAS["ledger_transactions"])
@@ -62,7 +65,10 @@ def test_closing_balance_kept_per_entry_batch(spark, late_entry_ledger, tmp_path
 
 @pytest.fixture(scope="module")
 def liability_ledger(spark):
-    """One day of books: team 1 owes team 2, team 2's mirror receivable differs by 10."""
+    """One day of books: team 1 owes team 2, team 2's mirror receivable differs by 10.
+
+    The accounts, transactions and entries are made up for the test.
+    """
     accounts = spark.createDataFrame([
         (1, 2, "payable", 20, "credit"),
         (2, 1, "receivable", 10, "debit"),
@@ -125,6 +131,11 @@ def test_team_account_table_grains_balance(spark, sf01):
     assert keys.exceptAll(classes).count() == 0 and classes.exceptAll(keys).count() == 0
 
 
+def test_metric_keys_match_reference_sql(spark, sf01):
+    assert_same_rows(ledger_jobs.with_metric_id(spark, sf01).drop("metric_id"),
+                     ledger_sql.WITH_METRIC_ID_KEYS_SQL, sf01)
+
+
 def test_metric_ids_are_distinct_per_key(spark, sf01):
     rows = ledger_jobs.with_metric_id(spark, sf01).select("metric_key", "metric_id").collect()
     assert len({r.metric_key for r in rows}) == len({r.metric_id for r in rows}) == len(rows)
