@@ -190,9 +190,17 @@ class Archive:
         write_marker(self.spark, self._state, {"batch": int(last), "cursor": int(cursor)})
         return last
 
-    def read(self) -> DataFrame:
-        """The archived rows as stored, without the folder partition columns."""
-        return self.spark.read.parquet(self.path).drop("ingest_date", "batches")
+    def read(self, after_batch: int | None = None) -> DataFrame:
+        """The archived rows as stored, without the folder partition columns.
+
+        With ``after_batch`` only later batches are read; the filter on the folder's last
+        batch number prunes whole folders before any file is opened.
+        """
+        rows = self.spark.read.parquet(self.path)
+        if after_batch is not None:
+            last_in_folder = F.substring(F.col("batches"), 14, 12).cast("bigint")
+            rows = rows.where((last_in_folder > F.lit(after_batch)) & (F.col("batch_no") > F.lit(after_batch)))
+        return rows.drop("ingest_date", "batches")
 
     def cursor(self) -> int:
         """The journal id cursor after the last archived batch (0 for an empty archive)."""

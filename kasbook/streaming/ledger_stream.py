@@ -42,8 +42,7 @@ def journal_stream(spark: SparkSession, folder: str, file_glob: str = "journal_e
 def start_ledger_stream(entries: DataFrame, state: LedgerState, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start the stream that keeps ``state`` current from journal entries."""
-    spark = state.spark
-    archive_root = f"{state.root}/stream_archive"
+    archive = Archive(state.spark, f"{state.root}/archive")
 
     def fold(batch: DataFrame, epoch: int) -> None:
         batch_id = epoch + 1
@@ -52,10 +51,11 @@ def start_ledger_stream(entries: DataFrame, state: LedgerState, checkpoint: str,
         enriched = ledger.attach_shop(
             ledger.enrich_journal_entries(batch, state.transactions, state.accounts, state.cutoff),
             state.transaction_shops,
-        )
-        path = f"{archive_root}/batch_no={batch_id}"
-        enriched.write.mode("overwrite").parquet(path)
-        state.apply_enriched(spark.read.parquet(path), batch_id)
+        ).withColumn("batch_no", F.lit(batch_id).cast("bigint"))
+        # The micro-batch is archived before any metric reads it; the metrics read the
+        # archived rows, which also cuts the lineage back to the stream.
+        archive.append(enriched, batch_id, batch_id, cursor=0)
+        state.apply_enriched(archive.read(after_batch=batch_id - 1).drop("batch_no"), batch_id)
 
     writer = (entries.dropDuplicates(["id"]).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(fold))
@@ -92,8 +92,7 @@ class LedgerWorker:
     def _fold_pending(self) -> None:
         archived, applied = self.archive.last_batch(), self.state.last_applied()
         if archived > applied:
-            pending = self.archive.read().where(
-                (F.col("batch_no") > F.lit(applied)) & (F.col("batch_no") <= F.lit(archived)))
+            pending = self.archive.read(after_batch=applied).where(F.col("batch_no") <= F.lit(archived))
             self.state.apply_enriched(pending.drop("batch_no"), archived)
 
     def poll_once(self, cursor: int) -> tuple[int, int]:
