@@ -73,6 +73,8 @@ def archive_batches(spark: SparkSession, source_dir: str, archive_dir: str | Non
     if polls:
         batches = enriched_batches(src).where(F.col("batch_no") <= F.lit(polls[-1][0]))
         archive.append(batches, polls[0][0], polls[-1][0], polls[-1][1])
+    if not archive.exists():
+        return spark.createDataFrame([], ARCHIVED_ENTRY)
     return conform(archive.read(), ARCHIVED_ENTRY)
 
 
@@ -82,7 +84,10 @@ def replay(archive: Archive, src: Sources) -> tuple[DataFrame, int]:
     Returns the rows and the cursor restored from the archive.
     """
     cursor = archive.cursor()
-    archived = conform(archive.read(), SHOP_ENTRY)
+    if archive.exists():
+        archived = conform(archive.read(), SHOP_ENTRY)
+    else:
+        archived = src.spark.createDataFrame([], SHOP_ENTRY)
     live = src.journal_entries.where(F.col("id") > F.lit(cursor))
     enriched = ledger.attach_shop(
         ledger.enrich_journal_entries(live, src.ledger_transactions, src.ledger_accounts),

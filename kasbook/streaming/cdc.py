@@ -61,8 +61,16 @@ class Capture:
             write_marker(self.spark, self._position, {"lsn": int(last), "batch": batch_id})
 
     def emitted(self) -> DataFrame:
+        """Every emitted line (empty before the first micro-batch)."""
+        if read_marker(self.spark, self._position) is None and not self._has_lines():
+            return self.spark.createDataFrame([], cdc.ROUTED_EVENT)
         return conform(self.spark.read.parquet(f"{self.root}/lines"), cdc.ROUTED_EVENT)
 
+    def _has_lines(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/lines")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
 
 def start_capture(messages: DataFrame, capture: Capture, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:

@@ -122,3 +122,17 @@ def test_capture_resumes_and_emits_nothing_twice(spark, src, sf001, tmp_path):
     emitted = capture.emitted()
     assert emitted.count() == emitted.select("lsn").distinct().count()
     assert same(emitted, cdc_jobs.cdc_route(spark, sf001))
+
+
+def test_jobs_accept_empty_sources(spark, sf001, tmp_path):
+    from kasbook.plans import journal_jobs, stream_jobs
+
+    folder = str(tmp_path / "empty")
+    for table in ("journal_entries", "ledger_transactions", "ledger_accounts", "transaction_shops",
+                  "wal_messages", "wal_relations"):
+        spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).limit(0).write.parquet(
+            os.path.join(folder, f"{table}.parquet"))
+    assert journal_jobs.archive_batches(spark, folder).count() == 0
+    assert journal_jobs.replay_archive(spark, folder).count() == 0
+    assert stream_jobs.cdc_capture(spark, folder).count() == 0
+    assert stream_jobs.stream_ledger_metrics(spark, folder).count() == 0
