@@ -197,3 +197,29 @@ def test_catch_up_equals_successive_polls(spark, sf001):
         walked.append((min(r.id for r in batch), max(r.id for r in batch), len(batch)))
         cursor = batch[0].next_cursor
     assert walked == [(p.first_id, p.last_id, p.row_count) for p in polls]
+
+
+def test_metrics_roll_up_to_each_other(spark, sf01):
+    from pyspark.sql import functions as F
+
+    def totals(df, keys):
+        return df.groupBy(*keys).agg(F.sum("debit").alias("debit"), F.sum("credit").alias("credit"))
+
+    to_team = ledger_jobs.daily_team_to_team_account(spark, sf01)
+    daily = ledger_jobs.daily_team_account(spark, sf01)
+    all_time = ledger_jobs.team_account(spark, sf01)
+    keys = ["day", "team_id", "account"]
+    assert totals(to_team, keys).exceptAll(daily.select(*keys, "debit", "credit")).count() == 0
+    assert totals(daily, ["team_id", "account"]).exceptAll(
+        all_time.select("team_id", "account", "debit", "credit")).count() == 0
+
+
+def test_last_closing_balance_sums_daily_balances(spark, sf01):
+    from pyspark.sql import functions as F
+
+    closing = ledger_jobs.shop_closing_balance(spark, sf01)
+    last = closing.where(F.col("day") == F.lit(date(2026, 2, 28))).select("shop_id", "account", "last_balance")
+    daily = ledger_jobs.daily_shop(spark, sf01).where(F.col("day") <= F.lit(date(2026, 2, 28)))
+    sums = daily.groupBy("shop_id", "account").agg(F.sum("balance").alias("last_balance"))
+    assert last.count() > 0
+    assert last.exceptAll(sums).count() == 0 and sums.exceptAll(last).count() == 0
