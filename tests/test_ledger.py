@@ -223,3 +223,25 @@ def test_last_closing_balance_sums_daily_balances(spark, sf01):
     sums = daily.groupBy("shop_id", "account").agg(F.sum("balance").alias("last_balance"))
     assert last.count() > 0
     assert last.exceptAll(sums).count() == 0 and sums.exceptAll(last).count() == 0
+
+
+def test_closing_calendar_extends_when_as_of_advances(spark, late_entry_ledger, tmp_path):
+    from kasbook.streaming.ledger import LedgerState
+
+    entries, transactions, accounts, shops = late_entry_ledger
+    root = str(tmp_path / "state")
+    LedgerState(spark, root, transactions, accounts, shops, as_of=AS_OF).apply_entries(entries, 1)
+    later = LedgerState(spark, root, transactions, accounts, shops, as_of=AS_OF + timedelta(days=2))
+    later.apply_entries(entries.limit(0), 2)  # no new entries, only a later day
+    rows = later.table("shop_closing_balance").orderBy("day").collect()
+    assert rows[-1].day == AS_OF + timedelta(days=2)
+    assert [r.last_balance for r in rows[-3:]] == [641, 641, 641]
+
+
+def test_source_schema_is_checked(spark, tmp_path):
+    from kasbook.sources.tables import SchemaMismatch, read_source
+
+    folder = str(tmp_path / "src")
+    spark.createDataFrame([(1, "x")], "id bigint, created string").write.parquet(f"{folder}/ledger_transactions.parquet")
+    with pytest.raises(SchemaMismatch, match="created"):
+        read_source(spark, folder, "ledger_transactions")
