@@ -1,11 +1,12 @@
 """Inventory audit rows: typed old and new stock images, quarantine, latest state.
 
 Each audit row records an ``INSERT`` (new image only), ``UPDATE`` (previous and new
-image) or ``DELETE`` (old image only) of a stock record, as JSON text.  Images are
-parsed once into Spark's VARIANT type and read field by field into declared types,
-so a number stored as a string still reads as a number and unknown extra fields are
-ignored.  Rows whose needed image is missing or malformed, or whose fields do not
-convert, are quarantined with their reasons instead of being dropped silently.
+image) or ``DELETE`` (old image only) of a stock record, as JSON text.  Each image is
+parsed once into Spark's VARIANT type and converted to a struct of text fields, which
+are then cast to their declared types, so a number stored as a string still reads as a
+number and unknown extra fields are ignored.  Rows whose needed image is missing or
+malformed (not a JSON object), or whose fields do not convert, are quarantined with
+their reasons instead of being dropped silently.
 """
 
 from __future__ import annotations
@@ -37,30 +38,37 @@ INVENTORY_LATEST_STATE = (
 )
 
 
-def _image(variant: Column) -> tuple[Column, Column]:
-    """The typed image and whether any present field failed to convert."""
+# Every image field read as text first: numbers keep their digits, nested values their JSON.
+TEXT_IMAGE = "struct<" + ",".join(f"{n}:string" for n, _ in IMAGE_FIELDS) + ">"
+
+
+def _typed_image(text: Column) -> tuple[Column, Column]:
+    """The typed image from its text fields, and whether a present field failed to convert."""
     typed, bad = [], []
     for name, dtype in IMAGE_FIELDS:
-        path = f"$.{name}"
-        value = F.try_variant_get(variant, path, dtype)
-        raw = F.try_variant_get(variant, path, "string")
+        raw = text[name]
+        value = raw if dtype == "string" else raw.try_cast(dtype)
         typed.append(value.alias(name))
         bad.append(raw.isNotNull() & value.isNull())
     any_bad = bad[0]
     for flag in bad[1:]:
         any_bad = any_bad | flag
-    return F.when(variant.isNotNull(), F.struct(*typed)), F.coalesce(any_bad, F.lit(False))
+    return F.when(text.isNotNull(), F.struct(*typed)), F.coalesce(any_bad, F.lit(False))
 
 
 def inventory_changes(inventory_log: DataFrame) -> DataFrame:
-    """Distinct audit rows with typed images, the SKU they change and quarantine reasons."""
+    """Distinct audit rows with typed images, the SKU they change and quarantine reasons.
+
+    Each image is parsed once and converted in one step to a struct of text fields,
+    which the typed image then casts field by field.
+    """
     rows = drop_copies(inventory_log).select(
-        "id", "action", "change_at",
-        F.try_parse_json("old_data").alias("_old"), F.try_parse_json("new_data").alias("_new"),
-        "old_data", "new_data",
+        "id", "action", "change_at", "old_data", "new_data",
+        F.try_variant_get(F.try_parse_json("old_data"), "$", TEXT_IMAGE).alias("_old"),
+        F.try_variant_get(F.try_parse_json("new_data"), "$", TEXT_IMAGE).alias("_new"),
     )
-    old_image, old_bad = _image(F.col("_old"))
-    new_image, new_bad = _image(F.col("_new"))
+    old_image, old_bad = _typed_image(F.col("_old"))
+    new_image, new_bad = _typed_image(F.col("_new"))
     action = F.col("action")
     needs_new = action.isin("INSERT", "UPDATE")
     needs_old = action == F.lit("DELETE")
