@@ -218,8 +218,12 @@ def team_coa_account(rows: DataFrame) -> DataFrame:
 
 
 def team_account_table(rows: DataFrame) -> DataFrame:
-    """The published team account table: per-key rows and per-class rows together."""
-    return team_account(rows).unionByName(team_coa_account(rows))
+    """The published team account table: per-key rows and per-class rows together.
+
+    Both grains roll up from one aggregation of the entries at the finest grain.
+    """
+    grain = ledger_grain(rows)
+    return team_account(grain).unionByName(team_coa_account(grain))
 
 
 def daily_cash_flow(rows: DataFrame, cash_accounts: tuple[str, ...] = settings.CASH_ACCOUNTS) -> DataFrame:
@@ -362,7 +366,10 @@ def with_metric_id(daily: DataFrame, prefix: str = settings.DAY_SHOP_ACCOUNT_PRE
 # --- exports -------------------------------------------------------------------------
 
 def exported_metrics(rows: DataFrame) -> DataFrame:
-    """The exported team metrics, keyed by path, with their latest transaction time."""
+    """The exported team metrics, keyed by path, with their latest transaction time.
+
+    All four metric shapes roll up from one aggregation at the finest grain.
+    """
     def keyed(agg: DataFrame, prefix: str, dims: list[str], balance: Column) -> DataFrame:
         return agg.select(
             F.lit(prefix).alias("metric"), metric_key(prefix, *dims).alias("metric_key"),
@@ -370,6 +377,7 @@ def exported_metrics(rows: DataFrame) -> DataFrame:
             F.col("transaction_created").alias("updated_at"),
         )
 
+    rows = ledger_grain(rows)
     day_team = keyed(aggregate_ledger(rows, ["day", "team_id", "account"]),
                      settings.DAY_TEAM_ACCOUNT_PREFIX, ["day", "team_id", "account"], signed_balance())
     to_team = keyed(aggregate_ledger(rows, ["day", "team_id", "account", "to_team_id"]),
