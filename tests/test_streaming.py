@@ -94,9 +94,13 @@ def test_incremental_holds_follow_changing_inputs(spark, src, sf001, tmp_path):
     now = datetime.now(timezone.utc)
     log = src.order_status_log
     cut = log.agg(F.percentile_approx("id", 0.5)).collect()[0][0]
-    refresh_order_holds(state, src.shop_orders.where(F.col("id") % 3 != 0), log.where(F.col("id") <= cut), now)
-    refresh_order_holds(state, src.shop_orders, log, now)
-    batch = refresh_order_holds(state, src.shop_orders, log, now)
+    orders = src.shop_orders
+    # an order that later disappears, and orders that appear later
+    extra = orders.limit(1).withColumn("id", F.col("id") + F.lit(10**12))
+    refresh_order_holds(state, orders.where(F.col("id") % 3 != 0).unionByName(extra),
+                        log.where(F.col("id") <= cut), now)
+    refresh_order_holds(state, orders, log, now)
+    batch = refresh_order_holds(state, orders, log, now)
     assert batch == 2  # the last run found nothing new
     assert same(state.table("team_id").drop("sync_at"), holds_jobs.daily_team_holds(spark, sf001).drop("sync_at"))
     assert same(state.table("shop_id").drop("sync_at"), holds_jobs.daily_shop_holds(spark, sf001).drop("sync_at"))
