@@ -6,10 +6,15 @@ Each function takes the Spark session and the folder holding the source tables
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kasbook import settings
 from kasbook.operators import approx, holds
+from kasbook.session import run_folder
+from kasbook.sources import publish
 from kasbook.sources.tables import Sources
 
 
@@ -249,10 +254,6 @@ def publish_hold_tables(spark: SparkSession, source_dir: str, target: str,
                         names: tuple[str, ...] | None = None, sync_at=None,
                         tables: HoldTables | None = None) -> tuple[DataFrame, HoldTables]:
     """Build and publish hold tables under ``target``; later tables read earlier files."""
-    from datetime import datetime, timezone
-
-    from kasbook.sources.publish import publish_tables
-
     sync_at = sync_at or datetime.now(timezone.utc)
     tables = tables or HoldTables(Sources(spark, source_dir), sync_at=sync_at)
     chosen = [(n, f) for n, f in PUBLISHED_TABLES if names is None or n in names]
@@ -260,25 +261,19 @@ def publish_hold_tables(spark: SparkSession, source_dir: str, target: str,
     def reuse(name: str, written: DataFrame) -> None:
         tables._built[name] = written
 
-    counts = publish_tables(spark, [(n, (lambda f=f: f(tables))) for n, f in chosen], target,
-                            source_dir, sync_at, on_written=reuse)
+    counts = publish.publish_tables(spark, [(n, (lambda f=f: f(tables))) for n, f in chosen], target,
+                                    source_dir, sync_at, on_written=reuse)
     return counts, tables
 
 
 def publish_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the 17 hold tables in a new folder of the shared checkpoint root."""
-    from kasbook.session import run_folder
-
     counts, _ = publish_hold_tables(spark, source_dir, run_folder(spark, "hold_tables"))
     return counts
 
 
 def order_holds_batch(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Nightly batch: publish every hold table, return the team and shop reconciliations."""
-    from pyspark.sql import functions as F
-
-    from kasbook.session import run_folder
-
     target = target or run_folder(spark, "hold_tables")
     _, tables = publish_hold_tables(spark, source_dir, target)
     team = tables.hold_err("team_id").select(
@@ -293,8 +288,6 @@ def order_holds_batch(spark: SparkSession, source_dir: str, target: str | None =
 def team_holds_report_job(spark: SparkSession, source_dir: str, team_id: int = settings.REPORT_TEAM,
                           target: str | None = None) -> DataFrame:
     """Write the team-side hold tables, then report one team's backlog and open orders."""
-    from kasbook.session import run_folder
-
     target = target or run_folder(spark, "team_hold_tables")
     _, tables = publish_hold_tables(spark, source_dir, target, names=TEAM_TABLES)
     return holds.team_holds_report(tables.daily_holds("team_id"), tables.daily_team_order_holds(), team_id)

@@ -170,3 +170,12 @@ def test_replica_equals_brute_force_replay(spark, sf01):
     for key, row in table.items():
         for name in ("order_id", "order_status", "timestamp", "note", "last_lsn"):
             assert getattr(got[key], name) == row.get(name)
+
+
+def test_inventory_poll_takes_the_next_distinct_ids(spark, sf01):
+    from kasbook.sources.tables import Sources
+
+    polled = cdc_jobs.inventory_poll(spark, sf01, cursor=0, limit=400)
+    ids = sorted(r.id for r in polled.select("id").collect())
+    expected = [r.id for r in Sources(spark, sf01).inventory_log.select("id").distinct().orderBy("id").limit(400).collect()]
+    assert ids == expected

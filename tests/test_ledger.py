@@ -245,3 +245,15 @@ def test_source_schema_is_checked(spark, tmp_path):
     spark.createDataFrame([(1, "x")], "id bigint, created string").write.parquet(f"{folder}/ledger_transactions.parquet")
     with pytest.raises(SchemaMismatch, match="created"):
         read_source(spark, folder, "ledger_transactions")
+
+
+def test_quarantine_and_clean_entries_split_the_journal(spark, sf01, tmp_path):
+    from kasbook.sources.tables import Sources
+
+    target = str(tmp_path / "validation")
+    quarantine = journal_jobs.journal_entry_quarantine(spark, sf01, target)
+    clean = spark.read.parquet(f"{target}/clean_entries")
+    distinct_ids = Sources(spark, sf01).journal_entries.select("id").distinct()
+    both = quarantine.select("id").unionByName(clean.select("id"))
+    assert both.count() == distinct_ids.count() == both.distinct().count()
+    assert both.exceptAll(distinct_ids).count() == 0
