@@ -100,13 +100,16 @@ def inventory_latest_state(changes: DataFrame) -> DataFrame:
     unless it is a delete.
 
     The latest row is found with a ``max`` of a struct per SKU, which aggregates
-    map-side, so a SKU holding a large share of rows does not load one task.
+    map-side, so a SKU holding a large share of rows does not load one task.  Only clean
+    rows enter the ``max``; a condition inside the aggregate (not a filter before it)
+    keeps the image parsing in one projection instead of repeating it in a pushed-down
+    filter.
     """
-    clean = changes.where((F.size("reasons") == 0) & F.col("sku_id").isNotNull())
-    latest = clean.groupBy("sku_id").agg(
-        F.max(F.struct("change_at", "id", "action", "new_image")).alias("_latest")
+    clean = (F.size("reasons") == 0) & F.col("sku_id").isNotNull()
+    latest = changes.groupBy("sku_id").agg(
+        F.max(F.when(clean, F.struct("change_at", "id", "action", "new_image"))).alias("_latest")
     )
-    current = latest.where(F.col("_latest.action") != F.lit("DELETE"))
+    current = latest.where(F.col("_latest").isNotNull() & (F.col("_latest.action") != F.lit("DELETE")))
     image = F.col("_latest.new_image")
     return conform(
         current.select(
