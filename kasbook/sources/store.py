@@ -91,12 +91,6 @@ class KeyedStore:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH_COLUMN).parquet(self.path))
 
-    def last_batch(self) -> int | None:
-        if not self.exists():
-            return None
-        row = self.spark.read.parquet(self.path).agg(F.max(BATCH_COLUMN).alias("b")).collect()[0]
-        return row["b"]
-
     def base(self) -> int:
         """The batch of the last compaction (0 when never compacted)."""
         marker = read_marker(self.spark, f"{self.path}_base/_current")
