@@ -51,6 +51,14 @@ class Capture:
         return int(marker["lsn"]) if marker else self.start_lsn
 
     def emit(self, messages: DataFrame, batch_id: int) -> None:
+        """Write the lines of one micro-batch, then save the position.
+
+        A retried micro-batch whose position was already saved is skipped, so its
+        lines are neither written twice nor overwritten.
+        """
+        marker = read_marker(self.spark, self._position)
+        if marker is not None and int(marker.get("batch", 0)) >= batch_id:
+            return
         after = self.position()
         events = cdc.cdc_normalize(messages, self.relations, event_time_us=self.event_time_us, after_lsn=after)
         routed = cdc.cdc_route(events, self.tables, after)

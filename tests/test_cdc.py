@@ -179,3 +179,13 @@ def test_inventory_poll_takes_the_next_distinct_ids(spark, sf01):
     ids = sorted(r.id for r in polled.select("id").collect())
     expected = [r.id for r in Sources(spark, sf01).inventory_log.select("id").distinct().orderBy("id").limit(400).collect()]
     assert ids == expected
+
+
+def test_capture_retry_keeps_emitted_lines(spark, small_log, tmp_path):
+    from kasbook.streaming.cdc import Capture
+
+    messages, relations = small_log
+    capture = Capture(spark, str(tmp_path / "capture"), relations, event_time_us=5)
+    capture.emit(messages, 1)
+    capture.emit(messages, 1)  # the same micro-batch again, after its position was saved
+    assert sorted(r.lsn for r in capture.emitted().collect()) == [2, 5, 6, 7, 9]
