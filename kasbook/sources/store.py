@@ -174,11 +174,18 @@ class Archive:
 
         Returns the last archived batch number.
         """
-        done = self.last_batch()
+        state = self.state()
+        done = int(state["batch"])
         if last <= done:
             return done
         fresh = batches.where(F.col("batch_no") > F.lit(done))
-        day = (ingest_date or date.today()).isoformat()
+        pending = state.get("pending")
+        if pending and pending["last"] == last:
+            # A retry of an unfinished append reuses its folder, whatever the date now.
+            day = pending["day"]
+        else:
+            day = (ingest_date or date.today()).isoformat()
+            write_marker(self.spark, self._state, {**state, "pending": {"last": int(last), "day": day}})
         folder = f"{self.path}/ingest_date={day}/batches={max(first, done + 1):012d}-{last:012d}"
         fresh.write.mode("overwrite").parquet(folder)
         write_marker(self.spark, self._state, {"batch": int(last), "cursor": int(cursor)})

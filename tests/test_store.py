@@ -43,3 +43,18 @@ def test_archive_appends_each_batch_once(spark, tmp_path):
     assert archive.read().count() == 10 and archive.cursor() == 9
     empty = spark.createDataFrame([], "id bigint, batch_no bigint")
     assert archive.append(empty, 3, 3, cursor=12) == 3 and archive.cursor() == 12
+
+
+def test_archive_retry_reuses_the_unfinished_folder(spark, tmp_path):
+    from datetime import date
+
+    from kasbook.sources.store import write_marker
+
+    archive = Archive(spark, str(tmp_path / "archive"))
+    batch = spark.range(5).select(F.col("id"), F.lit(1).cast("bigint").alias("batch_no"))
+    # an append that wrote its rows but stopped before saving the archived batch
+    write_marker(spark, f"{archive.path}/_archived", {"batch": 0, "cursor": 0,
+                                                       "pending": {"last": 1, "day": "2026-01-01"}})
+    batch.write.parquet(f"{archive.path}/ingest_date=2026-01-01/batches={1:012d}-{1:012d}")
+    archive.append(batch, 1, 1, cursor=4, ingest_date=date(2026, 1, 2))
+    assert archive.read().count() == 5 and archive.last_batch() == 1
