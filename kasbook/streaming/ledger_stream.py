@@ -118,7 +118,10 @@ class LedgerWorker:
         rows = ledger.changed_metrics(grain, settings.EXPORT_SINCE)
         store = KeyedStore(self.spark, self.stats_root, ["metric_key"])
         if store.exists():
-            rows = rows.join(conform(store.current(), ledger.CHANGED_METRICS), rows.columns, "left_anti")
+            # Compared with the exports before this batch, so a retried export rewrites
+            # the same rows.
+            exported = conform(store.current_before(batch_id), ledger.CHANGED_METRICS)
+            rows = rows.join(exported, rows.columns, "left_anti")
         store.upsert(rows, batch_id)
 
     def run(self, stop_when_idle: bool = True, max_polls: int | None = None) -> None:
