@@ -111,11 +111,15 @@ def attach_shop(enriched: DataFrame, transaction_shops: DataFrame, keep: tuple[s
 
 
 def metric_entries(entries: DataFrame, transactions: DataFrame, accounts: DataFrame,
-                   cutoff: datetime = settings.LEDGER_CUTOFF, keep: tuple[str, ...] = ()) -> DataFrame:
+                   cutoff: datetime = settings.LEDGER_CUTOFF, keep: tuple[str, ...] = (),
+                   clean_only: bool = False) -> DataFrame:
     """The entries every team metric reads: recent transactions, known accounts.
 
-    ``account`` is the account key; NULL debit or credit counts as 0.
+    ``account`` is the account key; NULL debit or credit counts as 0.  With
+    ``clean_only`` entries that fail validation (see :func:`entry_reasons`) are left out.
     """
+    if clean_only:
+        entries = clean_entries(entries, transactions, accounts)
     joined = _entries_of_recent_transactions(entries, transactions, accounts, cutoff, "inner", keep)
     return measure_columns(joined, keep)
 

@@ -257,3 +257,19 @@ def test_quarantine_and_clean_entries_split_the_journal(spark, sf01, tmp_path):
     both = quarantine.select("id").unionByName(clean.select("id"))
     assert both.count() == distinct_ids.count() == both.distinct().count()
     assert both.exceptAll(distinct_ids).count() == 0
+
+
+def test_clean_only_metrics_leave_out_quarantined_entries(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from kasbook.sources.tables import Sources
+
+    src = Sources(spark, sf01)
+    quarantined = ledger.journal_entry_quarantine(src.journal_entries, src.ledger_transactions, src.ledger_accounts)
+    rows = ledger.metric_entries(src.journal_entries, src.ledger_transactions, src.ledger_accounts, clean_only=True)
+    assert rows.join(quarantined.select("id"), "id").count() == 0
+    everything = ledger.metric_entries(src.journal_entries, src.ledger_transactions, src.ledger_accounts)
+    kept = everything.join(quarantined.select("id"), "id", "left_anti")
+    assert rows.select("id").exceptAll(kept.select("id")).count() == 0
+    assert kept.select("id").exceptAll(rows.select("id")).count() == 0
+    assert rows.where(F.col("debit").isNull() | F.col("credit").isNull()).count() == 0
