@@ -45,20 +45,18 @@ def journal_catch_up(spark: SparkSession, source_dir: str, cursor: int = 0,
                    journal.CATCH_UP)
 
 
-def enriched_batches(src: Sources, cursor: int = 0, limit: int = settings.JOURNAL_POLL_ROWS) -> DataFrame:
-    """Journal polls from ``cursor``, each entry enriched with its account and shop."""
-    numbered = journal.number_batches(src.journal_entries, cursor, limit).select(
-        *src.journal_entries.columns, F.col("batch_no").cast("bigint").alias("batch_no")
-    )
-    enriched = ledger.enrich_journal_entries(numbered, src.ledger_transactions, src.ledger_accounts,
+def enriched_batches(src: Sources, numbered: DataFrame) -> DataFrame:
+    """Numbered journal polls, each entry enriched with its account and shop."""
+    entries = numbered.select(*src.journal_entries.columns, F.col("batch_no").cast("bigint").alias("batch_no"))
+    enriched = ledger.enrich_journal_entries(entries, src.ledger_transactions, src.ledger_accounts,
                                              keep=("batch_no",))
     return ledger.attach_shop(enriched, src.transaction_shops, keep=("batch_no",))
 
 
-def poll_bounds(src: Sources, cursor: int = 0, limit: int = settings.JOURNAL_POLL_ROWS) -> list:
-    """(batch_no, last id) of every poll from ``cursor``: one small row per poll."""
-    polls = journal.journal_catch_up(src.journal_entries, cursor, limit)
-    return [(r["batch_no"], r["last_id"]) for r in polls.select("batch_no", "last_id").collect()]
+def last_poll(batches: DataFrame) -> tuple[int, int]:
+    """Number and greatest entry id of the last of the numbered polls; (0, 0) without rows."""
+    last = batches.agg(F.max(F.struct("batch_no", "id")).alias("last")).collect()[0]["last"]
+    return (int(last["batch_no"]), int(last["id"])) if last else (0, 0)
 
 
 def archive_batches(spark: SparkSession, source_dir: str, archive_dir: str | None = None,
@@ -67,12 +65,12 @@ def archive_batches(spark: SparkSession, source_dir: str, archive_dir: str | Non
     return the archive read back."""
     src = Sources(spark, source_dir)
     archive = Archive(spark, archive_dir or run_folder(spark, "journal_archive"))
-    polls = poll_bounds(src)
+    numbered = journal.number_batches(src.journal_entries)
     if up_to_batch is not None:
-        polls = [p for p in polls if p[0] <= up_to_batch]
-    if polls:
-        batches = enriched_batches(src).where(F.col("batch_no") <= F.lit(polls[-1][0]))
-        archive.append(batches, polls[0][0], polls[-1][0], polls[-1][1])
+        numbered = numbered.where(F.col("batch_no") <= F.lit(up_to_batch))
+    last_batch, last_id = last_poll(numbered)
+    if last_batch:
+        archive.append(enriched_batches(src, numbered), 1, last_batch, last_id)
     if not archive.exists():
         return spark.createDataFrame([], ARCHIVED_ENTRY)
     return conform(archive.read(), ARCHIVED_ENTRY)
@@ -100,8 +98,8 @@ def replay_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Archive the first half of the journal polls, then replay it and continue live."""
     src = Sources(spark, source_dir)
     folder = run_folder(spark, "journal_archive")
-    polls = poll_bounds(src)
-    archive_batches(spark, source_dir, folder, up_to_batch=(len(polls) + 1) // 2)
+    polls, _ = last_poll(journal.number_batches(src.journal_entries))
+    archive_batches(spark, source_dir, folder, up_to_batch=(polls + 1) // 2)
     rows, _ = replay(Archive(spark, folder), src)
     return rows
 

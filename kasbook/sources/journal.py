@@ -7,8 +7,7 @@ append-only in id order.
 
 For a bulk catch-up the batches do not have to be read one by one:
 :func:`number_batches` gives every distinct id its batch number in one distributed
-pass (range partitioning plus per-partition offsets), which yields exactly the
-batches that successive polls would return.
+pass, which yields exactly the batches that successive polls would return.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kasbook import settings
+from kasbook.functions.frames import number_rows
 
 INCREMENTAL_SCAN = (
     "id bigint, transaction_id bigint, team_id bigint, account_id bigint, entry_time timestamp, "
@@ -24,8 +24,6 @@ INCREMENTAL_SCAN = (
 )
 CATCH_UP = "batch_no int, first_id bigint, last_id bigint, row_count bigint"
 
-_INDEX_BITS = 33
-
 
 def incremental_scan(rows: DataFrame, cursor: int = 0,
                      limit: int = settings.JOURNAL_POLL_ROWS, key: str = "id") -> DataFrame:
@@ -53,35 +51,14 @@ def incremental_scan(rows: DataFrame, cursor: int = 0,
 
 
 def number_batches(rows: DataFrame, cursor: int = 0, limit: int = settings.JOURNAL_POLL_ROWS,
-                   key: str = "id", partitions: int | None = None) -> DataFrame:
+                   key: str = "id") -> DataFrame:
     """Distinct rows above ``cursor`` with ``position`` (1-based rank of the key) and
-    ``batch_no`` (1-based poll number at ``limit`` rows per poll).
-
-    Rows are range-partitioned by key and sorted within partitions; a row's
-    position is its index in the partition plus the row count of all earlier
-    partitions (a small table with one row per partition).
-    """
+    ``batch_no`` (1-based poll number at ``limit`` rows per poll)."""
     after = rows.where(F.col(key) > F.lit(cursor))
-    # Copies are removed before the range partitioning, so the ranges hold distinct keys.
-    distinct = after.distinct()
-    ranged = distinct.repartitionByRange(partitions, key) if partitions else distinct.repartitionByRange(key)
-    ordered = ranged.sortWithinPartitions(key)
-    tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftrightunsigned("_mid", _INDEX_BITS)).withColumn(
-        "_index", F.col("_mid").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
-    )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: the window runs over the partition count, not the data.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
-    )
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        "position", F.col("_offset") + F.col("_index") + F.lit(1)
-    )
-    return numbered.withColumn(
-        "batch_no", (F.floor((F.col("position") - 1) / F.lit(limit)) + 1).cast("int")
-    ).drop("_mid", "_part", "_index", "_offset")
+    # Copies are removed before the numbering, so the numbers count distinct keys.
+    numbered = number_rows(after.distinct(), [key], "position")
+    return numbered.withColumn("batch_no", F.expr(f"CAST(position DIV {int(limit)} + 1 AS INT)")).withColumn(
+        "position", F.col("position") + 1)
 
 
 def journal_catch_up(rows: DataFrame, cursor: int = 0, limit: int = settings.JOURNAL_POLL_ROWS,

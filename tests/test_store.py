@@ -58,3 +58,23 @@ def test_archive_retry_reuses_the_unfinished_folder(spark, tmp_path):
     batch.write.parquet(f"{archive.path}/ingest_date=2026-01-01/batches={1:012d}-{1:012d}")
     archive.append(batch, 1, 1, cursor=4, ingest_date=date(2026, 1, 2))
     assert archive.read().count() == 5 and archive.last_batch() == 1
+
+
+def test_poll_numbering_over_many_partitions(spark):
+    """Polls hold every id once, in order, however many partitions the journal needs."""
+    from pyspark.sql import functions as F
+
+    from kasbook.sources.journal import number_batches
+
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "2k")
+    try:
+        ids = spark.range(0, 60_000, 3, 7).select((F.col("id") * 7 % 60_013).alias("id"))
+        rows = number_batches(ids.unionByName(ids), cursor=500, limit=1_000).collect()
+    finally:
+        spark.conf.set(advisory, before)
+    expected = sorted({i * 7 % 60_013 for i in range(0, 60_000, 3)} - set(range(501)))
+    got = {r["id"]: (r["position"], r["batch_no"]) for r in rows}
+    assert len(rows) == len(expected)
+    assert got == {k: (n + 1, n // 1_000 + 1) for n, k in enumerate(expected)}
