@@ -2,17 +2,20 @@
 
 Frequent subwords are classes of their own and the others share classes.  The model gives
 the class of the next subword from the ones before it; how likely a subword is within its
-class comes from counts over the corpus.
+class, after a subword of a given class, comes from counts over the corpus.  Classes lie in
+groups; the model first gives the group and then the class in it, which takes few exponentials.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-WIDTH, CONTEXT, OVERLAP = 24, 32, 8
-INPUTS, CLASSES = 1024, 128
+WIDTH, CONTEXT, OVERLAP = 16, 24, 4
+INPUTS, GROUPS = 1024, 16
+CLASSES = GROUPS * GROUPS
 _ALONE = CLASSES - 16
 
 
@@ -20,7 +23,7 @@ _ALONE = CLASSES - 16
 class AttentionModel:
     inputs: np.ndarray  # input number of each subword
     classes: np.ndarray  # class of each subword
-    within: np.ndarray  # log10 probability of each subword in its class
+    within: np.ndarray  # log10 probability of each subword in its class, by the class before
     weights: dict[str, np.ndarray]
 
     def score(self, tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -41,45 +44,69 @@ class AttentionModel:
             place = first[:, None] + np.arange(CONTEXT)
             real = place < sizes[who][:, None]
             index = begins[who][:, None] + np.where(real, place, 0)
-            logits = forward(self.weights, inputs[index])[0]
-            target = np.take_along_axis(logits, classes[index + 1][..., None], 2)[..., 0]
-            logits -= (top := logits.max(axis=2, keepdims=True))
-            np.exp(logits, out=logits)
-            log = (target - top[..., 0] - np.log(logits.sum(axis=2))) / np.float32(np.log(10)) + self.within[tokens[index + 1]]
+            log = class_logs(self.weights, forward(self.weights, inputs[index])[0], classes[index + 1]) / np.float32(np.log(10))
+            log += self.within[classes[index], tokens[index + 1]]
             real &= (np.arange(CONTEXT) >= OVERLAP) | (first == 0)[:, None]
             totals += np.bincount(who, np.where(real, log, 0).sum(axis=1, dtype=np.float64), len(sizes))
         return totals
 
 
-_MASK = np.where(np.tri(CONTEXT, dtype=bool), 0, -1e9).astype(np.float32)
+_MASK = np.tri(CONTEXT, dtype=np.float32)
+_ONES = np.ones(GROUPS, np.float32)
+_MOST = 60.0  # larger logits would overflow
+
+
+def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """``x @ w`` for a stack of matrices ``x`` as one product."""
+    return (x.reshape(-1, x.shape[-1]) @ w).reshape(*x.shape[:-1], w.shape[-1])
 
 
 def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """Class logits after every place of windows of inputs, and what the gradient needs."""
+    """The state after every place of windows of inputs, and what the gradient needs."""
     x = w["embed"][inputs] + w["place"]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-    a = q @ k.transpose(0, 2, 1) + _MASK
-    a -= a.max(axis=2, keepdims=True)
-    np.exp(a, out=a)
-    a /= a.sum(axis=2, keepdims=True)
-    m = a @ v
-    h = x + m @ w["mix"]
-    return h @ w["out"] + w["bias"], (x, q, k, v, a, m, h)
+    q, k, v = (_times(x, w[n]) for n in ("query", "key", "value"))
+    a = q @ k.transpose(0, 2, 1)
+    np.exp(np.minimum(a, _MOST, out=a), out=a)
+    a *= _MASK
+    total = a.sum(axis=2, keepdims=True)
+    m = (a @ v) / total
+    return x + _times(m, w["mix"]), (x, q, k, v, a, m, total)
+
+
+def _choices(w: dict[str, np.ndarray], h: np.ndarray, classes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Number, places, logits and picks of the choice of a group and of those within each group."""
+    group, member = np.divmod(classes, GROUPS)
+    yield GROUPS, np.arange(len(h)), np.minimum(h @ w["out"][GROUPS] + w["bias"][GROUPS], _MOST), group
+    order = np.argsort(group.astype(np.uint8), kind="stable")
+    for g, rows in enumerate(np.split(order, np.cumsum(np.bincount(group, minlength=GROUPS))[:-1])):
+        yield g, rows, np.minimum(h[rows] @ w["out"][g] + w["bias"][g], _MOST), member[rows]
+
+
+def class_logs(w: dict[str, np.ndarray], h: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Natural log probability of a class after every state."""
+    flat, logs = h.reshape(-1, WIDTH), np.zeros(classes.size, np.float32)
+    for _, rows, z, picks in _choices(w, flat, classes.ravel()):
+        logs[rows] += z[np.arange(len(rows)), picks] - np.log(np.exp(z) @ _ONES)
+    return logs.reshape(classes.shape)
 
 
 def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
     """Mean loss over all places of the windows, and its gradient."""
-    z, (x, q, k, v, a, m, h) = forward(w, inputs)
-    z -= z.max(axis=2, keepdims=True)
-    p = np.exp(z)
-    p /= p.sum(axis=2, keepdims=True)
-    picked = np.take_along_axis(p, classes[..., None], 2)
-    loss = float(-np.log(np.maximum(picked, 1e-30)).mean())
-    np.put_along_axis(p, classes[..., None], picked - 1, 2)
-    dz = p / np.float32(classes.size)
+    h, (x, q, k, v, a, m, total) = forward(w, inputs)
+    a = a / total
     flat = lambda t: t.reshape(-1, t.shape[-1])
-    g = {"out": flat(h).T @ flat(dz), "bias": flat(dz).sum(0)}
-    dh = dz @ w["out"].T
+    g = {"out": np.zeros_like(w["out"]), "bias": np.zeros_like(w["bias"])}
+    states, dh, loss = flat(h), np.zeros_like(flat(h)), 0.0
+    for n, rows, z, picks in _choices(w, states, classes.ravel()):
+        p = np.exp(z)
+        p /= p.sum(axis=1, keepdims=True)
+        at = np.arange(len(rows)), picks
+        loss -= float(np.log(np.maximum(p[at], 1e-30)).sum()) / classes.size
+        p[at] -= 1
+        p /= np.float32(classes.size)
+        g["out"][n], g["bias"][n] = states[rows].T @ p, p.sum(0)
+        dh[rows] += p @ w["out"][n].T
+    dh = dh.reshape(h.shape)
     g["mix"] = flat(m).T @ flat(dh)
     dm = dh @ w["mix"].T
     da, dv = dm @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dm
@@ -94,29 +121,36 @@ def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray)
     return loss, g
 
 
-def train(tokens: np.ndarray, begins: np.ndarray, counts: np.ndarray, steps: int = 700, seed: int = 0) -> AttentionModel:
-    """Fit a model to sequences that each start with a begin mark.
-
-    ``counts`` has the corpus count of every subword.  They set the classes and the
-    probabilities within them; no subword gets probability 0.
-    """
+def subword_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Input number and class of every subword from its count."""
     order = np.argsort(-counts, kind="stable")
     rank = np.empty(len(counts), np.int64)
     rank[order] = np.arange(len(counts))
-    smooth = counts + 0.1
     rest = order[_ALONE:]
-    mass = np.cumsum(smooth[rest]) / smooth[rest].sum()
+    mass = np.cumsum(counts[rest] + 0.1) / (counts[rest] + 0.1).sum()
     classes = np.minimum(rank, _ALONE)
-    classes[rest] = _ALONE + np.minimum((mass * (CLASSES - _ALONE)).astype(np.int64), CLASSES - _ALONE - 1)
-    within = np.log10(smooth / np.bincount(classes, smooth, CLASSES)[classes]).astype(np.float32)
-    inputs = np.minimum(rank, INPUTS - 1)
+    classes[rest] += np.minimum((mass * (CLASSES - _ALONE)).astype(np.int64), CLASSES - _ALONE - 1)
+    return np.minimum(rank, INPUTS - 1), classes
+
+
+def train(tokens: np.ndarray, begins: np.ndarray, inputs: np.ndarray, classes: np.ndarray, pairs: np.ndarray,
+          steps: int = 2000, seed: int = 0) -> AttentionModel:
+    """Fit a model to sequences that each start with a begin mark.
+
+    ``pairs`` has the corpus count of every subword after every class.  They give the
+    probabilities within the classes; no subword gets probability 0.
+    """
+    smooth = pairs.sum(axis=0) + 0.1
+    alone = smooth / np.bincount(classes, smooth, CLASSES)[classes]
+    within = np.empty(pairs.shape, np.float32)
+    for before, row in enumerate(pairs):
+        within[before] = np.log10((row + 20 * alone) / (np.bincount(classes, row, CLASSES) + 20)[classes])
 
     random = np.random.default_rng(seed)
     normal = lambda *shape: random.normal(0, WIDTH ** -0.5, shape).astype(np.float32)
     square = lambda: normal(WIDTH, WIDTH)
     w = {"embed": normal(INPUTS, WIDTH), "place": normal(CONTEXT, WIDTH) * np.float32(0.1), "query": square(), "key": square(),
-         "value": square(), "mix": square(), "out": normal(WIDTH, CLASSES),
-         "bias": np.log(np.bincount(classes, smooth, CLASSES) / smooth.sum() + 1e-9).astype(np.float32)}
+         "value": square(), "mix": square(), "out": normal(GROUPS + 1, WIDTH, GROUPS), "bias": np.zeros((GROUPS + 1, GROUPS), np.float32)}
     starts = np.concatenate([np.arange(a, b - CONTEXT, CONTEXT // 2) for a, b in zip(begins[:-1], begins[1:])] or [[]]).astype(int)
     first, second = ({n: np.zeros_like(v) for n, v in w.items()} for _ in range(2))
     for step in range(1, (steps if len(starts) else 0) + 1):  # Adam with a falling rate

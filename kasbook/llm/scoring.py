@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kasbook.functions.frames import saved
-from kasbook.llm.attention import train
+from kasbook.llm.attention import CLASSES, subword_classes, train
 from kasbook.llm.words import WORDS, word_hashes
 from kasbook.sources.tables import table_path
 
@@ -77,33 +77,38 @@ def lower_texts(texts: pa.Array) -> list[str]:
     return pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")).to_pylist()
 
 
-def corpus_counts(docs: DataFrame, definition: str) -> DataFrame:
-    """Counts over all texts of ``docs``: per word hash (``subword`` false) and per subword."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords, counts, texts = Subwords(definition), np.zeros(0, np.int64), 0
+def corpus_counts(docs: DataFrame, definition: str, classes: np.ndarray) -> DataFrame:
+    """Counts over all texts of ``docs``.
 
-        def flush() -> pa.RecordBatch:
-            pieces = np.bincount(subwords.pieces, np.repeat(counts, subwords.sizes), subwords.end + 1).astype(np.int64)
-            pieces[subwords.end] = texts
-            some = np.flatnonzero(pieces)
-            keys = np.concatenate([subwords.hashes.astype(np.int64), some])
-            return pa.record_batch([pa.array(np.arange(len(keys)) >= len(subwords.hashes)), pa.array(keys),
-                                    pa.array(np.concatenate([counts, pieces[some]]))], ["subword", "key", "n"])
+    Where ``pair`` is false, ``key`` is a word's hash.  Elsewhere it stands for a subword
+    after a subword of some class, as ``class * len(classes) + subword``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(classes)
 
-        for batch in batches:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classes, subwords, words = shared.value, Subwords(definition), np.zeros(0, np.int64)
+        pairs = np.zeros(CLASSES * len(classes), np.int64)
+        table = lambda pair, keys, n: pa.record_batch([pa.array(np.full(len(keys), pair)), pa.array(keys), pa.array(n)],
+                                                      ["pair", "key", "n"])
+        for texts in (texts[at:at + 2_000] for texts in (lower_texts(b.column(0)) for b in batches)
+                      for at in range(0, len(texts), 2_000)):
             if len(subwords.index) > CACHE_WORDS:
-                yield flush()
+                yield table(False, subwords.hashes.astype(np.int64), words)
                 subwords.clear()
-                counts, texts = np.zeros(0, np.int64), 0
-            numbers, _ = subwords.number(lower_texts(batch.column(0)))
-            texts += len(batch)
+                words = words[:0]
+            numbers, sizes = subwords.number(texts)
             more = np.bincount(numbers, minlength=len(subwords.index))
-            more[:len(counts)] += counts
-            counts = more
-        yield flush()
+            more[:len(words)] += words
+            words = more
+            tokens, _ = subwords.sequences(numbers, sizes)
+            follows = tokens[1:] != subwords.begin
+            pairs += np.bincount((classes[tokens[:-1]] * len(classes) + tokens[1:])[follows], minlength=len(pairs))
+        yield table(False, subwords.hashes.astype(np.int64), words)
+        some = np.flatnonzero(pairs)
+        yield table(True, some, pairs[some])
 
-    rows = docs.select("text").mapInArrow(count, "subword boolean, key bigint, n bigint")
-    return saved(rows.groupBy("subword", "key").agg(F.sum("n").alias("n")), "corpus_counts")
+    rows = docs.select("text").mapInArrow(count, "pair boolean, key bigint, n bigint")
+    return saved(rows.groupBy("pair", "key").agg(F.sum("n").alias("n")), "corpus_counts")
 
 
 def score_documents(docs: DataFrame, usable: Column, definition: str) -> DataFrame:
@@ -114,21 +119,24 @@ def score_documents(docs: DataFrame, usable: Column, definition: str) -> DataFra
     Rows with equal ids each give a row; other columns are not read.
     """
     training = docs.where(usable)
-    counts = corpus_counts(training, definition)
-    words = counts.where("NOT subword")
-    texts = int(training.count())
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).collect()[0]
-    train_tokens, bottom = total + texts, total + texts + 0.1 * (distinct + (texts > 0) + 1)
-    value = lambda c: np.log10((c + 0.1) / bottom)
-
-    subwords = Subwords(definition)
-    pieces = np.zeros(subwords.begin + 1)
-    found = counts.where("subword").toPandas()  # one row per subword of the vocabulary at most
-    pieces[found["key"]] = found["n"]
     sample = training.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text")
     ids = saved(sample.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(SAMPLE_TEXTS), "scoring_sample")
     drawn = sample.join(F.broadcast(ids), "doc_id").orderBy("doc_id", "text").select("text").toPandas()
-    model = train(*subwords.sequences(*subwords.number(lower_texts(pa.array(drawn["text"], pa.large_string())))), pieces)
+    subwords = Subwords(definition)
+    tokens, begins = subwords.sequences(*subwords.number(lower_texts(pa.array(drawn["text"], pa.large_string()))))
+    inputs, classes = subword_classes(np.bincount(tokens[tokens != subwords.begin], minlength=subwords.begin + 1))
+
+    counts = corpus_counts(training, definition, classes)
+    words = counts.where("NOT pair")
+    ends = int(training.count())
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).collect()[0]
+    train_tokens, bottom = total + ends, total + ends + 0.1 * (distinct + (ends > 0) + 1)
+    value = lambda c: np.log10((c + 0.1) / bottom)
+
+    found = counts.where("pair").toPandas()  # one row per class and subword at most
+    pairs = np.zeros((CLASSES, len(classes)))
+    pairs.flat[found["key"].to_numpy(np.int64)] = found["n"]
+    model = train(tokens, begins, inputs, classes, pairs)
 
     common = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).select("key", "n").toPandas().sort_values("key")
     shared = docs.sparkSession.sparkContext.broadcast((model, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
@@ -150,11 +158,11 @@ def score_documents(docs: DataFrame, usable: Column, definition: str) -> DataFra
             hit = keys[at] == new if len(keys) else np.zeros(len(new), bool)
             looked = np.concatenate([looked, np.where(hit, numbers_of[at] if len(keys) else 0, 0)])
             owner, n = np.repeat(np.arange(len(ids)), sizes), looked[numbers]
-            base = np.bincount(owner[n > 0], value(n[n > 0]), len(ids)) + value(texts)
+            base = np.bincount(owner[n > 0], value(n[n > 0]), len(ids)) + value(ends)
             rare = [subwords.hashes[part].astype(np.int64) for part in np.split(
                 numbers[n == 0], np.cumsum(np.bincount(owner[n == 0], minlength=len(ids)))[:-1])]
             yield pa.record_batch(
-                [pa.array(ids, pa.int64()), pa.array(sizes + 1), pa.array(np.bincount(owner, n > 0, len(ids)).astype(np.int64) + (texts > 0)),
+                [pa.array(ids, pa.int64()), pa.array(sizes + 1), pa.array(np.bincount(owner, n > 0, len(ids)).astype(np.int64) + (ends > 0)),
                  pa.array(base), pa.array(model.score(*subwords.sequences(numbers, sizes))), pa.array(rare, pa.list_(pa.int64()))],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
 
