@@ -16,6 +16,7 @@ import numpy as np
 WIDTH, CONTEXT, OVERLAP = 16, 24, 4
 INPUTS, GROUPS = 1024, 16
 CLASSES = GROUPS * GROUPS
+PAIRED = 8192  # most frequent subwords, whose counts depend on the class before
 _ALONE = CLASSES - 16
 
 
@@ -23,7 +24,9 @@ _ALONE = CLASSES - 16
 class AttentionModel:
     inputs: np.ndarray  # input number of each subword
     classes: np.ndarray  # class of each subword
-    within: np.ndarray  # log10 probability of each subword in its class, by the class before
+    columns: np.ndarray  # column of each subword in ``within``: its own, or that of its class
+    alone: np.ndarray  # log10 probability of each subword without a column of its own, 0 for the others
+    within: np.ndarray  # log10 probability of each column in its class, by the class before
     weights: dict[str, np.ndarray]
 
     def score(self, tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
@@ -45,7 +48,7 @@ class AttentionModel:
             real = place < sizes[who][:, None]
             index = begins[who][:, None] + np.where(real, place, 0)
             log = class_logs(self.weights, forward(self.weights, inputs[index])[0], classes[index + 1]) / np.float32(np.log(10))
-            log += self.within[classes[index], tokens[index + 1]]
+            log += self.within[classes[index], self.columns[tokens[index + 1]]] + self.alone[tokens[index + 1]]
             real &= (np.arange(CONTEXT) >= OVERLAP) | (first == 0)[:, None]
             totals += np.bincount(who, np.where(real, log, 0).sum(axis=1, dtype=np.float64), len(sizes))
         return totals
@@ -121,8 +124,8 @@ def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray)
     return loss, g
 
 
-def subword_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Input number and class of every subword from its count."""
+def subword_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Input number, class and column of every subword from its count."""
     order = np.argsort(-counts, kind="stable")
     rank = np.empty(len(counts), np.int64)
     rank[order] = np.arange(len(counts))
@@ -130,21 +133,29 @@ def subword_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     mass = np.cumsum(counts[rest] + 0.1) / (counts[rest] + 0.1).sum()
     classes = np.minimum(rank, _ALONE)
     classes[rest] += np.minimum((mass * (CLASSES - _ALONE)).astype(np.int64), CLASSES - _ALONE - 1)
-    return np.minimum(rank, INPUTS - 1), classes
+    return np.minimum(rank, INPUTS - 1), classes, np.where(rank < PAIRED, rank, PAIRED + classes)
 
 
-def train(tokens: np.ndarray, begins: np.ndarray, inputs: np.ndarray, classes: np.ndarray, pairs: np.ndarray,
-          steps: int = 2000, seed: int = 0) -> AttentionModel:
+def train(tokens: np.ndarray, begins: np.ndarray, kinds: tuple[np.ndarray, np.ndarray, np.ndarray], counts: np.ndarray,
+          pairs: np.ndarray, steps: int = 2000, seed: int = 0) -> AttentionModel:
     """Fit a model to sequences that each start with a begin mark.
 
-    ``pairs`` has the corpus count of every subword after every class.  They give the
+    ``kinds`` comes from :func:`subword_classes`.  ``counts`` has the corpus count of every
+    subword and ``pairs`` that of every column after every class.  They give the
     probabilities within the classes; no subword gets probability 0.
     """
-    smooth = pairs.sum(axis=0) + 0.1
-    alone = smooth / np.bincount(classes, smooth, CLASSES)[classes]
+    inputs, classes, columns = kinds
+    own = columns < PAIRED
+    smooth = counts + 0.1
+    share = smooth / np.bincount(classes, smooth, CLASSES)[classes]
+    owner, prior = np.zeros(PAIRED + CLASSES, np.int64), np.zeros(PAIRED + CLASSES)
+    owner[columns], prior[columns[own]] = classes, share[own]
+    prior[PAIRED:] = 1  # such a subword's own share is added for itself
     within = np.empty(pairs.shape, np.float32)
     for before, row in enumerate(pairs):
-        within[before] = np.log10((row + 20 * alone) / (np.bincount(classes, row, CLASSES) + 20)[classes])
+        row = np.where(np.arange(len(row)) < PAIRED, row, 0)
+        within[before] = np.log10((row + 20 * prior + 1e-30) / (np.bincount(owner, row, CLASSES) + 20)[owner])
+    alone = np.where(own, 0, np.log10(share)).astype(np.float32)
 
     random = np.random.default_rng(seed)
     normal = lambda *shape: random.normal(0, WIDTH ** -0.5, shape).astype(np.float32)
@@ -162,4 +173,4 @@ def train(tokens: np.ndarray, begins: np.ndarray, inputs: np.ndarray, classes: n
             second[n] += np.float32(0.01) * (g[n] ** 2 - second[n])
             scale = np.sqrt(second[n] / np.float32(1 - 0.99 ** step)) + np.float32(1e-8)
             w[n] -= np.float32(rate / (1 - 0.9 ** step)) * first[n] / scale
-    return AttentionModel(inputs, classes, within, w)
+    return AttentionModel(inputs, classes, columns, alone, within, w)

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kasbook.functions.frames import saved
-from kasbook.llm.attention import CLASSES, subword_classes, train
+from kasbook.llm.attention import CLASSES, PAIRED, subword_classes, train
 from kasbook.llm.words import WORDS, word_hashes
 from kasbook.sources.tables import table_path
 
-SAMPLE_TEXTS, SAMPLE_BYTES = 3_000, 20_000  # texts that the attention weights are fitted on, and their length, at most
-COMMON_WORDS = 1 << 19  # words whose counts every task gets; the others are joined
+SAMPLE_TEXTS, SAMPLE_BYTES = 2_000, 20_000  # texts that the attention weights are fitted on, and their length, at most
+COMMON_WORDS = 1 << 18  # words whose counts every task gets; the others are joined
 CACHE_WORDS = 1 << 20
 
 
@@ -77,17 +77,17 @@ def lower_texts(texts: pa.Array) -> list[str]:
     return pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")).to_pylist()
 
 
-def corpus_counts(docs: DataFrame, definition: str, classes: np.ndarray) -> DataFrame:
+def corpus_counts(docs: DataFrame, definition: str, kinds: tuple[np.ndarray, ...]) -> DataFrame:
     """Counts over all texts of ``docs``.
 
-    Where ``pair`` is false, ``key`` is a word's hash.  Elsewhere it stands for a subword
-    after a subword of some class, as ``class * len(classes) + subword``.
+    Where ``pair`` is false, ``key`` is a word's hash.  Elsewhere it is the place in a table
+    of columns by the class before, or behind that table the number of a subword.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(classes)
+    shared, width = docs.sparkSession.sparkContext.broadcast(kinds[1:]), PAIRED + CLASSES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, subwords, words = shared.value, Subwords(definition), np.zeros(0, np.int64)
-        pairs = np.zeros(CLASSES * len(classes), np.int64)
+        (classes, columns), subwords, words = shared.value, Subwords(definition), np.zeros(0, np.int64)
+        pairs = np.zeros(CLASSES * width + len(classes), np.int64)
         table = lambda pair, keys, n: pa.record_batch([pa.array(np.full(len(keys), pair)), pa.array(keys), pa.array(n)],
                                                       ["pair", "key", "n"])
         for texts in (texts[at:at + 2_000] for texts in (lower_texts(b.column(0)) for b in batches)
@@ -102,7 +102,9 @@ def corpus_counts(docs: DataFrame, definition: str, classes: np.ndarray) -> Data
             words = more
             tokens, _ = subwords.sequences(numbers, sizes)
             follows = tokens[1:] != subwords.begin
-            pairs += np.bincount((classes[tokens[:-1]] * len(classes) + tokens[1:])[follows], minlength=len(pairs))
+            pairs[:-len(classes)] += np.bincount((classes[tokens[:-1]] * width + columns[tokens[1:]])[follows],
+                                                 minlength=CLASSES * width)
+            pairs[-len(classes):] += np.bincount(tokens[tokens != subwords.begin], minlength=len(classes))
         yield table(False, subwords.hashes.astype(np.int64), words)
         some = np.flatnonzero(pairs)
         yield table(True, some, pairs[some])
@@ -124,19 +126,20 @@ def score_documents(docs: DataFrame, usable: Column, definition: str) -> DataFra
     drawn = sample.join(F.broadcast(ids), "doc_id").orderBy("doc_id", "text").select("text").toPandas()
     subwords = Subwords(definition)
     tokens, begins = subwords.sequences(*subwords.number(lower_texts(pa.array(drawn["text"], pa.large_string()))))
-    inputs, classes = subword_classes(np.bincount(tokens[tokens != subwords.begin], minlength=subwords.begin + 1))
+    kinds = subword_classes(np.bincount(tokens[tokens != subwords.begin], minlength=subwords.begin + 1))
 
-    counts = corpus_counts(training, definition, classes)
+    counts = corpus_counts(training, definition, kinds)
     words = counts.where("NOT pair")
     ends = int(training.count())
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).collect()[0]
     train_tokens, bottom = total + ends, total + ends + 0.1 * (distinct + (ends > 0) + 1)
     value = lambda c: np.log10((c + 0.1) / bottom)
 
-    found = counts.where("pair").toPandas()  # one row per class and subword at most
-    pairs = np.zeros((CLASSES, len(classes)))
-    pairs.flat[found["key"].to_numpy(np.int64)] = found["n"]
-    model = train(tokens, begins, inputs, classes, pairs)
+    found = counts.where("pair").toPandas()  # one row per cell of the table and per subword at most
+    table = np.zeros(CLASSES * (PAIRED + CLASSES) + len(kinds[0]))
+    table[found["key"].to_numpy(np.int64)] = found["n"]
+    model = train(tokens, begins, kinds, table[-len(kinds[0]):], table[:-len(kinds[0])].reshape(CLASSES, -1))
+    del subwords, tokens, found, table, drawn
 
     common = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).select("key", "n").toPandas().sort_values("key")
     shared = docs.sparkSession.sparkContext.broadcast((model, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
