@@ -116,12 +116,12 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8, shingle: int
     texts = docs.select(F.col("doc_id").cast("bigint"), "text", F.xxhash64("text").alias("text_key"))
     profiles = saved(texts.mapInArrow(
         profile, "doc_id bigint, text_key bigint, n_shingles bigint, node bigint, bands array<bigint>"), "text_profiles")
-    # One document stands for each class of equal sets; only it takes part in the bands.
+    # One document stands for each class of equal sets; copies are combined before they are
+    # dealt out, so a large class never meets in one task.
     classes = saved(profiles.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size")), "text_classes")
-    standing = profiles.join(classes.where("first_id IS NOT NULL").select("node", F.col("first_id").alias("doc_id")),
-                             ["node", "doc_id"], "left_semi")
-    banded = standing.select("node", F.explode("bands").alias("band"))
+        F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("size"), F.min_by("bands", "doc_id").alias("bands")),
+        "text_classes")
+    banded = classes.where("first_id IS NOT NULL").select("node", F.explode("bands").alias("band"))
     least = banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least != most")
     near = banded.join(least, "band").where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b"))
     areas = connected_components(near)
