@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 HEAD, MIDDLE, TAIL = "### ", "\n", "</turn>\n"
-TURN = re.compile(re.escape(HEAD) + r"((?:\\.|[^\\\n])*)" + MIDDLE + "(.*)", re.DOTALL)
+TURN = re.compile(re.escape(HEAD) + r"((?:\\.|[^\\\n])*+)" + MIDDLE + r"((?:\\.|[^\\<]++)*+)" + TAIL, re.DOTALL)
 SEQUENCE_TOKENS = 32_768
 SEQUENCE_LEAVES = 1_024
 INTERVALS = "array<struct<start:int,end:int>>"
@@ -146,10 +146,7 @@ def read_conversations(packed: DataFrame, tokenizer: str) -> DataFrame:
                     last = segments[leaf["segment"]]
                     starts = [a["start"] for a in last["ancestors"]] + [last["start"]]
                     text = "".join(texts[a] for a in starts)
-                    turns = []
-                    for turn in text.split(TAIL)[:-1]:
-                        role, body = TURN.fullmatch(turn).groups()
-                        turns.append({"role": unescape(role), "text": unescape(body)})
+                    turns = [{"role": unescape(role), "text": unescape(body)} for role, body in TURN.findall(text)]
                     rows.append((leaf["conv_id"], turns, len(text), [losses[a] for a in starts if a in losses]))
             columns = list(zip(*rows)) or [()] * 4
             yield pa.record_batch([
