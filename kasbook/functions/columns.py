@@ -13,7 +13,9 @@ MICROS_PER_DAY = 86_400_000_000
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(MICROS_PER_DAY)).cast("int"))
+    micros, day = F.unix_micros(col), F.lit(MICROS_PER_DAY)
+    # The time of day is taken off first: whole days divide without rounding.
+    return F.date_from_unix_date(((micros - F.pmod(micros, day)) / day).cast("int"))
 
 
 def ts_lit(value: datetime | str) -> Column:

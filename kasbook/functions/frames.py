@@ -19,6 +19,15 @@ def drop_copies(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def with_keys(rows: DataFrame, keys: DataFrame, names: list[str]) -> DataFrame:
+    """The rows whose ``names`` columns occur in ``keys``; NULL matches NULL."""
+    wanted = keys.select(*[F.col(n).alias(f"_wanted_{n}") for n in names])
+    same = F.lit(True)
+    for n in names:
+        same = same & F.col(n).eqNullSafe(F.col(f"_wanted_{n}"))
+    return rows.join(wanted, same, "left_semi")
+
+
 def saved(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 

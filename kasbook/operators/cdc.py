@@ -73,7 +73,7 @@ def cdc_normalize(messages: DataFrame, relations: DataFrame,
     if after_lsn is not None:
         messages = messages.where(F.col("lsn") > F.lit(after_lsn))
     kind = F.col("kind")
-    rows = messages.where(~kind.isin(*SILENT_KINDS)).withColumn(
+    rows = messages.where(~F.coalesce(kind, F.lit("")).isin(*SILENT_KINDS)).withColumn(
         "mod_type",
         F.when(kind.isin(*ROW_KINDS), kind).otherwise(
             _fail(F.concat(F.lit("unknown change message kind: "), F.coalesce(kind, F.lit("NULL"))))
@@ -100,12 +100,15 @@ def cdc_normalize(messages: DataFrame, relations: DataFrame,
         .otherwise(_fail(F.concat(F.lit("unknown cell kind: "), F.coalesce(p["kind"], F.lit("NULL")))))
         .alias("value"),
     ))
-    data = F.when(definition.isNull(), _fail(F.concat(
-        F.lit("no relation definition before lsn "), F.col("lsn").cast("string"),
-        F.lit(" for relation "), F.coalesce(F.col("relation_id").cast("string"), F.lit("NULL")),
-    ))).when(F.coalesce(F.size(cells), F.lit(-1)) != F.size(names), _fail(F.concat(
-        F.lit("cell count differs from column count at lsn "), F.col("lsn").cast("string"),
-    ))).otherwise(F.map_from_entries(entries))
+    def checked(value: Column) -> Column:
+        """``value``, or a failure if the message has no valid definition, kind or cells."""
+        return F.when(F.col("mod_type").isNull(), F.lit(None)).when(definition.isNull(), _fail(F.concat(
+            F.lit("no relation definition before lsn "), F.col("lsn").cast("string"),
+            F.lit(" for relation "), F.coalesce(F.col("relation_id").cast("string"), F.lit("NULL")),
+        ))).when(F.coalesce(F.size(cells), F.lit(-1)) != F.size(names), _fail(F.concat(
+            F.lit("cell count differs from column count at lsn "), F.col("lsn").cast("string"),
+        ))).otherwise(value)
+
     if event_time_us is None:
         event_time = F.unix_micros(F.current_timestamp())
     elif isinstance(event_time_us, Column):
@@ -114,10 +117,11 @@ def cdc_normalize(messages: DataFrame, relations: DataFrame,
         event_time = F.lit(event_time_us).cast("bigint")
     events = named.select(
         "lsn",
-        F.struct(definition["table"].alias("table"), definition["schema"].alias("schema"),
+        # The table name is checked too, so that choosing tables cannot hide a bad message.
+        F.struct(checked(definition["table"]).alias("table"), definition["schema"].alias("schema"),
                  F.lit(database).alias("database")).alias("source_metadata"),
         "mod_type",
-        data.alias("data"),
+        checked(F.map_from_entries(entries)).alias("data"),
         F.lit(None).cast("map<string,string>").alias("old_data"),
         event_time.alias("timestamp"),
     )

@@ -84,11 +84,11 @@ def _entries_of_recent_transactions(entries: DataFrame, transactions: DataFrame,
                                     keep: tuple[str, ...] = ()) -> DataFrame:
     recent = transactions.where(F.col("created") > ts_lit(cutoff)).select(
         F.col("id").alias("transaction_id"), F.col("created").alias("transaction_created")
-    )
+    ).dropDuplicates(["transaction_id"])
     account_attrs = accounts.select(
         F.col("id").alias("account_id"), "account_key", F.col("team_id").alias("to_team_id"),
         "coa", "balance_type",
-    )
+    ).dropDuplicates(["account_id"])
     joined = distinct_entries(entries).join(recent, "transaction_id").join(account_attrs, "account_id", how)
     return conform(joined.withColumn("day", utc_day("entry_time")), ENRICHED_ENTRY + _keep_ddl(entries, keep))
 
@@ -420,8 +420,8 @@ def unbalanced_transactions(entries: DataFrame) -> DataFrame:
 
 def entry_reasons(entries: DataFrame, transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct entries with the sorted list of validation failures (empty when clean)."""
-    known_tx = transactions.select(F.col("id").alias("transaction_id"), F.lit(True).alias("_known_tx"))
-    known_acc = accounts.select(F.col("id").alias("account_id"), F.lit(True).alias("_known_acc"))
+    known_tx = transactions.select(F.col("id").alias("transaction_id"), F.lit(True).alias("_known_tx")).distinct()
+    known_acc = accounts.select(F.col("id").alias("account_id"), F.lit(True).alias("_known_acc")).distinct()
     checked = distinct_entries(entries).join(known_tx, "transaction_id", "left").join(
         known_acc, "account_id", "left"
     )

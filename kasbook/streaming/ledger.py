@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from kasbook import settings
 from kasbook.functions.columns import conform
+from kasbook.functions.frames import with_keys
 from kasbook.operators import ledger
 from kasbook.sources.store import KeyedStore, read_marker, write_marker
 
@@ -119,7 +120,7 @@ class LedgerState:
         grain = self.grain.current().persist()
         try:
             for name, (scope, build) in TEAM_METRICS.items():
-                rows = build(grain.join(touched.select(*scope).distinct(), scope, "left_semi"))
+                rows = build(with_keys(grain, touched.select(*scope).distinct(), scope))
                 self.store(name).upsert(conform(rows, TABLES[name][1]), batch_id)
         finally:
             grain.unpersist()
@@ -143,7 +144,7 @@ class LedgerState:
         keys it touched."""
         touched = delta.select(*keys).distinct()
         if store.exists():
-            before = store.current_before(batch_id).join(touched, keys, "left_semi")
+            before = with_keys(store.current_before(batch_id), touched, keys)
             combined = before.select(*delta.columns).unionByName(delta)
         else:
             combined = delta
@@ -159,7 +160,7 @@ class LedgerState:
             shop_grain.unpersist()
 
     def _write_shop_metrics(self, shop_grain: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        daily = shop_grain.join(touched, SHOP_GRAIN_KEYS, "left_semi")
+        daily = with_keys(shop_grain, touched, SHOP_GRAIN_KEYS)
         self.store("daily_shop").upsert(
             conform(daily.withColumn("balance", ledger.signed_balance()), ledger.DAILY_SHOP), batch_id)
 
@@ -170,7 +171,7 @@ class LedgerState:
             accounts = shop_grain.select(*SHOP_ACCOUNT_KEYS).distinct()
         else:
             accounts = touched.select(*SHOP_ACCOUNT_KEYS).distinct()
-        series = shop_grain.join(accounts, SHOP_ACCOUNT_KEYS, "left_semi")
+        series = with_keys(shop_grain, accounts, SHOP_ACCOUNT_KEYS)
         last = series.groupBy(*SHOP_ACCOUNT_KEYS).agg(
             F.unix_millis(F.max_by("entry_time", "id")).alias("last_updated"))
         self.store("shop_last_balance_date").upsert(conform(last, ledger.SHOP_LAST_BALANCE_DATE), batch_id)

@@ -189,3 +189,21 @@ def test_capture_retry_keeps_emitted_lines(spark, small_log, tmp_path):
     capture.emit(messages, 1)
     capture.emit(messages, 1)  # the same micro-batch again, after its position was saved
     assert sorted(r.lsn for r in capture.emitted().collect()) == [2, 5, 6, 7, 9]
+
+
+@pytest.mark.parametrize("kind, relation, cells, message", [
+    ("insert", 99, [("t", "1")], "no relation definition"),
+    ("insert", 7, [("t", "1")], "cell count differs"),
+    (None, 7, [("t", "1"), ("t", "a"), ("n", None)], "unknown change message kind"),
+])
+def test_choosing_tables_hides_no_bad_message(spark, small_log, kind, relation, cells, message):
+    messages, relations = small_log
+    schema = SOURCE_SCHEMAS["wal_messages"]
+    # A message made up to be invalid, after the valid ones.
+    bad = spark.createDataFrame([(20, 1, kind, relation, cells, datetime(2026, 1, 1))], schema)
+    events = cdc.cdc_normalize(messages.unionByName(bad), relations)
+    with pytest.raises(Exception, match=message):
+        events.collect()
+    if kind:
+        with pytest.raises(Exception, match=message):
+            cdc.cdc_route(events).collect()

@@ -273,3 +273,33 @@ def test_clean_only_metrics_leave_out_quarantined_entries(spark, sf01):
     assert rows.select("id").exceptAll(kept.select("id")).count() == 0
     assert kept.select("id").exceptAll(rows.select("id")).count() == 0
     assert rows.where(F.col("debit").isNull() | F.col("credit").isNull()).count() == 0
+
+
+def test_copied_transactions_and_accounts_change_nothing(spark, sf001):
+    from kasbook.operators import ledger
+    from kasbook.sources.tables import Sources
+
+    src = Sources(spark, sf001)
+    tables = src.journal_entries, src.ledger_transactions, src.ledger_accounts
+    twice = [t.unionByName(t) for t in tables]
+    for build in (ledger.enrich_journal_entries, ledger.entry_reasons):
+        once, copied = build(*tables), build(*twice)
+        assert copied.count() == once.count() and copied.exceptAll(once).count() == 0
+
+
+def test_utc_day_is_exact_far_from_now(spark):
+    from pyspark.sql import functions as F
+
+    from kasbook.functions.columns import utc_day
+
+    times = ["2300-01-01 23:59:59.999999", "1969-12-31 23:59:59.999999", "2026-03-01 00:00:00"]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select("t", utc_day(F.to_timestamp("t")).alias("day"))
+    assert all(str(r["day"]) == r["t"][:10] for r in rows.collect())
+
+
+def test_null_keys_match_each_other(spark):
+    from kasbook.functions.frames import with_keys
+
+    rows = spark.createDataFrame([(1, None), (None, 2), (3, 3)], "a int, b int")
+    keys = spark.createDataFrame([(1, None), (None, 2), (4, 3)], "a int, b int")
+    assert {tuple(r) for r in with_keys(rows, keys, ["a", "b"]).collect()} == {(1, None), (None, 2)}
