@@ -304,6 +304,27 @@ def daily_trial_balance(rows: DataFrame) -> DataFrame:
     )
 
 
+ACCOUNT_BALANCE_HISTORY = "team_id bigint, account_id bigint, at date, amount decimal(38,2)"
+
+
+def account_balance_history(enriched: DataFrame) -> DataFrame:
+    """Closing balance of every known account after each day on which it was posted to.
+
+    The running sum goes over an account's daily sums, so a busy account costs no more
+    than one row per day.
+    """
+    known = enriched.where(F.col("account_key").isNotNull())
+    change = F.coalesce("debit", F.lit(0)) - F.coalesce("credit", F.lit(0))
+    daily = known.groupBy("account_id", "day").agg(
+        F.max("to_team_id").alias("team_id"), F.max("balance_type").alias("balance_type"), F.sum(change).alias("change"))
+    so_far = F.sum("change").over(
+        Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    side = F.when(F.col("balance_type") == settings.DEBIT_SIDE, 1).when(
+        F.col("balance_type") == settings.CREDIT_SIDE, -1).otherwise(0)
+    return conform(daily.select("team_id", "account_id", F.col("day").alias("at"), (so_far * side).alias("amount")),
+                   ACCOUNT_BALANCE_HISTORY)
+
+
 # --- shop metrics --------------------------------------------------------------------
 
 def shop_rows(shop_entries: DataFrame,

@@ -89,6 +89,13 @@ def daily_trial_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.daily_trial_balance(_rows(Sources(spark, source_dir)))
 
 
+def account_balance_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closing balance of every ledger account after each day with entries."""
+    src = Sources(spark, source_dir)
+    return ledger.account_balance_history(
+        ledger.enrich_journal_entries(src.journal_entries, src.ledger_transactions, src.ledger_accounts))
+
+
 def daily_shop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily signed balance per shop of the shop accounts."""
     return ledger.daily_shop(_shop_entries(Sources(spark, source_dir)))

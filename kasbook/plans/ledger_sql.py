@@ -94,6 +94,15 @@ DAILY_TRIAL_BALANCE_SQL = _with(ENTRIES) + """SELECT day, count(*) AS entry_coun
        sum(credit) AS total_credit, sum(debit) - sum(credit) AS difference
 FROM e GROUP BY day"""
 
+ACCOUNT_BALANCE_HISTORY_SQL = f"""WITH en AS ({ENRICH_JOURNAL_ENTRIES_SQL}),
+posted AS (SELECT e.*, a.team_id AS owner, CASE a.balance_type WHEN 'debit' THEN 1 WHEN 'credit' THEN -1 ELSE 0 END AS sign
+  FROM en e JOIN (SELECT DISTINCT id, team_id, balance_type FROM ledger_accounts) a ON a.id = e.account_id),
+days AS (SELECT DISTINCT owner, account_id, day FROM posted)
+SELECT d.owner AS team_id, d.account_id, d.day AS at,
+       CAST(sum(p.sign * (coalesce(p.debit, 0) - coalesce(p.credit, 0))) AS DECIMAL(38,2)) AS amount
+FROM days d JOIN posted p ON p.account_id = d.account_id AND p.day <= d.day
+GROUP BY d.owner, d.account_id, d.day"""
+
 DAILY_SHOP_BODY = _signed("day, shop_id, account", source="shop_rows")
 DAILY_SHOP_SQL = _with(SHOP_ENTRIES) + DAILY_SHOP_BODY
 
