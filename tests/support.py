@@ -12,6 +12,7 @@ import duckdb
 SOURCE_TABLES = (
     "shop_orders", "order_status_log", "ledger_accounts", "ledger_transactions", "journal_entries",
     "transaction_shops", "inventory_log", "wal_relations", "wal_messages",
+    "lineitem", "orders", "part",
 )
 
 
