@@ -45,11 +45,27 @@ PG_TYPES = {
     "jsonb": "string",
 }
 
-# Columns of the order_timestamps table and their database types.
+# Columns of the captured tables and their database types.
 ORDER_TIMESTAMPS_COLUMNS = (
     ("id", "int8"), ("order_id", "int8"), ("order_status", "text"), ("timestamp", "timestamptz"),
     ("note", "text"),
 )
+ORDERS_COLUMNS = (
+    ("id", "int8"), ("team_id", "int8"), ("order_mp_id", "int8"), ("created_by_id", "int8"),
+    ("created_at", "timestamptz"), ("order_mp_total", "numeric(18,2)"), ("status", "text"),
+    ("is_partial", "bool"), ("is_order_fake", "bool"),
+)
+SHOP_PROFILES_COLUMNS = (
+    ("id", "int8"), ("name", "text"), ("settings", "jsonb"), ("is_active", "bool"),
+    ("rating", "float8"), ("updated_at", "timestamptz"),
+)
+
+
+def spark_type(pg_type: str) -> str:
+    """The Spark type of a database type; ``numeric(p,s)`` keeps its precision and scale."""
+    if pg_type.startswith("numeric("):
+        return pg_type.replace("numeric", "decimal")
+    return PG_TYPES.get(pg_type, "string")
 
 
 def _fail(message: Column) -> Column:
@@ -151,13 +167,18 @@ def cdc_route(events: DataFrame, tables: tuple[str, ...] = settings.CAPTURED_TAB
 
 def decode_cell(value: Column, pg_type: str) -> Column:
     """A text cell converted to the Spark type of ``pg_type``; bad values fail the job."""
-    if pg_type in ("text", "jsonb") or pg_type not in PG_TYPES:
+    target = spark_type(pg_type)
+    if target == "string":
         return value
     if pg_type == "bool":
         converted = F.when(value == F.lit("t"), F.lit(True)).when(value == F.lit("f"), F.lit(False))
     else:
-        converted = value.try_cast(PG_TYPES[pg_type])
-    return F.when(value.isNull(), F.lit(None).cast(PG_TYPES[pg_type])).when(
+        converted = value.try_cast(target)
+    if target.startswith("decimal"):
+        # A cast would round digits beyond the scale; only zeros may be left off there.
+        scale = int(target[target.index(",") + 1:-1])
+        converted = F.when(~value.rlike(rf"\.\d{{{scale}}}\d*[1-9]"), converted)
+    return F.when(value.isNull(), F.lit(None).cast(target)).when(
         converted.isNull(),
         _fail(F.concat(F.lit(f"cannot convert to {pg_type}: "), value)),
     ).otherwise(converted)

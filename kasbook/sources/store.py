@@ -25,7 +25,8 @@ BATCH_COLUMN = "_batch"
 DELETED_COLUMN = "_deleted"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -73,7 +74,7 @@ class KeyedStore:
         self.version = version
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+        return path_exists(self.spark, self.path)
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: bool = False) -> None:
         """Write ``rows`` as batch ``batch_id``; rewriting the same batch replaces it.

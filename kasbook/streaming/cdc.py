@@ -1,13 +1,15 @@
 """Change capture as a stream, and a replica table maintained from change events.
 
-* :func:`start_capture` reads landed change messages as a stream.  Each micro-batch
-  is normalized against the relation definitions, the chosen tables' events past
-  the saved position are written as JSON lines under the batch's own folder, and
-  only then is the position (last emitted lsn) saved.  Repeated deliveries carry an
-  lsn at or below the position and are not emitted again; a restart resumes after it.
+* :func:`start_capture` reads landed change messages as a stream.  Messages may arrive
+  in any order and more than once: the stream remembers the log positions it has seen
+  and passes each on once.  Each micro-batch is normalized against the relation
+  definitions and the chosen tables' events are written as JSON lines under the batch's
+  own folder; only then does the stream save which input it has read.  A restart goes on
+  from there and rewrites the folder of a batch that was cut short.
 * :class:`Replica` applies decoded change events in lsn order to a stored table and
   remembers the last applied lsn, so a run after a stop applies only later events
-  and a replay of the same events changes nothing.
+  and a replay of the same events changes nothing.  Each run must get the log up to
+  some lsn whole.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kasbook import settings
 from kasbook.functions.columns import conform
+from kasbook.functions.frames import saved
 from kasbook.operators import cdc
 from kasbook.schemas import SOURCE_SCHEMAS
-from kasbook.sources.store import KeyedStore, read_marker, write_marker
+from kasbook.sources.store import KeyedStore, path_exists, read_marker, write_marker
 
 
 def message_stream(spark: SparkSession, folder: str, file_glob: str = "wal_messages*.parquet",
@@ -33,7 +36,7 @@ def message_stream(spark: SparkSession, folder: str, file_glob: str = "wal_messa
 
 
 class Capture:
-    """Emitted JSON lines and the saved position under ``root``."""
+    """Emitted JSON lines and the stream's saved position under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, relations: DataFrame,
                  tables: tuple[str, ...] = settings.CAPTURED_TABLES, after_lsn: int = 0,
@@ -42,49 +45,38 @@ class Capture:
         self.root = root.rstrip("/")
         self.relations = relations
         self.tables = tables
-        self.start_lsn = after_lsn
+        self.after_lsn = after_lsn
         self.event_time_us = event_time_us
-        self._position = f"{self.root}/_position"
+        self._lines = f"{self.root}/lines"
 
-    def position(self) -> int:
-        marker = read_marker(self.spark, self._position)
-        return int(marker["lsn"]) if marker else self.start_lsn
+    @property
+    def checkpoint(self) -> str:
+        """The stream's position, kept beside the lines so that both are always of one run."""
+        return f"{self.root}/_checkpoint"
 
     def emit(self, messages: DataFrame, batch_id: int) -> None:
-        """Write the lines of one micro-batch, then save the position.
-
-        A retried micro-batch whose position was already saved is skipped, so its
-        lines are neither written twice nor overwritten.
-        """
-        marker = read_marker(self.spark, self._position)
-        if marker is not None and int(marker.get("batch", 0)) >= batch_id:
-            return
-        after = self.position()
-        events = cdc.cdc_normalize(messages, self.relations, event_time_us=self.event_time_us, after_lsn=after)
-        routed = cdc.cdc_route(events, self.tables, after)
-        path = f"{self.root}/lines/batch={batch_id}"
-        routed.write.mode("overwrite").parquet(path)
-        last = self.spark.read.parquet(path).agg(F.max("lsn").alias("lsn")).collect()[0]["lsn"]
-        if last is not None:
-            write_marker(self.spark, self._position, {"lsn": int(last), "batch": batch_id})
+        """Write the lines of one micro-batch; the same batch again replaces its lines."""
+        events = cdc.cdc_normalize(messages, self.relations, event_time_us=self.event_time_us,
+                                   after_lsn=self.after_lsn)
+        routed = cdc.cdc_route(events, self.tables, self.after_lsn)
+        routed.write.mode("overwrite").parquet(f"{self._lines}/batch={batch_id}")
 
     def emitted(self) -> DataFrame:
         """Every emitted line (empty before the first micro-batch)."""
-        if read_marker(self.spark, self._position) is None and not self._has_lines():
+        if not path_exists(self.spark, self._lines):
             return self.spark.createDataFrame([], cdc.ROUTED_EVENT)
-        return conform(self.spark.read.parquet(f"{self.root}/lines"), cdc.ROUTED_EVENT)
+        return conform(self.spark.read.parquet(self._lines), cdc.ROUTED_EVENT)
 
-    def _has_lines(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/lines")
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
+def start_capture(messages: DataFrame, capture: Capture, available_now: bool = True) -> StreamingQuery:
+    """Start the capture stream; each micro-batch goes through :meth:`Capture.emit`.
 
-def start_capture(messages: DataFrame, capture: Capture, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
-    """Start the capture stream; each micro-batch goes through :meth:`Capture.emit`."""
-    writer = (messages.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, epoch: capture.emit(batch, epoch + 1)))
+    Transaction marks carry no row, so they are left out before the seen positions are
+    remembered.  That state holds one log position per row message (RocksDB).
+    """
+    silent = F.coalesce(F.col("kind"), F.lit("")).isin(*cdc.SILENT_KINDS)
+    fresh = messages.where((F.col("lsn") > F.lit(capture.after_lsn)) & ~silent).dropDuplicates(["lsn"])
+    writer = fresh.writeStream.option("checkpointLocation", capture.checkpoint).foreachBatch(capture.emit)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -105,17 +97,17 @@ class Replica:
         self._position = f"{self.root}/_position"
 
     def position(self) -> dict:
-        return read_marker(self.spark, self._position) or {"lsn": 0, "batch": 0}
+        return read_marker(self.spark, self._position) or {"lsn": -1, "batch": 0}
 
     def ddl(self) -> str:
-        types = {n: cdc.PG_TYPES.get(t, "string") for n, t in self.columns}
-        return ", ".join(f"{n} {types[n]}" for n in self.names) + ", last_lsn bigint"
+        return ", ".join(f"{n} {cdc.spark_type(t)}" for n, t in self.columns) + ", last_lsn bigint"
 
     def apply(self, events: DataFrame) -> int:
         """Apply change events (from :func:`cdc.cdc_normalize`) past the saved lsn."""
         position = self.position()
-        decoded = cdc.cdc_decode(events, self.columns, table=self.table_name, keep_presence=True).where(
-            F.col("lsn") > F.lit(position["lsn"]))
+        # Decoded once: the last position, the touched keys and the new rows all read it.
+        decoded = saved(cdc.cdc_decode(events, self.columns, table=self.table_name, keep_presence=True).where(
+            F.col("lsn") > F.lit(position["lsn"])), "decoded_events")
         last = decoded.agg(F.max("lsn").alias("lsn")).collect()[0]["lsn"]
         if last is None:
             return position["batch"]

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -207,3 +208,13 @@ def test_choosing_tables_hides_no_bad_message(spark, small_log, kind, relation,
     if kind:
         with pytest.raises(Exception, match=message):
             cdc.cdc_route(events).collect()
+
+
+def test_numbers_decode_exactly_or_fail(spark):
+    rows = spark.createDataFrame([("1.20",), ("-7",), ("3.4500",), (None,)], "v string")
+    decoded = [r.x for r in rows.select(cdc.decode_cell(rows.v, "numeric(18,2)").alias("x")).collect()]
+    assert decoded == [Decimal("1.20"), Decimal("-7.00"), Decimal("3.45"), None]
+    for text in ("1.239", "12345678901234567.00", "NaN"):
+        bad = spark.createDataFrame([(text,)], "v string")
+        with pytest.raises(Exception, match="cannot convert to numeric"):
+            bad.select(cdc.decode_cell(bad.v, "numeric(18,2)")).collect()

@@ -85,7 +85,8 @@ def test_holds_stream_equals_batch(spark, src, sf001, tmp_path):
     assert same(state.table("shop_id").drop("sync_at"), holds_jobs.daily_shop_holds(spark, sf001).drop("sync_at"))
 
 
-def test_incremental_holds_follow_changing_inputs(spark, src, sf001, tmp_path):
+@pytest.mark.parametrize("first_half", [True, False], ids=["in id order", "lower ids land later"])
+def test_incremental_holds_follow_changing_inputs(spark, src, sf001, tmp_path, first_half):
     from datetime import datetime, timezone
 
     from kasbook.streaming.holds import HoldsState, refresh_order_holds
@@ -97,8 +98,8 @@ def test_incremental_holds_follow_changing_inputs(spark, src, sf001, tmp_path):
     orders = src.shop_orders
     # an order that later disappears, and orders that appear later
     extra = orders.limit(1).withColumn("id", F.col("id") + F.lit(10**12))
-    refresh_order_holds(state, orders.where(F.col("id") % 3 != 0).unionByName(extra),
-                        log.where(F.col("id") <= cut), now)
+    early = log.where(F.col("id") <= cut if first_half else F.col("id") > cut)
+    refresh_order_holds(state, orders.where(F.col("id") % 3 != 0).unionByName(extra), early, now)
     refresh_order_holds(state, orders, log, now)
     batch = refresh_order_holds(state, orders, log, now)
     assert batch == 2  # the last run found nothing new
@@ -106,7 +107,7 @@ def test_incremental_holds_follow_changing_inputs(spark, src, sf001, tmp_path):
     assert same(state.table("shop_id").drop("sync_at"), holds_jobs.daily_shop_holds(spark, sf001).drop("sync_at"))
 
 
-def test_capture_resumes_and_emits_nothing_twice(spark, src, sf001, tmp_path):
+def test_capture_takes_messages_in_any_order(spark, src, sf001, tmp_path):
     from kasbook.streaming.cdc import Capture, message_stream, start_capture
 
     landing = str(tmp_path / "landing")
@@ -114,16 +115,16 @@ def test_capture_resumes_and_emits_nothing_twice(spark, src, sf001, tmp_path):
     messages = src.wal_messages
     middle = messages.agg(F.percentile_approx("lsn", 0.5)).collect()[0][0]
     upper = messages.agg(F.percentile_approx("lsn", 0.75)).collect()[0][0]
-    land(messages.where(F.col("lsn") <= middle), landing, "wal_messages_a", 1)
     capture = Capture(spark, str(tmp_path / "capture"), src.wal_relations, event_time_us=1_772_323_200_000_000)
-    checkpoint = str(tmp_path / "checkpoint")
-    start_capture(message_stream(spark, landing), capture, checkpoint).awaitTermination()
-    # the log goes on in order; after a reconnect the next file repeats earlier messages
-    redelivered = messages.where(F.col("lsn") <= middle).limit(20)
-    land(redelivered.unionByName(messages.where((F.col("lsn") > middle) & (F.col("lsn") <= upper))),
+    # the end of the log lands first
+    land(messages.where(F.col("lsn") > upper), landing, "wal_messages_a", 1)
+    start_capture(message_stream(spark, landing), capture).awaitTermination()
+    # then, after a restart, the middle with repeated later messages, and the beginning
+    repeated = messages.where(F.col("lsn") > upper).limit(20)
+    land(repeated.unionByName(messages.where((F.col("lsn") > middle) & (F.col("lsn") <= upper))),
          landing, "wal_messages_b", 1)
-    land(messages.where(F.col("lsn") > upper), landing, "wal_messages_c", 1)
-    start_capture(message_stream(spark, landing, files_per_trigger=1), capture, checkpoint).awaitTermination()
+    land(messages.where(F.col("lsn") <= middle), landing, "wal_messages_c", 1)
+    start_capture(message_stream(spark, landing, files_per_trigger=1), capture).awaitTermination()
     emitted = capture.emitted()
     assert emitted.count() == emitted.select("lsn").distinct().count()
     assert same(emitted, cdc_jobs.cdc_route(spark, sf001))
