@@ -185,16 +185,18 @@ def decode_cell(value: Column, pg_type: str) -> Column:
 
 
 def cdc_decode(events: DataFrame, columns: tuple[tuple[str, str], ...] = ORDER_TIMESTAMPS_COLUMNS,
-               table: str | None = "order_timestamps", keep_presence: bool = False) -> DataFrame:
+               table: str | None = "order_timestamps", keep_presence: bool = False,
+               keep: tuple[Column, ...] = ()) -> DataFrame:
     """Typed columns from the text cells of change events.
 
     A missing key or a NULL value gives NULL.  With ``keep_presence`` each column
-    ``c`` also gets ``_has_c``: whether the event carried the column.
+    ``c`` also gets ``_has_c``: whether the event carried the column.  ``keep`` adds
+    columns made from the event.
     """
     if table is not None:
         events = events.where(F.col("source_metadata.table") == F.lit(table))
     data = F.col("data")
-    cols = [F.col("lsn"), F.col("mod_type")]
+    cols = [F.col("lsn"), F.col("mod_type"), *keep]
     for name, pg_type in columns:
         cols.append(decode_cell(data.getItem(name), pg_type).alias(name))
         if keep_presence:

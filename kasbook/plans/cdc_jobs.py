@@ -7,11 +7,16 @@ Each function takes the Spark session and the folder holding ``wal_messages``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kasbook import settings
-from kasbook.operators import cdc, inventory
+from kasbook.operators import cdc, history, inventory
+from kasbook.operators.compare import compare_tables
+from kasbook.session import run_folder
+from kasbook.sources.inventory_archive import InventoryArchive
 from kasbook.sources.journal import incremental_scan
 from kasbook.sources.tables import Sources
+from kasbook.streaming.cdc import Replica
 
 # Event time stamped on change events by the batch jobs: the extraction time of the
 # log, 2026-03-01 00:00 UTC, in epoch microseconds.
@@ -55,3 +60,32 @@ def inventory_poll(spark: SparkSession, source_dir: str, cursor: int = 0,
     """The next batch of typed inventory audit rows after ``cursor`` (by id)."""
     rows = incremental_scan(Sources(spark, source_dir).inventory_log, cursor, limit).drop("next_cursor")
     return inventory.inventory_changes(rows)
+
+
+def inventory_archive_worker(spark: SparkSession, source_dir: str, limit: int = settings.INVENTORY_POLL_ROWS,
+                             root: str | None = None) -> DataFrame:
+    """Every stock audit row, archived by a worker that resumes from its archive in ``root``."""
+    archive = InventoryArchive(spark, root or run_folder(spark, "inventory_archive"), limit)
+    archive.catch_up(Sources(spark, source_dir).inventory_log)
+    return archive.rows()
+
+
+def cdc_orders_replica(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The orders table rebuilt from its change events and compared with ``shop_orders``."""
+    src = Sources(spark, source_dir)
+    replica = Replica(spark, run_folder(spark, "orders_replica"), "orders", cdc.ORDERS_COLUMNS)
+    replica.apply(cdc.cdc_normalize(src.order_wal_messages, src.wal_relations, event_time_us=BATCH_EVENT_TIME_US))
+    return compare_tables(replica.table(), src.shop_orders, "id", replica.names)
+
+
+def shop_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each shop profile with the time span in which it held."""
+    src = Sources(spark, source_dir)
+    # The event time of these events is their commit time.
+    events = cdc.cdc_normalize(src.wal_messages, src.wal_relations, event_time_us=F.unix_micros("commit_time"))
+    profiles = events.where(F.col("source_metadata.table") == F.lit("shop_profiles"))
+    decoded = cdc.cdc_decode(profiles, cdc.SHOP_PROFILES_COLUMNS, table=None, keep_presence=True,
+                             keep=(F.timestamp_micros("timestamp").alias("at"),))
+    cuts = history.truncations(src.wal_messages, src.wal_relations, "shop_profiles")
+    names = tuple(name for name, _ in cdc.SHOP_PROFILES_COLUMNS)
+    return history.row_versions(decoded, cuts, "id", names)

@@ -221,8 +221,8 @@ def approx_close_latency_quantiles(spark: SparkSession, source_dir: str) -> Data
 
 # --- published hold tables ------------------------------------------------------------
 
-# The tables of the nightly hold batch, in dependency order.
-PUBLISHED_TABLES = (
+# Every hold table, in dependency order.
+HOLD_TABLES = (
     ("order_created_log", lambda t: t.order_created_log()),
     ("order_completed_log", lambda t: t.order_completed_log()),
     ("team_created_log", lambda t: t.created_log("team_id")),
@@ -236,27 +236,33 @@ PUBLISHED_TABLES = (
     ("last_daily_team_holds", lambda t: t.last_daily_holds("team_id")),
     ("last_daily_shop_holds", lambda t: t.last_daily_holds("shop_id")),
     ("created_daily_order_holds", lambda t: t.created_daily_order_holds()),
+    ("daily_team_order_holds", lambda t: t.daily_team_order_holds()),
     ("created_team_order_holds", lambda t: t.key_order_holds("team_id")),
     ("created_shop_order_holds", lambda t: t.key_order_holds("shop_id")),
     ("team_hold_err", lambda t: t.hold_err("team_id")),
     ("shop_hold_err", lambda t: t.hold_err("shop_id")),
 )
 
+# The tables of the nightly hold batch.
+PUBLISHED_TABLES = tuple(name for name, _ in HOLD_TABLES if name != "daily_team_order_holds")
+
 # The team-side tables written by the team report job.
 TEAM_TABLES = (
     "order_created_log", "order_completed_log", "team_created_log", "team_completed_log",
     "team_order_holds_log", "daily_team_holds", "last_daily_team_holds", "created_daily_order_holds",
-    "created_team_order_holds", "team_hold_err",
+    "daily_team_order_holds", "created_team_order_holds", "team_hold_err",
 )
 
 
 def publish_hold_tables(spark: SparkSession, source_dir: str, target: str,
-                        names: tuple[str, ...] | None = None, sync_at=None,
+                        names: tuple[str, ...] = PUBLISHED_TABLES, sync_at=None,
                         tables: HoldTables | None = None) -> tuple[DataFrame, HoldTables]:
     """Build and publish hold tables under ``target``; later tables read earlier files."""
+    publish.refuse_source_namespace(target, source_dir)
     sync_at = sync_at or datetime.now(timezone.utc)
-    tables = tables or HoldTables(Sources(spark, source_dir), sync_at=sync_at)
-    chosen = [(n, f) for n, f in PUBLISHED_TABLES if names is None or n in names]
+    tables = tables or HoldTables(
+        Sources(spark, source_dir).snapshot("shop_orders", "order_status_log"), sync_at=sync_at)
+    chosen = [(n, f) for n, f in HOLD_TABLES if n in names]
 
     def reuse(name: str, written: DataFrame) -> None:
         tables._built[name] = written

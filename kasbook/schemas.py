@@ -25,6 +25,8 @@ SOURCE_SCHEMAS = {
         "cells array<struct<kind:string,value:string>>, commit_time timestamp"
     ),
 }
+# The log of the orders table alone has the same columns.
+SOURCE_SCHEMAS["order_wal_messages"] = SOURCE_SCHEMAS["wal_messages"]
 
 # Columns of an enriched journal entry, the input of every ledger metric.
 ENRICHED_ENTRY = (

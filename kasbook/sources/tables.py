@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from kasbook.functions.columns import split_ddl
+from kasbook.functions.frames import saved
 from kasbook.schemas import SOURCE_SCHEMAS
 
 
@@ -96,6 +97,12 @@ class Sources:
             self._frames[table] = read_source(self.spark, self.folder, table)
         return self._frames[table]
 
+    def snapshot(self, *tables: str) -> Sources:
+        """These sources with ``tables`` copied once, so that every result sees the same rows."""
+        for table in tables:
+            self._frames[table] = saved(self[table], f"snapshot_{table}")
+        return self
+
     def __getattr__(self, table: str) -> DataFrame:
         if table.startswith("_") or table not in SOURCE_SCHEMAS:
             raise AttributeError(table)

@@ -1,10 +1,12 @@
 """Change events, decoding, the replica and the inventory log."""
 
 import json
+import random
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from kasbook.operators import cdc, inventory
 from kasbook.plans import cdc_jobs, cdc_sql
@@ -218,3 +220,116 @@ def test_numbers_decode_exactly_or_fail(spark):
         bad = spark.createDataFrame([(text,)], "v string")
         with pytest.raises(Exception, match="cannot convert to numeric"):
             bad.select(cdc.decode_cell(bad.v, "numeric(18,2)")).collect()
+
+
+def replayed(messages, columns, conversions):
+    """Every state of a table while its messages are applied one by one, and the last states."""
+    table, versions = {}, []
+    for m in sorted({r.lsn: r for r in messages}.values(), key=lambda r: r.lsn):
+        if m.kind == "truncate":
+            for version in table.values():
+                version["valid_to"] = m.commit_time
+            table = {}
+            continue
+        cells = {c: cell for c, cell in zip(columns, m.cells)}
+        key = int(cells["id"].value)
+        previous = table.pop(key, None)
+        if previous:
+            previous["valid_to"] = m.commit_time
+        if m.kind == "delete":
+            continue
+        row = {c: (previous or {}).get(c) if cell.kind == "u" else
+               None if cell.value is None else conversions.get(c, str)(cell.value) for c, cell in cells.items()}
+        table[key] = {**row, "from_lsn": m.lsn, "valid_from": m.commit_time, "valid_to": None}
+        versions.append(table[key])
+    return versions, table
+
+
+def moment(text):
+    return datetime.fromisoformat(text + ":00" if text[-3] in "+-" else text).replace(tzinfo=None)
+
+
+PROFILE_TYPES = {"id": int, "is_active": "t".__eq__, "rating": float, "updated_at": moment}
+
+
+def version_rows(rows):
+    return sorted(tuple(r[c] for c in (
+        "id", "name", "settings", "is_active", "rating", "updated_at", "from_lsn", "valid_from", "valid_to"))
+        for r in rows)
+
+
+def test_profile_history_equals_replay(spark, sf01):
+    from kasbook.sources.tables import Sources
+
+    messages = Sources(spark, sf01).wal_messages.where("relation_id = 16520").collect()
+    versions, _ = replayed(messages, [c for c, _ in cdc.SHOP_PROFILES_COLUMNS], PROFILE_TYPES)
+    got = cdc_jobs.shop_profile_history(spark, sf01).collect()
+    assert len(got) > 50 and version_rows(got) == version_rows(versions)
+
+
+@pytest.mark.parametrize("width", [3, 1 << 24])
+def test_row_versions_over_truncates_and_buckets(spark, width):
+    from kasbook.operators import history
+
+    # Random changes of few rows, made up for the test.
+    rng = random.Random(5)
+    relation = spark.createDataFrame([(0, 7, "public", "t", ["id", "name"], ["int8", "text"])],
+                                     SOURCE_SCHEMAS["wal_relations"])
+    log = []
+    for lsn in range(1, 120):
+        kind = rng.choice(["insert", "update", "update", "update", "delete", "truncate"] if lsn % 9 == 0
+                          else ["insert", "update", "update", "delete"])
+        name = rng.choice([("t", f"n{lsn}"), ("u", None), ("u", None), ("n", None)])
+        cells = None if kind == "truncate" else [("t", str(rng.randrange(3))), name]
+        log.append((lsn, lsn, kind, 7, cells, datetime(2026, 1, 1, 0, lsn // 4 % 60)))
+    messages = spark.createDataFrame(log + log[:9], SOURCE_SCHEMAS["wal_messages"])
+    columns = (("id", "int8"), ("name", "text"))
+    events = cdc.cdc_normalize(messages, relation, event_time_us=F.unix_micros("commit_time"))
+    decoded = cdc.cdc_decode(events, columns, table=None, keep_presence=True,
+                             keep=(F.timestamp_micros("timestamp").alias("at"),))
+    got = history.row_versions(decoded, history.truncations(messages, relation, "t"), "id", ("id", "name"), width)
+    expected, _ = replayed(messages.collect(), ["id", "name"], {"id": int})
+    fields = ("from_lsn", "id", "name", "valid_from", "valid_to")
+    assert sorted(str([r[f] for f in fields]) for r in got.collect()) == sorted(
+        str([r[f] for f in fields]) for r in expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_orders_replica_compares_every_order(spark, folder):
+    from kasbook.sources.tables import Sources
+
+    src = Sources(spark, scale_dir(folder))
+    names = [c for c, _ in cdc.ORDERS_COLUMNS]
+    types = {"id": int, "team_id": int, "order_mp_id": int, "created_by_id": int, "created_at": moment,
+             "order_mp_total": Decimal, "is_partial": "t".__eq__, "is_order_fake": "t".__eq__}
+    _, table = replayed(src.order_wal_messages.collect(), names, types)
+    orders = {r.id: r for r in src.shop_orders.collect()}
+    got = {r.id: r for r in cdc_jobs.cdc_orders_replica(spark, scale_dir(folder)).collect()}
+    assert set(got) == set(table) | set(orders)
+    for key, row in got.items():
+        rebuilt, order = table.get(key), orders.get(key)
+        assert [row[c] for c in names[1:]] == [rebuilt[c] if rebuilt else None for c in names[1:]]
+        assert row.last_lsn == (rebuilt["from_lsn"] if rebuilt else None)
+        differing = sorted(c for c in names if rebuilt and order and rebuilt[c] != order[c])
+        assert row.differing == differing
+        assert row.result == ("missing" if not rebuilt else "extra" if not order else
+                              "different" if differing else "same")
+
+
+def test_inventory_worker_resumes_from_its_archive(spark, sf01, tmp_path):
+    from kasbook.sources.inventory_archive import BEFORE_ALL, InventoryArchive
+    from kasbook.sources.tables import Sources
+
+    log = Sources(spark, sf01).inventory_log
+    middle = log.agg(F.percentile_approx("id", 0.5)).collect()[0][0]
+    archive = InventoryArchive(spark, str(tmp_path / "archive"), limit=100)
+    # an append that stopped before its last id was saved
+    log.limit(30).withColumn("batch_no", F.lit(1)).write.parquet(f"{archive.root}/after={BEFORE_ALL}")
+    assert archive.rows().count() == 0
+    assert archive.catch_up(log.where(F.col("id") <= middle)) == middle
+    archive.catch_up(log)
+    polls = spark.read.parquet(f"{archive.root}/after={middle}").groupBy("batch_no").count().collect()
+    assert len(polls) > 1 and max(p["count"] for p in polls) == 100
+    archived = archive.rows()
+    assert archived.count() == log.select("id").distinct().count()
+    assert archived.exceptAll(log.distinct()).isEmpty()

@@ -115,6 +115,28 @@ def test_publish_refuses_the_source_namespace(spark, sf001):
         holds_jobs.publish_hold_tables(spark, sf001, sf001)
 
 
+def test_failed_run_leaves_the_published_set_readable(spark, sf001, tmp_path):
+    from kasbook.sources.publish import published_table
+
+    target = str(tmp_path / "published")
+    holds_jobs.team_holds_report_job(spark, sf001, target=target)
+    before = published_table(spark, target, "daily_team_order_holds").collect()
+    assert before
+
+    class Failing(holds_jobs.HoldTables):
+        def hold_err(self, key):
+            raise RuntimeError("stopped halfway")
+
+    tables = Failing(holds_jobs.Sources(spark, sf001))
+    with pytest.raises(RuntimeError, match="stopped halfway"):
+        holds_jobs.publish_hold_tables(spark, sf001, target, tables=tables)
+    assert published_table(spark, target, "daily_team_order_holds").collect() == before
+
+
+def test_team_report_matches_reference_sql(spark, sf001):
+    assert_same_rows(holds_jobs.team_holds_report_job(spark, sf001), holds_sql.TEAM_HOLDS_REPORT_JOB_SQL, sf001)
+
+
 HOLD_QUERIES = [
     "order_created_log", "order_completed_log", "team_created_log", "shop_created_log", "team_completed_log",
     "shop_completed_log", "team_order_holds_log", "shop_order_holds_log", "daily_team_holds",
