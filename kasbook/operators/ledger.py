@@ -257,25 +257,21 @@ def liability_diff(to_team: DataFrame, own_account: str, mirror_account: str) ->
     ``mirror_account`` row against A on the same day; a missing Q counts 0.
     amount = P + Q, mismatch = P - Q.
     """
-    own = to_team.where(F.col("account") == F.lit(own_account)).select(
-        "day", "team_id", "to_team_id", F.col("balance").alias("_own"),
+    is_own = F.col("account") == F.lit(own_account)
+    # A mirror row is filed under the pair of teams that it answers, so both meet in one group.
+    pairs = to_team.where(F.col("account").isin(own_account, mirror_account)).select(
+        "day",
+        F.when(is_own, F.col("team_id")).otherwise(F.col("to_team_id")).alias("team_id"),
+        F.when(is_own, F.col("to_team_id")).otherwise(F.col("team_id")).alias("to_team_id"),
+        F.when(is_own, F.col("balance")).alias("own"),
+        F.when(~is_own, F.col("balance")).alias("mirror"),
     )
-    mirror = to_team.where(F.col("account") == F.lit(mirror_account)).select(
-        F.col("day").alias("_m_day"), F.col("team_id").alias("_m_team"),
-        F.col("to_team_id").alias("_m_to_team"), F.col("balance").alias("_mirror"),
-    )
-    joined = own.join(
-        mirror,
-        (F.col("day") == F.col("_m_day"))
-        & (F.col("to_team_id") == F.col("_m_team"))
-        & (F.col("team_id") == F.col("_m_to_team")),
-        "left",
-    )
-    other = F.coalesce(F.col("_mirror"), F.lit(0).cast("decimal(28,2)"))
+    met = pairs.groupBy("day", "team_id", "to_team_id").agg(
+        F.max("own").alias("own"), F.coalesce(F.max("mirror"), F.lit(0)).alias("mirror"))
     return conform(
-        joined.select(
+        met.where(F.col("own").isNotNull()).select(
             "day", "team_id", "to_team_id",
-            (F.col("_own") + other).alias("amount"), (F.col("_own") - other).alias("mismatch"),
+            (F.col("own") + F.col("mirror")).alias("amount"), (F.col("own") - F.col("mirror")).alias("mismatch"),
         ),
         LIABILITY_DIFF,
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kasbook import settings
 from kasbook.functions.columns import conform, ts_lit
+from kasbook.functions.frames import saved
 from kasbook.operators import ledger
 from kasbook.schemas import SHOP_ENTRY
 from kasbook.session import run_folder
@@ -70,7 +71,7 @@ def archive_batches(spark: SparkSession, source_dir: str, archive_dir: str | Non
         numbered = numbered.where(F.col("batch_no") <= F.lit(up_to_batch))
     last_batch, last_id = last_poll(numbered)
     if last_batch:
-        archive.append(enriched_batches(src, numbered), 1, last_batch, last_id)
+        archive.append(enriched_batches(src, numbered), last_batch, last_id)
     if not archive.exists():
         return spark.createDataFrame([], ARCHIVED_ENTRY)
     return conform(archive.read(), ARCHIVED_ENTRY)
@@ -147,7 +148,7 @@ EXPORT_METRICS = (
 
 def export_changed_metrics(spark: SparkSession, rows: DataFrame, stats_dir: str, since, batch_id: int) -> DataFrame:
     """Upsert changed metric rows into one statistics table per metric; return them."""
-    changed = ledger.changed_metrics(rows, since)
+    changed = saved(ledger.changed_metrics(rows, since), "changed_metrics")
     exported = None
     for metric in EXPORT_METRICS:
         store = KeyedStore(spark, f"{stats_dir}/{metric}", ["metric_key"])
@@ -171,7 +172,8 @@ def journal_entry_quarantine(spark: SparkSession, source_dir: str, target: str |
     """Write failing entries and clean entries to their own tables; return the quarantine."""
     src = Sources(spark, source_dir)
     target = target or run_folder(spark, "journal_validation")
-    checked = ledger.entry_reasons(src.journal_entries, src.ledger_transactions, src.ledger_accounts)
+    checked = saved(ledger.entry_reasons(src.journal_entries, src.ledger_transactions, src.ledger_accounts),
+                    "checked_entries")
     quarantine = conform(checked.where(F.size("reasons") > 0), ledger.JOURNAL_ENTRY_QUARANTINE)
     quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
     checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{target}/clean_entries")

@@ -149,10 +149,11 @@ class KeyedStore:
 class Archive:
     """Append-only archive of enriched journal batches, partitioned by ingest date.
 
-    Each append writes one folder ``ingest_date=<day>/batches=<first>-<last>`` (so an
-    empty batch still leaves a file with the schema), then saves the last archived
+    Each append writes one folder ``ingest_date=<day>/after_batch=<last batch before>`` (so
+    an empty batch still leaves a file with the schema), then saves the last archived
     batch and the journal cursor in a marker.  Batches up to the saved batch are never
-    written again, so retries and restarts add no copies.
+    written again, so retries and restarts add no copies.  An append that was cut short is
+    not read, and the next one writes its folder anew, whatever has arrived since.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -161,7 +162,7 @@ class Archive:
         self._state = f"{self.path}/_archived"
 
     def exists(self) -> bool:
-        return read_marker(self.spark, self._state) is not None
+        return self.last_batch() > 0
 
     def state(self) -> dict:
         return read_marker(self.spark, self._state) or {"batch": 0, "cursor": 0}
@@ -169,9 +170,9 @@ class Archive:
     def last_batch(self) -> int:
         return int(self.state()["batch"])
 
-    def append(self, batches: DataFrame, first: int, last: int, cursor: int,
+    def append(self, batches: DataFrame, last: int, cursor: int,
                ingest_date: date | None = None) -> int:
-        """Append batches ``first``..``last`` (rows carry ``batch_no``) read up to ``cursor``.
+        """Append the batches up to ``last`` (rows carry ``batch_no``) read up to ``cursor``.
 
         Returns the last archived batch number.
         """
@@ -180,29 +181,25 @@ class Archive:
         if last <= done:
             return done
         fresh = batches.where(F.col("batch_no") > F.lit(done))
-        pending = state.get("pending")
-        if pending and pending["last"] == last:
-            # A retry of an unfinished append reuses its folder, whatever the date now.
-            day = pending["day"]
-        else:
+        day = state.get("pending_day")
+        if day is None:
             day = (ingest_date or date.today()).isoformat()
-            write_marker(self.spark, self._state, {**state, "pending": {"last": int(last), "day": day}})
-        folder = f"{self.path}/ingest_date={day}/batches={max(first, done + 1):012d}-{last:012d}"
-        fresh.write.mode("overwrite").parquet(folder)
+            write_marker(self.spark, self._state, {**state, "pending_day": day})
+        fresh.write.mode("overwrite").parquet(f"{self.path}/ingest_date={day}/after_batch={done}")
         write_marker(self.spark, self._state, {"batch": int(last), "cursor": int(cursor)})
         return last
 
     def read(self, after_batch: int | None = None) -> DataFrame:
         """The archived rows as stored, without the folder partition columns.
 
-        With ``after_batch`` only later batches are read; the filter on the folder's last
-        batch number prunes whole folders before any file is opened.
+        With ``after_batch``, the last batch of an earlier append, only the folders of
+        later appends are read.
         """
-        rows = self.spark.read.parquet(self.path)
+        appended = F.col("after_batch").cast("bigint")
+        rows = self.spark.read.parquet(self.path).where(appended < F.lit(self.last_batch()))
         if after_batch is not None:
-            last_in_folder = F.substring(F.col("batches"), 14, 12).cast("bigint")
-            rows = rows.where((last_in_folder > F.lit(after_batch)) & (F.col("batch_no") > F.lit(after_batch)))
-        return rows.drop("ingest_date", "batches")
+            rows = rows.where(appended >= F.lit(after_batch))
+        return rows.drop("ingest_date", "after_batch")
 
     def cursor(self) -> int:
         """The journal id cursor after the last archived batch (0 for an empty archive)."""

@@ -54,8 +54,8 @@ def start_ledger_stream(entries: DataFrame, state: LedgerState, checkpoint: str,
         ).withColumn("batch_no", F.lit(batch_id).cast("bigint"))
         # The micro-batch is archived before any metric reads it; the metrics read the
         # archived rows, which also cuts the lineage back to the stream.
-        archive.append(enriched, batch_id, batch_id, cursor=0)
-        state.apply_enriched(archive.read(after_batch=batch_id - 1).drop("batch_no"), batch_id)
+        archive.append(enriched, batch_id, cursor=0)
+        state.apply_enriched(archive.read(after_batch=state.last_applied()).drop("batch_no"), batch_id)
 
     writer = (entries.dropDuplicates(["id"]).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(fold))
@@ -72,7 +72,7 @@ class LedgerWorker:
     def __init__(self, spark: SparkSession, entries: DataFrame, state: LedgerState, root: str,
                  poll_rows: int = settings.JOURNAL_POLL_ROWS,
                  idle_wait: float = settings.JOURNAL_IDLE_WAIT_SECONDS,
-                 export_every: float = 60.0, fold_every: int = 10):
+                 export_every: float = 60.0):
         self.spark = spark
         self.entries = entries
         self.state = state
@@ -81,7 +81,6 @@ class LedgerWorker:
         self.poll_rows = poll_rows
         self.idle_wait = idle_wait
         self.export_every = export_every
-        self.fold_every = fold_every
         self._last_export = 0.0
 
     def replay(self) -> int:
@@ -95,20 +94,27 @@ class LedgerWorker:
             pending = self.archive.read(after_batch=applied).where(F.col("batch_no") <= F.lit(archived))
             self.state.apply_enriched(pending.drop("batch_no"), archived)
 
-    def poll_once(self, cursor: int) -> tuple[int, int]:
-        """Read, enrich and archive the next poll; return (rows read, next cursor)."""
-        batch = journal.incremental_scan(self.entries, cursor, self.poll_rows)
-        bounds = batch.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("last")).collect()[0]
-        if not bounds["n"]:
+    def poll(self, cursor: int, polls: int | None = None) -> tuple[int, int]:
+        """Archive what lies past ``cursor``, at most ``polls`` polls; return their number and
+        the next cursor.
+
+        The backlog is numbered, enriched and archived in one pass, however many polls it takes.
+        """
+        numbered = journal.number_batches(self.entries, cursor, self.poll_rows)
+        if polls is not None:
+            numbered = numbered.where(F.col("batch_no") <= F.lit(polls))
+        last = numbered.agg(F.max(F.struct("batch_no", "id")).alias("last")).collect()[0]["last"]
+        if last is None:
             return 0, cursor
-        batch_no = self.archive.last_batch() + 1
-        raw = batch.drop("next_cursor")
+        done, keep = self.archive.last_batch(), ("batch_no",)
+        entries = numbered.select(
+            *self.entries.columns, (F.col("batch_no").cast("bigint") + F.lit(done)).alias("batch_no"))
         enriched = ledger.attach_shop(
-            ledger.enrich_journal_entries(raw, self.state.transactions, self.state.accounts, self.state.cutoff),
-            self.state.transaction_shops,
-        ).withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        self.archive.append(enriched, batch_no, batch_no, bounds["last"])
-        return bounds["n"], bounds["last"]
+            ledger.enrich_journal_entries(entries, self.state.transactions, self.state.accounts, self.state.cutoff,
+                                          keep=keep),
+            self.state.transaction_shops, keep=keep)
+        self.archive.append(enriched, done + last["batch_no"], last["id"])
+        return last["batch_no"], last["id"]
 
     def export_changes(self, batch_id: int) -> None:
         """Upsert metric rows whose values changed into the statistics tables."""
@@ -130,17 +136,14 @@ class LedgerWorker:
         self._last_export = time.monotonic()
         polls = 0
         while max_polls is None or polls < max_polls:
-            read, cursor = self.poll_once(cursor)
-            polls += 1
-            caught_up = read < self.poll_rows
-            if caught_up or polls % self.fold_every == 0:
-                self._fold_pending()
-            if time.monotonic() - self._last_export >= self.export_every or (caught_up and stop_when_idle):
+            taken, cursor = self.poll(cursor, None if max_polls is None else max_polls - polls)
+            polls += taken
+            self._fold_pending()
+            idle = taken == 0
+            if time.monotonic() - self._last_export >= self.export_every or (idle and stop_when_idle):
                 self.export_changes(self.state.last_applied())
                 self._last_export = time.monotonic()
-            if caught_up:
-                if stop_when_idle:
-                    break
+            if idle and stop_when_idle:
+                break
+            if idle:
                 time.sleep(self.idle_wait)
-        self._fold_pending()
-

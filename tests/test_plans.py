@@ -38,3 +38,9 @@ def test_ledger_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(df)
     assert "GreaterThan(created," in text
     assert "ReadSchema: struct<id:bigint,transaction_id:bigint,team_id:bigint,account_id:bigint," in text
+
+
+@pytest.mark.parametrize("job", [ledger_jobs.payable_diff, ledger_jobs.receivable_diff])
+def test_mirror_balances_need_one_journal_scan(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("journal_entries.parquet") == 1

@@ -37,12 +37,12 @@ def test_versioned_store_keeps_greatest_version(spark, tmp_path):
 def test_archive_appends_each_batch_once(spark, tmp_path):
     archive = Archive(spark, str(tmp_path / "archive"))
     batch = spark.range(10).select(F.col("id"), (F.col("id") / 5 + 1).cast("bigint").alias("batch_no"))
-    assert archive.append(batch.where("batch_no = 1"), 1, 1, cursor=4) == 1
-    assert archive.append(batch, 1, 2, cursor=9) == 2  # batch 1 is not written again
-    assert archive.append(batch, 1, 2, cursor=9) == 2  # a retry adds nothing
+    assert archive.append(batch.where("batch_no = 1"), 1, cursor=4) == 1
+    assert archive.append(batch, 2, cursor=9) == 2  # batch 1 is not written again
+    assert archive.append(batch, 2, cursor=9) == 2  # a retry adds nothing
     assert archive.read().count() == 10 and archive.cursor() == 9
     empty = spark.createDataFrame([], "id bigint, batch_no bigint")
-    assert archive.append(empty, 3, 3, cursor=12) == 3 and archive.cursor() == 12
+    assert archive.append(empty, 3, cursor=12) == 3 and archive.cursor() == 12
 
 
 def test_archive_retry_reuses_the_unfinished_folder(spark, tmp_path):
@@ -53,11 +53,13 @@ def test_archive_retry_reuses_the_unfinished_folder(spark, tmp_path):
     archive = Archive(spark, str(tmp_path / "archive"))
     batch = spark.range(5).select(F.col("id"), F.lit(1).cast("bigint").alias("batch_no"))
     # an append that wrote its rows but stopped before saving the archived batch
-    write_marker(spark, f"{archive.path}/_archived", {"batch": 0, "cursor": 0,
-                                                       "pending": {"last": 1, "day": "2026-01-01"}})
-    batch.write.parquet(f"{archive.path}/ingest_date=2026-01-01/batches={1:012d}-{1:012d}")
-    archive.append(batch, 1, 1, cursor=4, ingest_date=date(2026, 1, 2))
-    assert archive.read().count() == 5 and archive.last_batch() == 1
+    write_marker(spark, f"{archive.path}/_archived", {"batch": 0, "cursor": 0, "pending_day": "2026-01-01"})
+    batch.write.parquet(f"{archive.path}/ingest_date=2026-01-01/after_batch=0")
+    assert not archive.exists()
+    # more has arrived by the time of the retry
+    more = batch.unionByName(batch.select(F.col("id") + 5, F.lit(2).cast("bigint")).toDF("id", "batch_no"))
+    archive.append(more, 2, cursor=9, ingest_date=date(2026, 1, 2))
+    assert archive.read().count() == 10 and archive.last_batch() == 2
 
 
 def test_poll_numbering_over_many_partitions(spark):

@@ -61,7 +61,7 @@ def test_ledger_worker_resumes_without_double_counting(spark, src, sf001, tmp_pa
     def worker():
         state = LedgerState(spark, f"{root}/metrics", src.ledger_transactions, src.ledger_accounts,
                             src.transaction_shops)
-        return state, LedgerWorker(spark, src.journal_entries, state, root, poll_rows=500, fold_every=2)
+        return state, LedgerWorker(spark, src.journal_entries, state, root, poll_rows=500)
 
     state, first = worker()
     first.run(max_polls=3)  # stops part way
