@@ -18,6 +18,9 @@ INPUTS, GROUPS = 1024, 16
 CLASSES = GROUPS * GROUPS
 PAIRED = 8192  # most frequent subwords, whose counts depend on the class before
 _ALONE = CLASSES - 16
+BATCH, STEPS = 128, 2000  # windows of a step, and steps that a fit takes at least
+SHAPES = {"embed": (INPUTS, WIDTH), "place": (CONTEXT, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
+          "mix": (WIDTH, WIDTH), "out": (GROUPS + 1, WIDTH, GROUPS), "bias": (GROUPS + 1, GROUPS)}
 
 
 @dataclass
@@ -30,33 +33,40 @@ class AttentionModel:
     weights: dict[str, np.ndarray]
 
     def score(self, tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """log10 probability of each sequence; each starts with a begin mark that is not scored.
-
-        A sequence is read in overlapping windows.  A window scores the subwords that the one
-        before did not, so each is scored once and with at least ``OVERLAP`` before it.
-        """
-        sizes = np.diff(begins) - 1  # scored subwords
-        step = CONTEXT - OVERLAP
-        windows = np.where(sizes > 0, 1 + np.maximum(-(-(sizes - CONTEXT) // step), 0), 0)
-        owner = np.repeat(np.arange(len(sizes)), windows)
-        number = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-        totals = np.bincount(owner, minlength=len(sizes)) * 0.0
+        """log10 probability of each sequence; each starts with a begin mark that is not scored."""
+        owner, first = windows(begins)
+        totals = np.zeros(len(begins) - 1)
         inputs, classes = self.inputs[tokens], self.classes[tokens]
         for at in range(0, len(owner), 256):
-            who, first = owner[at:at + 256], number[at:at + 256] * step
-            place = first[:, None] + np.arange(CONTEXT)
-            real = place < sizes[who][:, None]
-            index = begins[who][:, None] + np.where(real, place, 0)
+            who = owner[at:at + 256]
+            index, real = window_places(begins, who, first[at:at + 256])
             log = class_logs(self.weights, forward(self.weights, inputs[index])[0], classes[index + 1]) / np.float32(np.log(10))
             log += self.within[classes[index], self.columns[tokens[index + 1]]] + self.alone[tokens[index + 1]]
-            real &= (np.arange(CONTEXT) >= OVERLAP) | (first == 0)[:, None]
-            totals += np.bincount(who, np.where(real, log, 0).sum(axis=1, dtype=np.float64), len(sizes))
+            totals += np.bincount(who, np.where(real, log, 0).sum(axis=1, dtype=np.float64), len(totals))
         return totals
 
 
-_MASK = np.tri(CONTEXT, dtype=np.float32)
+def windows(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence of each window and the place in it where the window starts.
+
+    A sequence is read in overlapping windows.  A window predicts the subwords that the one
+    before did not, so each is predicted once and with at least ``OVERLAP`` before it.
+    """
+    sizes, step = np.diff(begins) - 1, CONTEXT - OVERLAP  # predicted subwords
+    count = np.where(sizes > 0, 1 + np.maximum(-(-(sizes - CONTEXT) // step), 0), 0)
+    owner = np.repeat(np.arange(len(sizes)), count)
+    return owner, (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)) * step
+
+
+def window_places(begins: np.ndarray, owner: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of every place of the windows, and whether the window predicts the subword after it."""
+    place = first[:, None] + np.arange(CONTEXT)
+    real = place < (np.diff(begins) - 1)[owner][:, None]
+    return begins[owner][:, None] + np.where(real, place, 0), real & ((np.arange(CONTEXT) >= OVERLAP) | (first == 0)[:, None])
+
+
+_LATER = (np.tri(CONTEXT, dtype=np.float32) - 1) * np.float32(1e30)  # hides the places after each
 _ONES = np.ones(GROUPS, np.float32)
-_MOST = 60.0  # larger logits would overflow
 
 
 def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -69,20 +79,26 @@ def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, t
     x = w["embed"][inputs] + w["place"]
     q, k, v = (_times(x, w[n]) for n in ("query", "key", "value"))
     a = q @ k.transpose(0, 2, 1)
-    np.exp(np.minimum(a, _MOST, out=a), out=a)
-    a *= _MASK
+    a += _LATER
+    a -= a.max(axis=2, keepdims=True)
+    np.exp(a, out=a)
     total = a.sum(axis=2, keepdims=True)
     m = (a @ v) / total
     return x + _times(m, w["mix"]), (x, q, k, v, a, m, total)
 
 
 def _choices(w: dict[str, np.ndarray], h: np.ndarray, classes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Number, places, logits and picks of the choice of a group and of those within each group."""
+    """Number, places, logits up to 0 and picks of the choice of a group and of those within each group."""
     group, member = np.divmod(classes, GROUPS)
-    yield GROUPS, np.arange(len(h)), np.minimum(h @ w["out"][GROUPS] + w["bias"][GROUPS], _MOST), group
+
+    def logits(states: np.ndarray, g: int) -> np.ndarray:
+        z = states @ w["out"][g] + w["bias"][g]
+        return z - z.max(axis=1, keepdims=True, initial=-np.inf)
+
+    yield GROUPS, np.arange(len(h)), logits(h, GROUPS), group
     order = np.argsort(group.astype(np.uint8), kind="stable")
     for g, rows in enumerate(np.split(order, np.cumsum(np.bincount(group, minlength=GROUPS))[:-1])):
-        yield g, rows, np.minimum(h[rows] @ w["out"][g] + w["bias"][g], _MOST), member[rows]
+        yield g, rows, logits(h[rows], g), member[rows]
 
 
 def class_logs(w: dict[str, np.ndarray], h: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -93,22 +109,21 @@ def class_logs(w: dict[str, np.ndarray], h: np.ndarray, classes: np.ndarray) ->
     return logs.reshape(classes.shape)
 
 
-def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-    """Mean loss over all places of the windows, and its gradient."""
+def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradient of the mean loss over the ``real`` places of the windows."""
     h, (x, q, k, v, a, m, total) = forward(w, inputs)
     a = a / total
     flat = lambda t: t.reshape(-1, t.shape[-1])
     g = {"out": np.zeros_like(w["out"]), "bias": np.zeros_like(w["bias"])}
-    states, dh, loss = flat(h), np.zeros_like(flat(h)), 0.0
-    for n, rows, z, picks in _choices(w, states, classes.ravel()):
+    some, dh = np.flatnonzero(real), np.zeros_like(flat(h))
+    states = flat(h)[some]
+    for n, rows, z, picks in _choices(w, states, classes.ravel()[some]):
         p = np.exp(z)
         p /= p.sum(axis=1, keepdims=True)
-        at = np.arange(len(rows)), picks
-        loss -= float(np.log(np.maximum(p[at], 1e-30)).sum()) / classes.size
-        p[at] -= 1
-        p /= np.float32(classes.size)
+        p[np.arange(len(rows)), picks] -= 1
+        p /= np.float32(len(some))
         g["out"][n], g["bias"][n] = states[rows].T @ p, p.sum(0)
-        dh[rows] += p @ w["out"][n].T
+        dh[some[rows]] += p @ w["out"][n].T
     dh = dh.reshape(h.shape)
     g["mix"] = flat(m).T @ flat(dh)
     dm = dh @ w["mix"].T
@@ -121,7 +136,7 @@ def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray)
     g["place"] = dx.sum(0)
     g["embed"] = np.zeros_like(w["embed"])
     np.add.at(g["embed"], inputs.ravel(), flat(dx))
-    return loss, g
+    return g
 
 
 def subword_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,9 +151,66 @@ def subword_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return np.minimum(rank, INPUTS - 1), classes, np.where(rank < PAIRED, rank, PAIRED + classes)
 
 
-def train(tokens: np.ndarray, begins: np.ndarray, kinds: tuple[np.ndarray, np.ndarray, np.ndarray], counts: np.ndarray,
-          pairs: np.ndarray, steps: int = 2000, seed: int = 0) -> AttentionModel:
-    """Fit a model to sequences that each start with a begin mark.
+def named(values: np.ndarray) -> dict[str, np.ndarray]:
+    """The weights by name, as views of one flat array."""
+    ends = np.cumsum([np.prod(shape) for shape in SHAPES.values()])
+    return {n: part.reshape(shape) for (n, shape), part in zip(SHAPES.items(), np.split(values, ends[:-1]))}
+
+
+def first_state(seed: int = 0) -> np.ndarray:
+    """Random weights, and the two running means that a fit keeps of their gradients."""
+    size = sum(int(np.prod(shape)) for shape in SHAPES.values())
+    state = np.zeros((3, size), np.float32)
+    state[0] = np.random.default_rng(seed).normal(0, WIDTH ** -0.5, size)
+    weights = named(state[0])
+    weights["place"] *= np.float32(0.1)
+    weights["bias"][:] = 0
+    return state
+
+
+def fit(state: np.ndarray, texts: Iterator[tuple[np.ndarray, np.ndarray]], kinds: tuple[np.ndarray, ...],
+        passes: int = 1, part: int = 0, parts: int = 1) -> tuple[np.ndarray, int]:
+    """Carry a fit on over one of ``parts`` shares of the windows; the new state and the windows read.
+
+    ``texts`` gives subwords and where each sequence begins.  Over all parts every window
+    is read ``passes`` times.
+    """
+    state, seen, step = state.copy(), 0, STEPS * part // parts
+    w, rate = named(state[0]), 0.02 * min(1.0, 2 - (2 * part + 1) / parts)
+    for inputs, classes, real in _batches(texts, kinds, passes, part, parts):
+        g = gradient(w, inputs, classes, real)
+        g, step, seen = np.concatenate([g[n].ravel() for n in SHAPES]), step + 1, seen + len(inputs)
+        state[1] += np.float32(0.1) * (g - state[1])  # Adam
+        state[2] += np.float32(0.01) * (g * g - state[2])
+        scale = np.sqrt(state[2] / np.float32(1 - 0.99 ** step)) + np.float32(1e-8)
+        state[0] -= np.float32(rate / (1 - 0.9 ** step)) * state[1] / scale
+    return state, seen
+
+
+def _batches(texts: Iterator[tuple[np.ndarray, np.ndarray]], kinds: tuple[np.ndarray, ...],
+             passes: int, part: int, parts: int) -> Iterator[list[np.ndarray]]:
+    """Inputs, next classes and predicted places of the windows of a part, ``BATCH`` at a time."""
+    left: list[np.ndarray] = []
+    for tokens, begins in texts:
+        owner, first = windows(begins)
+        order, visits = np.random.default_rng(len(owner)).permutation(len(owner)), len(owner) * passes
+        low, high = visits * part // parts, visits * (part + 1) // parts
+        for at in range(low, high, 64 * BATCH):
+            some = order[np.arange(at, min(at + 64 * BATCH, high)) % len(order)]
+            index, real = window_places(begins, owner[some], first[some])
+            more = [kinds[0][tokens[index]], kinds[1][tokens[index + 1]], real]
+            left = [np.concatenate(pair) for pair in zip(left, more)] if left else more
+            whole = len(left[0]) // BATCH * BATCH
+            for k in range(0, whole, BATCH):
+                yield [x[k:k + BATCH] for x in left]
+            left = [x[whole:] for x in left]
+    if left and len(left[0]):
+        yield left
+
+
+def attention_model(weights: np.ndarray, kinds: tuple[np.ndarray, np.ndarray, np.ndarray], counts: np.ndarray,
+                    pairs: np.ndarray) -> AttentionModel:
+    """A model from fitted weights and corpus counts.
 
     ``kinds`` comes from :func:`subword_classes`.  ``counts`` has the corpus count of every
     subword and ``pairs`` that of every column after every class.  They give the
@@ -156,21 +228,4 @@ def train(tokens: np.ndarray, begins: np.ndarray, kinds: tuple[np.ndarray, np.nd
         row = np.where(np.arange(len(row)) < PAIRED, row, 0)
         within[before] = np.log10((row + 20 * prior + 1e-30) / (np.bincount(owner, row, CLASSES) + 20)[owner])
     alone = np.where(own, 0, np.log10(share)).astype(np.float32)
-
-    random = np.random.default_rng(seed)
-    normal = lambda *shape: random.normal(0, WIDTH ** -0.5, shape).astype(np.float32)
-    square = lambda: normal(WIDTH, WIDTH)
-    w = {"embed": normal(INPUTS, WIDTH), "place": normal(CONTEXT, WIDTH) * np.float32(0.1), "query": square(), "key": square(),
-         "value": square(), "mix": square(), "out": normal(GROUPS + 1, WIDTH, GROUPS), "bias": np.zeros((GROUPS + 1, GROUPS), np.float32)}
-    starts = np.concatenate([np.arange(a, b - CONTEXT, CONTEXT // 2) for a, b in zip(begins[:-1], begins[1:])] or [[]]).astype(int)
-    first, second = ({n: np.zeros_like(v) for n, v in w.items()} for _ in range(2))
-    for step in range(1, (steps if len(starts) else 0) + 1):  # Adam with a falling rate
-        index = random.choice(starts, 128)[:, None] + np.arange(CONTEXT)
-        _, g = gradient(w, inputs[tokens[index]], classes[tokens[index + 1]])
-        rate = 0.02 * min(1.0, 2 * (1 - step / (steps + 1)))
-        for n in w:
-            first[n] += np.float32(0.1) * (g[n] - first[n])
-            second[n] += np.float32(0.01) * (g[n] ** 2 - second[n])
-            scale = np.sqrt(second[n] / np.float32(1 - 0.99 ** step)) + np.float32(1e-8)
-            w[n] -= np.float32(rate / (1 - 0.9 ** step)) * first[n] / scale
-    return AttentionModel(inputs, classes, columns, alone, within, w)
+    return AttentionModel(inputs, classes, columns, alone, within, named(weights))

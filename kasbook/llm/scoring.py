@@ -1,7 +1,8 @@
 """Probability of documents under a self-attention model and under word frequencies.
 
-Word and subword counts come from all training documents.  The attention weights are fitted
-on a bounded sample of them.
+Word and subword counts come from all training documents, and the attention weights are
+fitted on all of their subwords: every task carries the fit on over its own texts, and the
+mean of their weights is where the next round starts.
 """
 
 from __future__ import annotations
@@ -18,11 +19,22 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kasbook.functions.frames import saved
-from kasbook.llm.attention import CLASSES, PAIRED, subword_classes, train
+from kasbook.llm.attention import (
+    BATCH,
+    CLASSES,
+    CONTEXT,
+    OVERLAP,
+    PAIRED,
+    STEPS,
+    attention_model,
+    first_state,
+    fit,
+    subword_classes,
+)
 from kasbook.llm.words import WORDS, word_hashes
 from kasbook.sources.tables import table_path
 
-SAMPLE_TEXTS, SAMPLE_BYTES = 2_000, 20_000  # texts that the attention weights are fitted on, and their length, at most
+ROUNDS = 8  # times that the tasks' weights are averaged
 COMMON_WORDS = 1 << 18  # words whose counts every task gets; the others are joined
 CACHE_WORDS = 1 << 20
 
@@ -77,40 +89,106 @@ def lower_texts(texts: pa.Array) -> list[str]:
     return pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")).to_pylist()
 
 
-def corpus_counts(docs: DataFrame, definition: str, kinds: tuple[np.ndarray, ...]) -> DataFrame:
-    """Counts over all texts of ``docs``.
+def cut_corpus(docs: DataFrame, definition: str) -> DataFrame:
+    """All texts of ``docs`` as subwords, and counts that are still to be summed.
 
-    Where ``pair`` is false, ``key`` is a word's hash.  Elsewhere it is the place in a table
-    of columns by the class before, or behind that table the number of a subword.
+    A row has the ``tokens`` of a text, or else a count: where ``word`` is true, ``key`` is a
+    word's hash, elsewhere the number of a subword.
     """
-    shared, width = docs.sparkSession.sparkContext.broadcast(kinds[1:]), PAIRED + CLASSES
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords, words = Subwords(definition), np.zeros(0, np.int64)
+        pieces, kind = np.zeros(subwords.begin + 1, np.int64), np.min_scalar_type(subwords.begin)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (classes, columns), subwords, words = shared.value, Subwords(definition), np.zeros(0, np.int64)
-        pairs = np.zeros(CLASSES * width + len(classes), np.int64)
-        table = lambda pair, keys, n: pa.record_batch([pa.array(np.full(len(keys), pair)), pa.array(keys), pa.array(n)],
-                                                      ["pair", "key", "n"])
-        for texts in (texts[at:at + 2_000] for texts in (lower_texts(b.column(0)) for b in batches)
-                      for at in range(0, len(texts), 2_000)):
+        def table(word: bool, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch([pa.array(np.full(len(keys), word)), pa.array(keys), pa.array(n), pa.nulls(len(keys), pa.binary())],
+                                   ["word", "key", "n", "tokens"])
+
+        for texts in (texts[at:at + 1_000] for texts in (lower_texts(b.column(0)) for b in batches)
+                      for at in range(0, len(texts), 1_000)):
             if len(subwords.index) > CACHE_WORDS:
-                yield table(False, subwords.hashes.astype(np.int64), words)
+                yield table(True, subwords.hashes.astype(np.int64), words)
                 subwords.clear()
                 words = words[:0]
             numbers, sizes = subwords.number(texts)
             more = np.bincount(numbers, minlength=len(subwords.index))
             more[:len(words)] += words
             words = more
-            tokens, _ = subwords.sequences(numbers, sizes)
-            follows = tokens[1:] != subwords.begin
-            pairs[:-len(classes)] += np.bincount((classes[tokens[:-1]] * width + columns[tokens[1:]])[follows],
-                                                 minlength=CLASSES * width)
-            pairs[-len(classes):] += np.bincount(tokens[tokens != subwords.begin], minlength=len(classes))
-        yield table(False, subwords.hashes.astype(np.int64), words)
+            tokens, begins = subwords.sequences(numbers, sizes)
+            pieces += np.bincount(tokens, minlength=len(pieces))
+            data = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [
+                None, pa.py_buffer(begins * kind.itemsize), pa.py_buffer(tokens.astype(kind))])
+            none = pa.nulls(len(texts), pa.int64())
+            yield pa.record_batch([pa.nulls(len(texts), pa.bool_()), none, none, data.cast(pa.binary())], ["word", "key", "n", "tokens"])
+        yield table(True, subwords.hashes.astype(np.int64), words)
+        some = np.flatnonzero(pieces[:subwords.begin])
+        yield table(False, some, pieces[some])
+
+    return saved(docs.select("text").mapInArrow(cut, "word boolean, key bigint, n bigint, tokens binary"), "corpus_subwords")
+
+
+def token_texts(batches: Iterator[pa.RecordBatch], begin: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Subwords of some texts at a time, and where each text begins."""
+    kind = np.min_scalar_type(begin)
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1_000):
+            column = batch.column(0).slice(at, 1_000).cast(pa.large_binary())
+            _, offsets, data = column.buffers()
+            begins = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1] // kind.itemsize
+            yield np.frombuffer(data, kind)[begins[0]:begins[-1]].astype(np.int64), begins - begins[0]
+
+
+def pair_counts(texts: DataFrame, kinds: tuple[np.ndarray, ...]) -> np.ndarray:
+    """How often a subword of each column comes after one of each class."""
+    shared, width = texts.sparkSession.sparkContext.broadcast(kinds[1:]), PAIRED + CLASSES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (classes, columns), pairs = shared.value, np.zeros(CLASSES * width, np.int64)
+        begin = len(classes) - 1
+        for tokens, _ in token_texts(batches, begin):
+            follows = tokens[1:] != begin
+            pairs += np.bincount((classes[tokens[:-1]] * width + columns[tokens[1:]])[follows], minlength=len(pairs))
         some = np.flatnonzero(pairs)
-        yield table(True, some, pairs[some])
+        yield pa.record_batch([pa.array(some), pa.array(pairs[some])], ["key", "n"])
+
+    found = texts.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(CLASSES * width)
+    table[found["key"].to_numpy(np.int64)] = found["n"]
+    return table.reshape(CLASSES, width)
+
+
+def fit_weights(texts: DataFrame, kinds: tuple[np.ndarray, ...], subwords: int) -> np.ndarray:
+    """Attention weights fitted on every one of the ``subwords`` of ``texts``.
+
+    A small corpus is read several times, so that the fit takes enough steps.  The number of
+    tasks follows the corpus, and their weights are averaged on the executors first.
+    """
+    least = STEPS * BATCH * (CONTEXT - OVERLAP)
+    passes = max(1, round(least / max(subwords, 1)))
+    tasks = max(1, round(subwords * passes / least))
+    context, state = texts.sparkSession.sparkContext, first_state()
+    shape = state.shape
+    row = lambda state, n: pa.record_batch([pa.array([state.tobytes()]), pa.array([n])], ["state", "n"])
 
-    rows = docs.select("text").mapInArrow(count, "pair boolean, key bigint, n bigint")
-    return saved(rows.groupBy("pair", "key").agg(F.sum("n").alias("n")), "corpus_counts")
+    def mean(rows: Iterator[tuple[bytes, int]]) -> tuple[np.ndarray, int]:
+        total, windows = np.zeros(shape), 0
+        for data, n in rows:
+            total += n * np.frombuffer(data, np.float32).reshape(shape).astype(np.float64)
+            windows += n
+        return (total / max(windows, 1)).astype(np.float32), windows
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield row(*mean(pair for b in batches for pair in zip(b.column(0).to_pylist(), b.column(1).to_pylist())))
+
+    for part in range(ROUNDS if subwords else 0):
+        shared = context.broadcast((state, kinds[:2]))
+
+        def carry_on(batches: Iterator[pa.RecordBatch], shared=shared, part=part) -> Iterator[pa.RecordBatch]:
+            state, kinds = shared.value
+            yield row(*fit(state, token_texts(batches, len(kinds[0]) - 1), kinds, passes, part, ROUNDS))
+
+        fitted = texts.coalesce(tasks).mapInArrow(carry_on, "state binary, n bigint")
+        state, _ = mean(fitted.repartition(int(np.ceil(tasks ** 0.5))).mapInArrow(average, "state binary, n bigint").collect())
+    return state[0]
 
 
 def score_documents(docs: DataFrame, usable: Column, definition: str) -> DataFrame:
@@ -121,25 +199,19 @@ def score_documents(docs: DataFrame, usable: Column, definition: str) -> DataFra
     Rows with equal ids each give a row; other columns are not read.
     """
     training = docs.where(usable)
-    sample = training.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text")
-    ids = saved(sample.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(SAMPLE_TEXTS), "scoring_sample")
-    drawn = sample.join(F.broadcast(ids), "doc_id").orderBy("doc_id", "text").select("text").toPandas()
-    subwords = Subwords(definition)
-    tokens, begins = subwords.sequences(*subwords.number(lower_texts(pa.array(drawn["text"], pa.large_string()))))
-    kinds = subword_classes(np.bincount(tokens[tokens != subwords.begin], minlength=subwords.begin + 1))
-
-    counts = corpus_counts(training, definition, kinds)
-    words = counts.where("NOT pair")
+    cut = cut_corpus(training, definition)
+    counts = saved(cut.where("word IS NOT NULL").groupBy("word", "key").agg(F.sum("n").alias("n")), "corpus_counts")
+    words = counts.where("word")
     ends = int(training.count())
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).collect()[0]
     train_tokens, bottom = total + ends, total + ends + 0.1 * (distinct + (ends > 0) + 1)
     value = lambda c: np.log10((c + 0.1) / bottom)
 
-    found = counts.where("pair").toPandas()  # one row per cell of the table and per subword at most
-    table = np.zeros(CLASSES * (PAIRED + CLASSES) + len(kinds[0]))
-    table[found["key"].to_numpy(np.int64)] = found["n"]
-    model = train(tokens, begins, kinds, table[-len(kinds[0]):], table[:-len(kinds[0])].reshape(CLASSES, -1))
-    del subwords, tokens, found, table, drawn
+    found = counts.where("NOT word").toPandas()  # one row per subword at most
+    pieces = np.zeros(Subwords(definition).begin + 1)
+    pieces[found["key"].to_numpy(np.int64)] = found["n"]
+    kinds, texts = subword_classes(pieces), cut.where("tokens IS NOT NULL").select("tokens")
+    model = attention_model(fit_weights(texts, kinds, int(pieces.sum())), kinds, pieces, pair_counts(texts, kinds))
 
     common = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).select("key", "n").toPandas().sort_values("key")
     shared = docs.sparkSession.sparkContext.broadcast((model, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kasbook.llm import chat, decontamination, mixing, near_duplicates, quality, scoring, sharding, toxicity, warc, wordpiece
+from kasbook.llm import attention, chat, decontamination, mixing, near_duplicates, quality, scoring, sharding, toxicity, warc, wordpiece
 from kasbook.llm.words import word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -211,3 +211,22 @@ def test_scores_cover_every_row(docs, empty):
     assert Counter((r.doc_id, r.n_tokens) for r in rows) == texts
     assert all(r.score < 0 and r.base_score < 0 for r in rows)
     assert scoring.score_documents(empty, usable, definition).count() == 0
+
+
+def test_attention_weights_learn_from_every_text(spark):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    text = "one two three four five six seven eight " * 800  # the only text is a long one
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    (row,) = scoring.score_documents(rows, scoring.F.lit(True), definition).collect()
+    assert row.score / row.n_tokens > -0.2
+
+
+def test_every_window_is_fitted_once_in_all_parts():
+    texts = [(np.arange(n) % 50, np.array([0, 2, n // 2, n])) for n in (30, 700, 90_000)]
+    kinds = attention.subword_classes(np.ones(50))
+    windows = sum(len(attention.windows(begins)[0]) for _, begins in texts)
+    seen = [sum(len(b[0]) for b in attention._batches(iter(texts), kinds, 1, part, 5)) for part in range(5)]
+    assert sum(seen) == windows
+    places = sum(int(b[2].sum()) for part in range(5) for b in attention._batches(iter(texts), kinds, 1, part, 5))
+    assert places == sum(n - 3 for n in (30, 700, 90_000))
