@@ -28,7 +28,7 @@ class AttentionModel:
     inputs: np.ndarray  # input number of each subword
     classes: np.ndarray  # class of each subword
     columns: np.ndarray  # column of each subword in ``within``: its own, or that of its class
-    alone: np.ndarray  # log10 probability of each subword without a column of its own, 0 for the others
+    alone: np.ndarray  # log10 probability of each subword in its column, 0 where it has its own
     within: np.ndarray  # log10 probability of each column in its class, by the class before
     weights: dict[str, np.ndarray]
 
@@ -217,15 +217,12 @@ def attention_model(weights: np.ndarray, kinds: tuple[np.ndarray, np.ndarray, np
     probabilities within the classes; no subword gets probability 0.
     """
     inputs, classes, columns = kinds
-    own = columns < PAIRED
     smooth = counts + 0.1
     share = smooth / np.bincount(classes, smooth, CLASSES)[classes]
-    owner, prior = np.zeros(PAIRED + CLASSES, np.int64), np.zeros(PAIRED + CLASSES)
-    owner[columns], prior[columns[own]] = classes, share[own]
-    prior[PAIRED:] = 1  # such a subword's own share is added for itself
+    owner, prior = np.zeros(PAIRED + CLASSES, np.int64), np.bincount(columns, share, PAIRED + CLASSES)
+    owner[columns] = classes
     within = np.empty(pairs.shape, np.float32)
     for before, row in enumerate(pairs):
-        row = np.where(np.arange(len(row)) < PAIRED, row, 0)
         within[before] = np.log10((row + 20 * prior + 1e-30) / (np.bincount(owner, row, CLASSES) + 20)[owner])
-    alone = np.where(own, 0, np.log10(share)).astype(np.float32)
+    alone = np.log10(share / prior[columns]).astype(np.float32)
     return AttentionModel(inputs, classes, columns, alone, within, named(weights))

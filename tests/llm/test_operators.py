@@ -230,3 +230,19 @@ def test_every_window_is_fitted_once_in_all_parts():
     assert sum(seen) == windows
     places = sum(int(b[2].sum()) for part in range(5) for b in attention._batches(iter(texts), kinds, 1, part, 5))
     assert places == sum(n - 3 for n in (30, 700, 90_000))
+
+
+def test_subwords_that_share_a_column_keep_their_counts():
+    n = attention.PAIRED + 500
+    kinds = attention.subword_classes(np.arange(n, 0, -1))
+    _, classes, columns = kinds
+    rare = n - 1
+    inside = classes == classes[rare]
+    counts, pairs = np.ones(n), np.zeros((attention.CLASSES, attention.PAIRED + attention.CLASSES))
+    counts[rare] = 1e6
+    pairs[3, columns[rare]] = 1e6  # after class 3, half of this class is the subword that shares a column
+    pairs[3, columns[np.flatnonzero(inside)[0]]] = 1e6
+    model = attention.attention_model(attention.first_state()[0], kinds, counts, pairs)
+    chance = 10.0 ** (model.within[3, columns] + model.alone)
+    assert columns[rare] >= attention.PAIRED > columns[np.flatnonzero(inside)[0]]
+    assert chance[inside].sum() == pytest.approx(1, abs=1e-3) and chance[rare] == pytest.approx(0.5, abs=0.01)
