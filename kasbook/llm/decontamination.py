@@ -3,7 +3,7 @@
 Fixed masks read some word positions of a window and ignore the others, so a window still
 hashes alike when an ignored word was replaced.  Masked hashes of the documents are joined
 with those of the benchmark.  Around each hit, document and benchmark item are laid over
-each other and must agree in most words of a long enough stretch.
+each other and must agree in most words of a long enough stretch, or of the whole item.
 
 Most document windows hash like nothing in the benchmark.  A bit table of fixed size, made
 from the benchmark's hashes, lets the scan drop them before the join.
@@ -27,6 +27,7 @@ MASKS = ("11101001011", "11010110011", "10110011101", "1111111")
 TABLE_BITS = 24
 CHUNK = 64  # words; a hit is passed on with its chunk and the chunks beside it
 LEAST_WORDS = 8  # agreeing words, less four for each other word between them
+ITEM_SHARE = 0.7  # of an item's words; so many make a match wherever the other words stand
 
 
 def masked_hashes(words: np.ndarray, masks: tuple[str, ...] = MASKS) -> list[np.ndarray]:
@@ -77,11 +78,18 @@ def best_stretch(same: np.ndarray) -> tuple[int, int, int]:
     return int(gains[end]), start, end
 
 
+def agreeing_words(same: np.ndarray, item_words: int, least_words: int) -> int:
+    """Score of the best stretch, or if that is too low, how many words agree when they are most of the item."""
+    score, agree = best_stretch(same)[0], int(same.sum())
+    return agree if score < least_words and agree >= ITEM_SHARE * item_words else score
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Overlaps of documents with benchmark items: doc_id, item_id and the agreeing words.
 
     One row per document and item that share a stretch with at least ``least_words``
-    agreeing words, where each other word inside costs four.  Case does not count.
+    agreeing words, where each other word inside costs four, or that agree in at least
+    ``least_words`` words and ``ITEM_SHARE`` of the whole item.  Case does not count.
     Null and empty texts, and items shorter than the shortest mask, match nothing.  Rows
     that repeat an id count as one document.  Rows without an id are left out, and other
     columns are not read.
@@ -128,7 +136,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
             for k, (shift, words) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
                 doc, item = np.frombuffer(words, np.uint64), item_words[begins[k]:begins[k + 1]]
                 low, high = max(shift, 0), min(len(doc), len(item) + shift)
-                scores.append(best_stretch(doc[low:high] == item[low - shift:high - shift])[0])
+                scores.append(agreeing_words(doc[low:high] == item[low - shift:high - shift], len(item), least_words))
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(scores, pa.int64())],
                                   ["doc_id", "item_id", "agreeing_words"])
 

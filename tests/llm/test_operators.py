@@ -116,6 +116,20 @@ def test_benchmark_passages_are_found_despite_other_words(spark, docs, empty):
     assert decontamination.drop_contaminated(docs, benchmark.where("false")).count() == docs.count()
 
 
+def test_short_benchmark_items_are_found_with_a_fifth_of_their_words_replaced(spark):
+    replaced = {15: (3, 11), 18: (2, 7, 14), 20: (4, 12), 26: (3, 8, 13, 18, 23)}
+    items, texts = [], []
+    for n, places in replaced.items():
+        words = prose(n, n).split()
+        items.append((n, " ".join(words)))
+        for k in places:
+            words[k] = f"other{k}"
+        texts.append((n, f"{prose(50 + n, 80)} {' '.join(words)} {prose(90 + n, 80)}"))
+    texts.append((1, prose(60, 400)))
+    frames = [spark.createDataFrame(rows, f"{key} long, text string") for key, rows in (("doc_id", texts), ("item_id", items))]
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(*frames).collect()} == {(n, n) for n in replaced}
+
+
 def test_mixture_uses_every_document_and_meets_the_limit(spark, docs, empty):
     rows = [(i, prose(i, 20), "big" if i % 10 else "small") for i in range(400)]
     uses = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), repetition_limit=3.0).collect()
