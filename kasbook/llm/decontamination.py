@@ -25,7 +25,7 @@ from kasbook.sources.tables import table_path
 # Spaced seeds: 1 reads a word, 0 ignores it.
 MASKS = ("11101001011", "11010110011", "10110011101", "1111111")
 TABLE_BITS = 24
-CHUNK = 64  # words; a hit is passed on with its chunk and the chunks beside it
+CHUNK = 64  # words at least, and as many as the longest item has; a hit is passed on with its chunk and those beside it
 LEAST_WORDS = 8  # agreeing words, less four for each other word between them
 ITEM_SHARE = 0.7  # of an item's words; so many make a match wherever the other words stand
 
@@ -97,6 +97,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
     items = saved(benchmark.select(F.col("item_id").cast("bigint"), F.lower("text").alias("text")).where("item_id IS NOT NULL"), "benchmark_items")
     keys = saved(items.mapInArrow(_benchmark_keys, "item_id bigint, key bigint, item_at int"), "benchmark_keys")
     table = docs.sparkSession.sparkContext.broadcast(np.packbits(_bit_table(keys)))
+    last = keys.agg(F.max("item_at")).collect()[0][0] or 0
+    size = max(CHUNK, last + min(map(len, MASKS)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.unpackbits(table.value).view(bool)
@@ -107,13 +109,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
                 first, second = _places(hashes)
                 some = np.flatnonzero(bits[first])
                 for at in some[bits[second[some]]].tolist():
-                    found.setdefault(at // CHUNK, []).append((at, int(hashes[at].astype(np.int64))))
+                    found.setdefault(at // size, []).append((at, int(hashes[at].astype(np.int64))))
             rows = []
             for chunk, hits in sorted(found.items()):
                 owners = np.searchsorted(begins, [at for at, _ in hits], "right") - 1
                 for owner in sorted(set(owners.tolist())):
-                    low = max(int(begins[owner]), (chunk - 1) * CHUNK)
-                    high = min(int(begins[owner + 1]), (chunk + 2) * CHUNK)
+                    low = max(int(begins[owner]), (chunk - 1) * size)
+                    high = min(int(begins[owner + 1]), (chunk + 2) * size)
                     rows.append((batch.column(0)[owner].as_py(), words[low:high].tobytes(),
                                  [{"key": key, "at": at - low} for (at, key), o in zip(hits, owners) if o == owner]))
             columns = list(zip(*rows)) or [(), (), ()]

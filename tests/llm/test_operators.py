@@ -130,6 +130,13 @@ def test_short_benchmark_items_are_found_with_a_fifth_of_their_words_replaced(sp
     assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(*frames).collect()} == {(n, n) for n in replaced}
 
 
+def test_long_overlaps_are_measured_whole(spark):
+    item = prose(21, 900)
+    docs = spark.createDataFrame([(1, f"{prose(22, 70)} {item} {prose(23, 30)}")], "doc_id long, text string")
+    (row,) = decontamination.benchmark_overlaps(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert row.agreeing_words >= 900
+
+
 def test_mixture_uses_every_document_and_meets_the_limit(spark, docs, empty):
     rows = [(i, prose(i, 20), "big" if i % 10 else "small") for i in range(400)]
     uses = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), repetition_limit=3.0).collect()
