@@ -54,7 +54,7 @@ def _benchmark_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for item, at, to in zip(batch.column(0).to_pylist(), begins[:-1], begins[1:]):
             for keys in masked_hashes(words[at:to]):
                 yield pa.record_batch([pa.array([item] * len(keys), pa.int64()), pa.array(keys.astype(np.int64)),
-                                       pa.array(np.arange(len(keys), dtype=np.int32))], ["item_id", "key", "item_at"])
+                                       pa.array(np.arange(len(keys), dtype=np.int32))], ["item", "key", "item_at"])
 
 
 def _bit_table(keys: DataFrame) -> np.ndarray:
@@ -85,17 +85,18 @@ def agreeing_words(same: np.ndarray, item_words: int, least_words: int) -> int:
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Overlaps of documents with benchmark items: doc_id, item_id and the agreeing words.
+    """Overlaps of documents with benchmark items: doc_id, text_key, item_id and the agreeing words.
 
     One row per document and item that share a stretch with at least ``least_words``
     agreeing words, where each other word inside costs four, or that agree in at least
     ``least_words`` words and ``ITEM_SHARE`` of the whole item.  Case does not count.
-    Null and empty texts, and items shorter than the shortest mask, match nothing.  Rows
-    that repeat an id count as one document.  Rows without an id are left out, and other
-    columns are not read.
+    Null and empty texts, and items shorter than the shortest mask, match nothing.
+    ``text_key`` is a hash of the text, which tells apart rows that repeat an id or have
+    none.  Items without an id count as one item.  Other columns are not read.
     """
-    items = saved(benchmark.select(F.col("item_id").cast("bigint"), F.lower("text").alias("text")).where("item_id IS NOT NULL"), "benchmark_items")
-    keys = saved(items.mapInArrow(_benchmark_keys, "item_id bigint, key bigint, item_at int"), "benchmark_keys")
+    items = saved(benchmark.select(F.monotonically_increasing_id().alias("item"), F.lower("text").alias("text"),
+                                   F.col("item_id").cast("bigint")), "benchmark_items")
+    keys = saved(items.select("item", "text").mapInArrow(_benchmark_keys, "item bigint, key bigint, item_at int"), "benchmark_keys")
     table = docs.sparkSession.sparkContext.broadcast(np.packbits(_bit_table(keys)))
     last = keys.agg(F.max("item_at")).collect()[0][0] or 0
     size = max(CHUNK, last + min(map(len, MASKS)))
@@ -116,43 +117,45 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
                 for owner in sorted(set(owners.tolist())):
                     low = max(int(begins[owner]), (chunk - 1) * size)
                     high = min(int(begins[owner + 1]), (chunk + 2) * size)
-                    rows.append((batch.column(0)[owner].as_py(), words[low:high].tobytes(),
+                    rows.append((batch.column(0)[owner].as_py(), batch.column(2)[owner].as_py(), words[low:high].tobytes(),
                                  [{"key": key, "at": at - low} for (at, key), o in zip(hits, owners) if o == owner]))
-            columns = list(zip(*rows)) or [(), (), ()]
-            yield pa.record_batch([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.binary()), pa.array(
-                columns[2], pa.list_(pa.struct([("key", pa.int64()), ("at", pa.int32())])))], ["doc_id", "words", "hits"])
+            kinds = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.struct([("key", pa.int64()), ("at", pa.int32())]))]
+            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(list(zip(*rows)) or [()] * 4, kinds)],
+                                  ["doc_id", "text_key", "words", "hits"])
 
-    chunks = docs.select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text")).where("doc_id IS NOT NULL").mapInArrow(
-        scan, "doc_id bigint, words binary, hits array<struct<key:bigint,at:int>>")
+    chunks = docs.select(F.col("doc_id").cast("bigint"), F.lower("text").alias("text"), F.xxhash64("text").alias("text_key")).mapInArrow(
+        scan, "doc_id bigint, text_key bigint, words binary, hits array<struct<key:bigint,at:int>>")
     chunks = saved(chunks.withColumn("chunk", F.monotonically_increasing_id()), "benchmark_hits")
     hits = chunks.select("chunk", F.explode("hits").alias("hit")).select("chunk", "hit.key", "hit.at")
     # Many hits of one passage lie on one diagonal and are verified once.
-    laid = hits.join(keys, "key").select("chunk", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    pairs = laid.join(chunks.select("chunk", "doc_id", "words"), "chunk").join(items, "item_id").select(
-        "doc_id", "item_id", "shift", "words", "text")
+    laid = hits.join(keys, "key").select("chunk", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    pairs = laid.join(chunks.select("chunk", "doc_id", "text_key", "words"), "chunk").join(items, "item").select(
+        "doc_id", "text_key", "item_id", "shift", "words", "text")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            item_words, begins = word_hashes(batch.column(4))
+            item_words, begins = word_hashes(batch.column(5))
             scores = []
-            for k, (shift, words) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
+            for k, (shift, words) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())):
                 doc, item = np.frombuffer(words, np.uint64), item_words[begins[k]:begins[k + 1]]
                 low, high = max(shift, 0), min(len(doc), len(item) + shift)
                 scores.append(agreeing_words(doc[low:high] == item[low - shift:high - shift], len(item), least_words))
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(scores, pa.int64())],
-                                  ["doc_id", "item_id", "agreeing_words"])
+            yield pa.record_batch([*batch.columns[:3], pa.array(scores, pa.int64())],
+                                  ["doc_id", "text_key", "item_id", "agreeing_words"])
 
-    return pairs.mapInArrow(verify, "doc_id bigint, item_id bigint, agreeing_words bigint").where(
-        F.col("agreeing_words") >= least_words).groupBy("doc_id", "item_id").agg(F.max("agreeing_words").alias("agreeing_words"))
+    return pairs.mapInArrow(verify, "doc_id bigint, text_key bigint, item_id bigint, agreeing_words bigint").where(
+        F.col("agreeing_words") >= least_words).groupBy("doc_id", "text_key", "item_id").agg(F.max("agreeing_words").alias("agreeing_words"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without those that hold a benchmark passage."""
-    found = saved(benchmark_overlaps(docs, benchmark, least_words).select("doc_id").distinct(), "contaminated_documents")
-    return docs.join(found.withColumnRenamed("doc_id", "_found"), F.col("doc_id") == F.col("_found"), "left_anti")
+    found = saved(benchmark_overlaps(docs, benchmark, least_words).select(
+        F.col("doc_id").alias("_found"), F.col("text_key").alias("_found_text")).distinct(), "contaminated_documents")
+    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_found")) & (F.xxhash64("text") == F.col("_found_text"))
+    return docs.join(found, same, "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the items and the agreeing words."""
     return benchmark_overlaps(spark.read.parquet(table_path(folder, "documents")),
-                              spark.read.parquet(table_path(folder, "benchmark")))
+                              spark.read.parquet(table_path(folder, "benchmark"))).drop("text_key")

@@ -111,7 +111,8 @@ def test_benchmark_passages_are_found_despite_other_words(spark, docs, empty):
     rows = spark.createDataFrame([(i, t) for i, t in texts.items()], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, item, 1), (8, None, 1), (None, item, 1), (9, "a b", 1)], "item_id long, text string, key int")
     both = docs.select("doc_id", "text").unionByName(rows)
-    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(both, benchmark).collect()} == {(100, 7), (101, 7)}
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(both, benchmark).collect()} == {
+        (100, 7), (101, 7), (100, None), (101, None)}
     assert decontamination.benchmark_overlaps(empty, benchmark).count() == 0
     assert decontamination.drop_contaminated(docs, benchmark.where("false")).count() == docs.count()
 
@@ -137,6 +138,13 @@ def test_long_overlaps_are_measured_whole(spark):
     assert row.agreeing_words >= 900
 
 
+def test_passages_are_found_without_ids_and_dropped_row_by_row(spark):
+    item, clean = prose(31, 30), prose(32, 50)
+    docs = spark.createDataFrame([(None, item), (None, clean), (4, f"{clean} {item}"), (4, clean)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, item)], "item_id long, text string")
+    assert {tuple(r) for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {(None, clean), (4, clean)}
+
+
 def test_mixture_uses_every_document_and_meets_the_limit(spark, docs, empty):
     rows = [(i, prose(i, 20), "big" if i % 10 else "small") for i in range(400)]
     uses = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), repetition_limit=3.0).collect()
