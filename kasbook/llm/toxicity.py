@@ -29,7 +29,7 @@ DECAY = 0.6
 SPANS = [(a, b) for b in range(2, 5) for a in range(1, b)]  # places of a triple's later letters
 TRAINING_TEXTS = 3_000  # labelled texts of each class that the machine is fitted on at most
 TRAINING_BYTES = 20_000  # longer texts are not used for fitting
-LANDMARKS = 160
+LANDMARKS = 160  # words that others are compared with: every insult stem, and other words up to this number or two thirds of it
 _PIECE = 1 << 20
 
 # 0 is the blank before a word; letters without case, other bytes folded into the rest of 64 codes.
@@ -155,7 +155,7 @@ def insult_stems(toxic: list[list[str]], clean: list[list[str]]) -> list[str]:
         excess[stem] = (min(n, len(follows[stem])) - expected) / (expected + 1) ** 0.5
     chosen: list[str] = []
     for stem in sorted((s for s in excess if excess[s] >= 8), key=lambda s: (-excess[s], -len(s), s)):
-        if len(chosen) < LANDMARKS // 3 and not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
+        if not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
             chosen.append(stem)
     return chosen
 
@@ -188,7 +188,7 @@ def fit_toxicity(texts: list[str], labels: list[int], seed: int = 0) -> Toxicity
     counts = Counter(w for ws, y in zip(words, labels) if not y for w in ws if len(w) > 1 and not w.startswith(begins))
     good = sorted(counts)
     pick = lambda names, n: [names[i] for i in random.permutation(len(names))[:n]]
-    basis = np.stack([_string_weights(w) for w in stems + pick(good, LANDMARKS - len(stems))])
+    basis = np.stack([_string_weights(w) for w in stems + pick(good, max(LANDMARKS - len(stems), LANDMARKS * 2 // 3))])
     values, axes = np.linalg.eigh((basis @ basis.T).astype(float))
     root = axes / np.sqrt(np.maximum(values, 1e-6))
     column = lambda names: np.frombuffer((" " + " ".join(names)).encode(), np.uint8)

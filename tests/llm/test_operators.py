@@ -231,6 +231,13 @@ def test_toxicity_learns_insults_and_their_disguises(docs, empty):
     assert (0 <= toxicity.fit_toxicity([], []).score(pa.array(["a"]))).all()
 
 
+def test_every_insult_stem_is_taken():
+    insults = [a + b + c + "qqq" for a in "bcdfghjk" for b in "aeiou" for c in "xz"]  # made up for the test
+    before = ["w" + c for c in "abcdefghijkl"]
+    stems = toxicity.insult_stems([[b, i] for i in insults for b in before], [before] * 2_000)
+    assert sorted(stems) == sorted(insults)
+
+
 def test_scores_cover_every_row(docs, empty):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         definition = file.read()
