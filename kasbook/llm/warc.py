@@ -92,8 +92,11 @@ def _same_digest(label: str, data: bytes) -> bool:
     return value.lower() in (digest.hexdigest(), base64.b32encode(digest.digest()).decode().lower())
 
 
-def _record(data: _Bytes, at: int) -> tuple[dict, int]:
-    """The plain record at ``at`` and where it ends; ValueError says which check failed."""
+def _record(data: _Bytes, at: int, doubtful: bool = False) -> tuple[dict, int]:
+    """The plain record at ``at`` and where it ends; ValueError says which check failed.
+
+    Among ``doubtful`` bytes only a record with a digest of its own content is valid.
+    """
     head = data.get(at, HEADER_BYTES)
     end = head.find(END.encode())
     if end < 0:
@@ -101,6 +104,8 @@ def _record(data: _Bytes, at: int) -> tuple[dict, int]:
         end = head.find(END.encode())
     if end < 0 or not re.match(rb"WARC/1\.[01]\r\n", head):
         raise ValueError("no record header")
+    if re.search(rb"[\x00-\x08\x0e-\x1f]", head[:end]):  # a cut header that runs on into packed bytes
+        raise ValueError("malformed header")
     fields = {}
     for line in head[:end].decode("utf-8", "replace").split(LINE)[1:]:
         name, colon, value = line.partition(":")
@@ -125,6 +130,9 @@ def _record(data: _Bytes, at: int) -> tuple[dict, int]:
         size = int(length[1]) if length else None
     label = fields.get("warc-payload-digest", "")
     kind = fields.get("warc-type")
+    digests = fields.get("warc-block-digest", "") + " " + (label if kind != "revisit" else "")
+    if doubtful and not re.search(r"(?i)(^| )(sha1|sha256|md5):", digests):
+        raise ValueError("no digest among damaged bytes")
     if kind == "revisit":
         payload, digest = None, label.partition(":")[2]
     elif not _same_digest(label, payload):
@@ -136,23 +144,65 @@ def _record(data: _Bytes, at: int) -> tuple[dict, int]:
             "payload_digest": digest, "payload_bytes": size}, stop + len(END)
 
 
-def _member(data: _Bytes, at: int) -> tuple[list[dict], int]:
-    """The records of the gzip member at ``at`` and where it ends."""
+def _unzip(data: _Bytes, at: int) -> tuple[bytes, int, str | None, bool]:
+    """Content of the gzip member at ``at`` up to its end or fault, where a whole one ends, the fault, and whether bytes are wrong."""
     unzip, parts, to = zlib.decompressobj(31), [], at
-    try:
-        while not unzip.eof and to < data.size:
-            piece = data.get(to, min(READ_BYTES, data.size - to))
+    while not unzip.eof and to < data.size:
+        piece, before = data.get(to, min(READ_BYTES, data.size - to)), unzip.copy()
+        try:
             parts.append(unzip.decompress(piece))
-            to += len(piece)
-    except zlib.error as error:
-        raise ValueError(f"broken gzip member: {error}") from error
-    if not unzip.eof:
-        raise ValueError("truncated gzip member")
-    inner, records, begin = _Bytes(pa.BufferReader(b"".join(parts))), [], 0
+        except zlib.error as error:
+            try:
+                for k in range(len(piece)):  # byte by byte, so that all before the fault is kept
+                    parts.append(before.decompress(piece[k:k + 1]))
+            except zlib.error:
+                pass
+            return b"".join(parts), to, f"broken gzip member: {error}", True
+        to += len(piece)
+    return b"".join(parts), to - len(unzip.unused_data), None if unzip.eof else "truncated gzip member", False
+
+
+def _packed_end(data: _Bytes, at: int, size: int) -> int:
+    """Where the first ``size`` unpacked bytes of the gzip member at ``at`` end in the file."""
+    unzip = zlib.decompressobj(31)
+    while size > 0:
+        piece = data.get(at, min(READ_BYTES, data.size - at))
+        size -= len(unzip.decompress(piece, size))
+        at += len(piece) - len(unzip.unconsumed_tail)
+    return at
+
+
+def _member(data: _Bytes, at: int) -> tuple[list[dict], int]:
+    """Valid records and gaps of the gzip member at ``at``, and where to read on.
+
+    ValueError if no record is valid.  The place of a gap in the unpacked bytes is part of its problem.
+    """
+    content, end, fault, doubtful = _unzip(data, at)
+    inner, rows, begin = _Bytes(pa.BufferReader(content)), [], 0
+    gap, problem, kept = None, None, 0
     while begin < inner.size:
-        record, begin = _record(inner, begin)
-        records.append(record)
-    return records, to - len(unzip.unused_data)
+        try:
+            record, stop = _record(inner, begin, doubtful)
+        except ValueError as error:
+            if gap is None:
+                gap, problem = begin, str(error)
+            begin = _next_start(inner, begin + 1)
+            if begin < inner.size:
+                continue
+            record, stop = None, begin
+        if gap is not None:
+            rows.append({"valid": False, "problem": f"{problem} (unpacked bytes {gap} to {begin})"})
+            gap = None
+        if record:
+            rows.append(record | {"valid": True})
+            kept = stop
+        begin = stop
+    if (fault or rows) and not any(row["valid"] for row in rows):
+        raise ValueError(fault or problem)
+    if fault:  # it may have hidden the member's end, so the search starts after the last valid record
+        rows.append({"valid": False, "problem": fault})
+        end = _next_start(data, _packed_end(data, at, kept - 1))  # its last byte may meet the fault
+    return rows, end
 
 
 def read_records(file: pa.NativeFile) -> Iterator[dict]:
@@ -165,7 +215,7 @@ def read_records(file: pa.NativeFile) -> Iterator[dict]:
                 records, end = _member(data, at)
             else:
                 record, end = _record(data, at)
-                records = [record]
+                records = [record | {"valid": True}]
         except ValueError as error:
             if gap is None:
                 gap, problem = at, str(error)
@@ -175,7 +225,7 @@ def read_records(file: pa.NativeFile) -> Iterator[dict]:
             yield {"start": gap, "size": at - gap, "valid": False, "problem": problem}
             gap = None
         for record in records:
-            yield record | {"start": at, "size": end - at, "valid": True}
+            yield record | {"start": at, "size": end - at}
         at = end
     if gap is not None:
         yield {"start": gap, "size": data.size - gap, "valid": False, "problem": problem}

@@ -219,6 +219,26 @@ def test_archive_round_trip_and_salvage(spark, tmp_path):
     assert sum(r["size"] for r in found) == len(data) and sum(not r["valid"] for r in found) == 3
 
 
+def test_one_fault_in_a_packed_archive_costs_one_record():
+    # Deliberately corrupted archives of one gzip member: a flipped payload byte, a cut end, a wrong checksum.
+    sha = lambda t: hashlib.sha1(t.encode()).hexdigest()
+    record = lambda n, digest=True: (
+        "WARC/1.1\r\nWARC-Type: resource\r\n" + f"WARC-Record-ID: <urn:page:{n}>\r\n"
+        + (f"WARC-Payload-Digest: sha1:{sha(f'body{n}')}\r\n" if digest else "") + f"Content-Length: 5\r\n\r\nbody{n}\r\n\r\n").encode()
+    read = lambda data: list(warc.read_records(pa.BufferReader(data)))
+    valid = lambda rows: [r["record_id"][-1] for r in rows if r["valid"]]
+    flipped = read(gzip.compress(record(1) + record(2).replace(b"body2\r", b"bodyX\r") + record(3)) + record(4))
+    assert valid(flipped) == ["1", "3", "4"] and [r["problem"][:20] for r in flipped if not r["valid"]] == ["wrong payload digest"]
+    whole = gzip.compress(record(1) + record(2) + record(3), 0)
+    assert valid(read(whole[:-40])) == ["1", "2"]
+    assert valid(read(whole[:-40] + gzip.compress(record(4)) + record(5))) == ["1", "2", "4", "5"]
+    packed = gzip.compress(record(1) + record(2) + record(3))
+    assert valid(read(packed[:-12] + gzip.compress(record(4)) + record(5)))[-2:] == ["4", "5"]
+    wrong = gzip.compress(record(1) + record(2, digest=False) + record(3))
+    found = read(wrong[:-8] + b"????" + wrong[-4:] + record(4))
+    assert valid(found) == ["1", "3", "4"] and any("gzip" in r["problem"] for r in found if not r["valid"])
+
+
 def test_toxicity_learns_insults_and_their_disguises(docs, empty):
     # Made-up labelled sentences.
     insults = ["idiot", "moron", "stupid"]
