@@ -14,6 +14,7 @@ single block is left, so blocks cost next to no sequences.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from itertools import chain
@@ -25,16 +26,21 @@ from pyspark.sql import functions as F
 
 from kasbook.functions.frames import saved
 from kasbook.llm.texts import text_slices
+from kasbook.llm.wordpiece import byte_letters
 from kasbook.sources.tables import table_path
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 BLOCK_PIECES = 4_000
 ISLANDS, ROUNDS, POPULATION, CROSSOVERS = 2, 3, 4, 12
 REPACKED = 20  # one sequence in so many, the worst filled ones, is packed again with other blocks
 
 
+# Latin letters that have one lower case, and marks after them; an apostrophe may belong to the letters.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-įı-ſ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
 class WordTokens:
     """Token ids of texts, put together from the ids of their words.
 
@@ -46,31 +52,40 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        # Plain words, with or without a mark after them, go straight to the model if the steps
-        # before it only lower the case and part letters from marks.
-        self.direct = all(self._model(w) == self._cut(w) for w in (b"Tokens", b"abcXYZ,", b"thereof."))
+        # Plain words go straight to the model if the steps before it only lower the case, part
+        # letters from marks and write bytes as letters.
+        self.letters = byte_letters()
+        self.direct = all(self._model(w) == self._cut(w) for w in ("Tokens", "ÉcoleſŒ,", "thereof.)"))
         self._forget()
 
     def _forget(self) -> None:
         self.numbers: dict[bytes, int] = {b"": 0}  # the empty word stands for a text's end
         self.ids, self.sizes = np.array([END_TOKEN], np.uint32), np.array([1])
 
-    def _cut(self, word: bytes) -> list[int]:
-        return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-
-    def _model(self, word: bytes) -> list[int]:
-        cut = self.tokenizer.model.tokenize
-        parts = [word] if word.isalpha() else [word[:-1], word[-1:]]
-        return [token.id for part in parts for token in cut(part.decode().lower())]
-
-    def _learn(self, words: list[bytes]) -> None:
-        plain, other = [], []
-        for word in words:  # bytes only count A-Z and a-z as letters
-            direct = self.direct and (word.isalpha() or word[-1] in b".,;:!?" and word[:-1].isalpha())
-            (plain if direct else other).append(word)
-        found = [self._model(w) for w in plain]
-        found += [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)]
-        self.numbers.update(zip(plain + other, range(len(self.numbers), len(self.numbers) + len(words))))
+    def _cut(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _model(self, word: str) -> list[int] | None:
+        """The ids of letters followed by marks; None for any other word."""
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return None
+        cut, letters, marks = self.tokenizer.model.tokenize, plain[1].lower(), plain[2]
+        if not letters.isascii():
+            letters = "".join(map(self.letters.__getitem__, letters.encode()))
+        ids = [token.id for token in cut(letters)]
+        return ids + [token.id for token in cut(marks)] if marks else ids
+
+    def _learn(self, words: list[str]) -> list[list[int]]:
+        found = [self._model(word) if self.direct else None for word in words]
+        other = [k for k, ids in enumerate(found) if ids is None]
+        for k, cut in zip(other, self.tokenizer.encode_batch_fast([words[k] for k in other], add_special_tokens=False)):
+            found[k] = cut.ids
+        return found
+
+    def _remember(self, words: list[bytes]) -> None:
+        found = self._learn([word.decode() for word in words])
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
         self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64)])
 
@@ -83,7 +98,7 @@ class WordTokens:
             words += text.split()
             words.append(b"")
         if new := set(words).difference(self.numbers):
-            self._learn(list(new))
+            self._remember(list(new))
         chosen = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
         sizes, begins = self.sizes[chosen], np.cumsum(self.sizes) - self.sizes
         ends = np.cumsum(sizes)
