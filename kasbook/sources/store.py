@@ -4,11 +4,12 @@ Parquet files cannot be updated in place, and a table cannot be overwritten whil
 it is read.  Both stores therefore write each batch under its own partition:
 
 * :class:`KeyedStore` keeps rows keyed by dimension columns.  Batch ``n`` writes its
-  changed rows under ``_batch=n`` with dynamic partition overwrite, so a retried batch
-  replaces only its own rows.  The current table is, per key, the row with the
-  greatest version (ties: the later batch); a row flagged ``_deleted`` removes its key.
-  :meth:`KeyedStore.compact` writes the table as a base folder that later reads start
-  from, so reads stay bounded however many batches a stream has written.
+  changed rows under ``_batch=n``, so a retried batch replaces only its own rows.  The
+  current table is, per key, the row with the greatest version (ties: the later batch); a
+  row flagged ``_deleted`` removes its key.  Columns that follow from the key can split the
+  batches into folders, so that looking up some keys reads only theirs.
+  :meth:`KeyedStore.compact` starts a new generation folder from the current table, so
+  reads and listings stay bounded however many batches a stream has written.
 * :class:`Archive` appends enriched journal batches partitioned by ingest date; a
   batch number already archived is not written again.
 """
@@ -18,7 +19,7 @@ from __future__ import annotations
 import json
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "_batch"
@@ -64,66 +65,76 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
 
 
 class KeyedStore:
-    """Rows keyed by ``keys``; each batch's changed rows replace older rows of a key."""
+    """Rows keyed by ``keys``; each batch's changed rows replace older rows of a key.
+
+    ``parts`` names key columns by whose values each batch is split into folders.  A store
+    with parts needs its ``schema`` (DDL), since an empty batch leaves no file to read it from.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str] | tuple[str, ...],
-                 version: str | None = None):
+                 version: str | None = None, parts: tuple[str, ...] = (), schema: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.version = version
+        self.parts = parts
+        self.schema = schema
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
+    def base(self) -> int:
+        """The batch of the last compaction (0 when never compacted)."""
+        marker = read_marker(self.spark, f"{self.path}/_current")
+        return int(marker["batch"]) if marker else 0
+
+    def _generation(self, base: int) -> str:
+        return f"{self.path}/generation={base}"
+
     def upsert(self, rows: DataFrame, batch_id: int, deleted: bool = False) -> None:
         """Write ``rows`` as batch ``batch_id``; rewriting the same batch replaces it.
 
-        The batch goes to its own ``_batch=<n>`` folder, so an empty batch still leaves
-        a file with the schema and readers discover the batch as a partition.
+        A batch may hold several versions of a key if the store has a version column.
         """
+        self._write(rows, self.base(), batch_id, deleted)
+
+    def _write(self, rows: DataFrame, generation: int, batch_id: int, deleted: bool = False) -> None:
         staged = rows if DELETED_COLUMN in rows.columns else rows.withColumn(DELETED_COLUMN, F.lit(deleted))
-        staged.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={int(batch_id)}")
+        if self.parts:
+            # One file for each folder, or several where a folder gets many rows.
+            staged = staged.hint("rebalance", *self.parts)
+        staged.write.mode("overwrite").partitionBy(*self.parts).parquet(
+            f"{self._generation(generation)}/{BATCH_COLUMN}={int(batch_id)}")
 
-    def write_batches(self, staged: DataFrame) -> None:
-        """Write rows that already carry their ``_batch`` (and ``_deleted``) columns."""
-        if DELETED_COLUMN not in staged.columns:
-            staged = staged.withColumn(DELETED_COLUMN, F.lit(False))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN).parquet(self.path))
+    def stored(self, before: int | None = None, after: int | None = None, where: Column | None = None) -> DataFrame:
+        """Stored rows with their batch: those of the last compaction and of each batch since.
 
-    def base(self) -> int:
-        """The batch of the last compaction (0 when never compacted)."""
-        marker = read_marker(self.spark, f"{self.path}_base/_current")
-        return int(marker["batch"]) if marker else 0
-
-    def _stored(self, before: int | None = None) -> DataFrame:
-        """Rows of the last compacted base and of every later batch (before ``before``)."""
-        base = self.base()
-        batches = self.spark.read.parquet(self.path)
-        if base:
-            batches = batches.where(F.col(BATCH_COLUMN) > F.lit(base))
+        ``before`` and ``after`` bound the batches, and ``where`` chooses keys.
+        """
+        reader = self.spark.read
+        if self.schema:
+            reader = reader.schema(f"{self.schema}, {DELETED_COLUMN} boolean, {BATCH_COLUMN} int")
+        rows = reader.parquet(self._generation(self.base()))
         if before is not None:
-            batches = batches.where(F.col(BATCH_COLUMN) < F.lit(int(before)))
-        if base and (before is None or base < before):
-            compacted = self.spark.read.parquet(f"{self.path}_base/{base}").withColumn(
-                BATCH_COLUMN, F.lit(base))
-            batches = compacted.unionByName(batches.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("int")))
-        return batches
-
-    def current(self) -> DataFrame:
+            rows = rows.where(F.col(BATCH_COLUMN) < F.lit(int(before)))
+        if after is not None:
+            rows = rows.where(F.col(BATCH_COLUMN) > F.lit(int(after)))
+        return rows if where is None else rows.where(where)
+
+    def current(self, where: Column | None = None) -> DataFrame:
         """Per key, the row with the greatest version (then batch), deleted keys removed.
 
-        One aggregation per key with map-side partial aggregation, over the last
-        compacted base and the batches written after it.
+        One aggregation per key with map-side partial aggregation.  ``where`` may only name key
+        columns; on columns in ``parts`` it leaves out whole folders.
         """
-        return self._latest(self._stored())
+        return self.latest(self.stored(where=where))
 
-    def current_before(self, batch_id: int) -> DataFrame:
+    def current_before(self, batch_id: int, where: Column | None = None) -> DataFrame:
         """The table as it stood before batch ``batch_id`` was written."""
-        return self._latest(self._stored(before=batch_id))
+        return self.latest(self.stored(before=batch_id, where=where))
 
-    def _latest(self, stored: DataFrame) -> DataFrame:
+    def latest(self, stored: DataFrame) -> DataFrame:
+        """The last row of each key among ``stored`` rows."""
         values = [c for c in stored.columns if c not in self.keys and c not in (BATCH_COLUMN,)]
         order = ([self.version] if self.version else []) + [BATCH_COLUMN]
         ranked = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
@@ -133,17 +144,15 @@ class KeyedStore:
         return current.where(~F.col(DELETED_COLUMN)).drop(DELETED_COLUMN)
 
     def compact(self, batch_id: int) -> None:
-        """Write the table as of ``batch_id`` as the new base that reads start from.
+        """Start a new generation from the table as of ``batch_id``, the last batch written.
 
-        The base goes to its own folder and a marker moves to it afterwards, so a
-        crash during compaction leaves the previous base in force.  Reads after
-        compaction skip every batch up to ``batch_id``.
+        The generation has its own folder and a marker moves to it afterwards, so a crash
+        during compaction leaves the previous one in force.
         """
         if batch_id <= self.base():
             return
-        state = self._latest(self._stored(before=batch_id + 1)).withColumn(DELETED_COLUMN, F.lit(False))
-        state.write.mode("overwrite").parquet(f"{self.path}_base/{int(batch_id)}")
-        write_marker(self.spark, f"{self.path}_base/_current", {"batch": int(batch_id)})
+        self._write(self.current_before(batch_id + 1), batch_id, batch_id)
+        write_marker(self.spark, f"{self.path}/_current", {"batch": int(batch_id)})
 
 
 class Archive:

@@ -22,13 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kasbook import settings
-from kasbook.functions.columns import conform
+from kasbook.functions.columns import conform, ts_lit
+from kasbook.functions.keys import metric_key
 from kasbook.operators import ledger
 from kasbook.schemas import SOURCE_SCHEMAS
 from kasbook.sources import journal
-from kasbook.sources.store import Archive, KeyedStore
+from kasbook.sources.store import Archive, KeyedStore, read_marker, write_marker
 from kasbook.streaming.ledger import LedgerState
 
+# Exported metric tables and the names that their rows bear in the statistics.
+EXPORTED = {
+    "daily_team_account": settings.DAY_TEAM_ACCOUNT_PREFIX,
+    "daily_team_to_team_account": settings.DAY_TEAM_ACCOUNT_TOTEAM_PREFIX,
+    "team_account_table": settings.TEAM_ACCOUNT_PREFIX,
+}
+
 
 def journal_stream(spark: SparkSession, folder: str, file_glob: str = "journal_entries*.parquet",
                    files_per_trigger: int | None = None) -> DataFrame:
@@ -77,7 +85,8 @@ class LedgerWorker:
         self.entries = entries
         self.state = state
         self.archive = Archive(spark, f"{root.rstrip('/')}/archive")
-        self.stats_root = f"{root.rstrip('/')}/statistics"
+        self.statistics = KeyedStore(spark, f"{root.rstrip('/')}/statistics", ["metric_key"])
+        self._exported = f"{root.rstrip('/')}/_exported"
         self.poll_rows = poll_rows
         self.idle_wait = idle_wait
         self.export_every = export_every
@@ -116,19 +125,28 @@ class LedgerWorker:
         self.archive.append(enriched, done + last["batch_no"], last["id"])
         return last["batch_no"], last["id"]
 
+    def exported(self) -> DataFrame:
+        """The statistics table: the last exported values of every metric row."""
+        if not self.statistics.exists():
+            return self.spark.createDataFrame([], ledger.CHANGED_METRICS)
+        return conform(self.statistics.current(), ledger.CHANGED_METRICS)
+
     def export_changes(self, batch_id: int) -> None:
-        """Upsert metric rows whose values changed into the statistics tables."""
-        if batch_id == 0:
+        """Upsert metric rows that changed since the last export into the statistics table.
+
+        Only the metric rows written since then are read, and none if there was no new batch.
+        """
+        marker = read_marker(self.spark, self._exported)
+        done = int(marker["batch"]) if marker else 0
+        if batch_id <= done:
             return
-        grain = self.state.grain.current()
-        rows = ledger.changed_metrics(grain, settings.EXPORT_SINCE)
-        store = KeyedStore(self.spark, self.stats_root, ["metric_key"])
-        if store.exists():
-            # Compared with the exports before this batch, so a retried export rewrites
-            # the same rows.
-            exported = conform(store.current_before(batch_id), ledger.CHANGED_METRICS)
-            rows = rows.join(exported, rows.columns, "left_anti")
-        store.upsert(rows, batch_id)
+        rows = self.state.changed_since(done, tuple(EXPORTED)).where(
+            F.col("transaction_created") > ts_lit(settings.EXPORT_SINCE))
+        name = F.create_map(*[F.lit(x) for pair in EXPORTED.items() for x in pair])[F.col("metric")]
+        keyed = rows.select(name.alias("metric"), metric_key(name, "day", "owner_id", "account", "to_team_id").alias("metric_key"),
+                            "debit", "credit", "balance", F.col("transaction_created").alias("updated_at"))
+        self.statistics.upsert(conform(keyed, ledger.CHANGED_METRICS), batch_id)
+        write_marker(self.spark, self._exported, {"batch": int(batch_id)})
 
     def run(self, stop_when_idle: bool = True, max_polls: int | None = None) -> None:
         """Replay, then poll until idle (or forever, waiting ``idle_wait`` when idle)."""

@@ -58,7 +58,7 @@ def test_closing_balance_kept_per_entry_batch(spark, late_entry_ledger, tmp_path
         state.apply_entries(entries.where(f"id = {entry_id}"), batch_id)
     rows = state.table("shop_closing_balance").orderBy("day").collect()
     assert [r.last_balance for r in rows] == [1, 1, 1, 251, 501, 641]
-    assert state.grain.base() == 4  # compacted after batches 2 and 4
+    assert state.metrics.base() == 2 * 4 + 1  # compacted after batches 2 and 4
     state.apply_entries(entries.where("id = 4"), 4)  # a retried batch changes nothing
     assert [r.last_balance for r in state.table("shop_closing_balance").orderBy("day").collect()][-1] == 641
 
