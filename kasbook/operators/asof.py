@@ -18,7 +18,7 @@ over as many tasks as it has buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Width of an order bucket.  For log positions this is 16 MiB of log per bucket.
@@ -69,3 +69,18 @@ def asof_latest(left: DataFrame, right: DataFrame, by: str, order: str, value: s
     joined = within.join(carry, [by, "_bucket"], "left")
     found = F.coalesce(F.col("_within"), F.col("_carry"))
     return joined.withColumn(out, found["value"]).drop("_bucket", "_side", "_def", "_within", "_carry")
+
+
+MOST_ENTRIES_LOG2 = 24
+
+
+def last_below(entries: Column, value: Column, field: str) -> Column:
+    """The last of sorted array ``entries`` whose ``field`` is below ``value``; NULL if there is none.
+
+    A binary search inside the row's own projection: each step, from large to small, moves on
+    if the entry there is still below.
+    """
+    steps = F.array(*[F.lit(1 << k) for k in range(MOST_ENTRIES_LOG2, -1, -1)])
+    place = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(entries, at + step - 1)[field] < value, at + step).otherwise(at))
+    return F.get(entries, place - 1)

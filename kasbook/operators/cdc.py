@@ -7,18 +7,20 @@ at the start of each log segment and whenever the columns change).
 * :func:`cdc_normalize` names each cell from the relation definition in force at the
   message's log position (an as-of lookup) and builds the change event;
 * :func:`cdc_route` keeps chosen tables past a resume position as JSON lines;
-* :func:`cdc_decode` converts text cells to typed columns;
+* :func:`cdc_decode` converts text cells to typed columns, by the types that the log carries;
 * :func:`apply_changes` folds events into the current rows of a table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kasbook import settings
 from kasbook.functions.columns import conform
-from kasbook.operators.asof import DEFAULT_BUCKET_WIDTH, asof_latest
+from kasbook.operators.asof import last_below
 
 CHANGE_EVENT = (
     "lsn bigint, source_metadata struct<table:string,schema:string,database:string>, "
@@ -45,20 +47,11 @@ PG_TYPES = {
     "jsonb": "string",
 }
 
-# Columns of the captured tables and their database types.
+# Columns of order_timestamps events as consumers expect them, with their database types.
 ORDER_TIMESTAMPS_COLUMNS = (
     ("id", "int8"), ("order_id", "int8"), ("order_status", "text"), ("timestamp", "timestamptz"),
     ("note", "text"),
 )
-ORDERS_COLUMNS = (
-    ("id", "int8"), ("team_id", "int8"), ("order_mp_id", "int8"), ("created_by_id", "int8"),
-    ("created_at", "timestamptz"), ("order_mp_total", "numeric(18,2)"), ("status", "text"),
-    ("is_partial", "bool"), ("is_order_fake", "bool"),
-)
-SHOP_PROFILES_COLUMNS = (
-    ("id", "int8"), ("name", "text"), ("settings", "jsonb"), ("is_active", "bool"),
-    ("rating", "float8"), ("updated_at", "timestamptz"),
-)
 
 
 def spark_type(pg_type: str) -> str:
@@ -72,11 +65,64 @@ def _fail(message: Column) -> Column:
     return F.raise_error(message)
 
 
+def definition_histories(relations: DataFrame) -> DataFrame:
+    """Per relation, its definitions by log position; a definition sent again unchanged is left out.
+
+    What remains is one entry for each change of a table, however long the log is.
+    """
+    definition = F.struct(
+        F.col("relname").alias("table"), F.col("namespace").alias("schema"),
+        F.col("column_names").alias("names"), F.col("column_types").alias("types"))
+    before = F.lag("definition").over(Window.partitionBy("relation_id").orderBy("lsn"))
+    changes = relations.select("relation_id", "lsn", definition.alias("definition")).withColumn(
+        "before", before).where(~F.col("definition").eqNullSafe(F.col("before")))
+    return changes.groupBy("relation_id").agg(
+        F.sort_array(F.collect_list(F.struct("lsn", "definition"))).alias("definitions"))
+
+
+def with_definition(messages: DataFrame, relations: DataFrame) -> DataFrame:
+    """``messages`` with ``definition``: their relation's latest one at a lower log position, or NULL."""
+    found = messages.join(definition_histories(relations), "relation_id", "left")
+    latest = last_below(F.col("definitions"), F.col("lsn"), "lsn")["definition"]
+    return found.withColumn("definition", latest).drop("definitions")
+
+
+def latest_definitions(relations: DataFrame) -> dict[tuple[str, str], list[tuple[str, str]]]:
+    """(schema, table) of every captured table with the names and types of its columns.
+
+    One row per table comes to the driver: the catalogue, whose size no data changes.
+    """
+    last = relations.groupBy("namespace", "relname").agg(
+        F.max_by(F.struct("column_names", "column_types"), "lsn").alias("d")).collect()
+    return {(r["namespace"], r["relname"]): list(zip(r["d"]["column_names"], r["d"]["column_types"]))
+            for r in sorted(last, key=lambda r: (r["namespace"], r["relname"]))}
+
+
+def snake_case(name: str) -> str:
+    """OrderMpID and orderMpId as order_mp_id."""
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])", "_", name).lower()
+
+
+def table_columns(relations: DataFrame, table: str, fields: dict[str, str | None] | None = None,
+                  schema: str = "public") -> tuple[tuple[str, str, str], ...]:
+    """(field, type, column) of a captured table by its latest definition.
+
+    Without ``fields`` every column gives a field.  Otherwise a field takes the column of its own
+    name, or else that of its name in snake case.  A type given for a field replaces the
+    column's, and is needed only where the table has no such column yet.
+    """
+    columns = dict(latest_definitions(relations.where(F.col("relname") == F.lit(table))).get((schema, table), ()))
+    bound = []
+    for field, given in (fields or dict.fromkeys(columns)).items():
+        column = field if field in columns else snake_case(field)
+        bound.append((field, given or columns.get(column, "text"), column))
+    return tuple(bound)
+
+
 def cdc_normalize(messages: DataFrame, relations: DataFrame,
                   database: str = settings.CHANGE_DATABASE,
                   event_time_us: int | Column | None = None,
-                  after_lsn: int | None = None,
-                  bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                  after_lsn: int | None = None) -> DataFrame:
     """Row-change messages as named change events, one per distinct log position.
 
     Messages repeated at the same lsn count once.  Cells map from the column names of
@@ -95,15 +141,8 @@ def cdc_normalize(messages: DataFrame, relations: DataFrame,
             _fail(F.concat(F.lit("unknown change message kind: "), F.coalesce(kind, F.lit("NULL"))))
         ),
     )
-    definitions = relations.select(
-        "relation_id", "lsn",
-        F.struct(
-            F.col("relname").alias("table"), F.col("namespace").alias("schema"),
-            F.col("column_names").alias("names"),
-        ).alias("definition"),
-    )
-    named = asof_latest(rows, definitions, by="relation_id", order="lsn", value="definition",
-                        out="definition", bucket_width=bucket_width, dedup_key="lsn")
+    # Copies are whole rows; they collapse inside each task before the shuffle.
+    named = with_definition(rows.distinct(), relations)
     definition = F.col("definition")
     names, cells = definition["names"], F.col("cells")
     pairs = F.zip_with(names, cells, lambda n, c: F.struct(
@@ -184,12 +223,13 @@ def decode_cell(value: Column, pg_type: str) -> Column:
     ).otherwise(converted)
 
 
-def cdc_decode(events: DataFrame, columns: tuple[tuple[str, str], ...] = ORDER_TIMESTAMPS_COLUMNS,
+def cdc_decode(events: DataFrame, columns: tuple[tuple[str, ...], ...] = ORDER_TIMESTAMPS_COLUMNS,
                table: str | None = "order_timestamps", keep_presence: bool = False,
                keep: tuple[Column, ...] = ()) -> DataFrame:
     """Typed columns from the text cells of change events.
 
-    A missing key or a NULL value gives NULL.  With ``keep_presence`` each column
+    ``columns`` are (name, type) pairs, or (field, type, column) as :func:`table_columns` gives
+    them.  A missing key or a NULL value gives NULL.  With ``keep_presence`` each column
     ``c`` also gets ``_has_c``: whether the event carried the column.  ``keep`` adds
     columns made from the event.
     """
@@ -197,10 +237,11 @@ def cdc_decode(events: DataFrame, columns: tuple[tuple[str, str], ...] = ORDER_T
         events = events.where(F.col("source_metadata.table") == F.lit(table))
     data = F.col("data")
     cols = [F.col("lsn"), F.col("mod_type"), *keep]
-    for name, pg_type in columns:
-        cols.append(decode_cell(data.getItem(name), pg_type).alias(name))
+    for name, pg_type, *source in columns:
+        column = source[0] if source else name
+        cols.append(decode_cell(data.getItem(column), pg_type).alias(name))
         if keep_presence:
-            cols.append(F.map_contains_key(data, name).alias(f"_has_{name}"))
+            cols.append(F.map_contains_key(data, column).alias(f"_has_{name}"))
     return events.select(cols)
 
 

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kasbook.operators.asof import DEFAULT_BUCKET_WIDTH, asof_latest
+from kasbook.operators.cdc import with_definition
 
 
 def truncations(messages: DataFrame, relations: DataFrame, table: str) -> DataFrame:
     """``lsn`` and ``at`` (commit time) of the truncate messages of ``table``."""
     truncates = messages.where(F.col("kind") == F.lit("truncate")).select("lsn", "relation_id", "commit_time")
-    named = asof_latest(truncates, relations, by="relation_id", order="lsn", value="relname", out="table",
-                        dedup_key="lsn")
-    return named.where(F.col("table") == F.lit(table)).select("lsn", F.col("commit_time").alias("at"))
+    named = with_definition(truncates.distinct(), relations)
+    return named.where(F.col("definition.table") == F.lit(table)).select("lsn", F.col("commit_time").alias("at"))
 
 
 def row_versions(events: DataFrame, cuts: DataFrame, key: str, columns: tuple[str, ...],

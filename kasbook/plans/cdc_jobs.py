@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kasbook import settings
-from kasbook.operators import cdc, history, inventory
+from kasbook.operators import cdc, history, inventory, mirror
 from kasbook.operators.compare import compare_tables
 from kasbook.session import run_folder
 from kasbook.sources.inventory_archive import InventoryArchive
@@ -40,9 +40,11 @@ def cdc_route(spark: SparkSession, source_dir: str, tables=settings.CAPTURED_TAB
     return cdc.cdc_route(change_events(Sources(spark, source_dir), after_lsn=after_lsn), tables, after_lsn)
 
 
-def cdc_decode(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed order_timestamps change events."""
-    return cdc.cdc_decode(change_events(Sources(spark, source_dir)))
+def cdc_decode(spark: SparkSession, source_dir: str, table: str = "order_timestamps",
+               fields: dict[str, str | None] | None = dict(cdc.ORDER_TIMESTAMPS_COLUMNS)) -> DataFrame:
+    """Typed change events of a captured table; without ``fields``, with all columns it has."""
+    src = Sources(spark, source_dir)
+    return cdc.cdc_decode(change_events(src), cdc.table_columns(src.wal_relations, table, fields), table)
 
 
 def inventory_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,19 +75,33 @@ def inventory_archive_worker(spark: SparkSession, source_dir: str, limit: int =
 def cdc_orders_replica(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders table rebuilt from its change events and compared with ``shop_orders``."""
     src = Sources(spark, source_dir)
-    replica = Replica(spark, run_folder(spark, "orders_replica"), "orders", cdc.ORDERS_COLUMNS)
+    # The order table itself keeps money with these digits.
+    columns = cdc.table_columns(src.wal_relations, "orders", {
+        "id": None, "team_id": None, "order_mp_id": None, "created_by_id": None, "created_at": None,
+        "order_mp_total": "numeric(18,2)", "status": None, "is_partial": None, "is_order_fake": None})
+    replica = Replica(spark, run_folder(spark, "orders_replica"), "orders", columns)
     replica.apply(cdc.cdc_normalize(src.order_wal_messages, src.wal_relations, event_time_us=BATCH_EVENT_TIME_US))
     return compare_tables(replica.table(), src.shop_orders, "id", replica.names)
 
 
+def cdc_mirror_tables(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """A typed mirror of every captured table, written under ``target``; returned: all their rows as JSON.
+
+    Tables and columns that the log newly defines are taken up as they come.
+    """
+    src = Sources(spark, source_dir)
+    return mirror.mirror_tables(src.wal_messages, src.wal_relations, target or run_folder(spark, "mirrors"))
+
+
 def shop_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of each shop profile with the time span in which it held."""
     src = Sources(spark, source_dir)
     # The event time of these events is their commit time.
     events = cdc.cdc_normalize(src.wal_messages, src.wal_relations, event_time_us=F.unix_micros("commit_time"))
     profiles = events.where(F.col("source_metadata.table") == F.lit("shop_profiles"))
-    decoded = cdc.cdc_decode(profiles, cdc.SHOP_PROFILES_COLUMNS, table=None, keep_presence=True,
+    columns = cdc.table_columns(src.wal_relations, "shop_profiles")
+    decoded = cdc.cdc_decode(profiles, columns, table=None, keep_presence=True,
                              keep=(F.timestamp_micros("timestamp").alias("at"),))
     cuts = history.truncations(src.wal_messages, src.wal_relations, "shop_profiles")
-    names = tuple(name for name, _ in cdc.SHOP_PROFILES_COLUMNS)
+    names = tuple(name for name, *_ in columns)
     return history.row_versions(decoded, cuts, "id", names)

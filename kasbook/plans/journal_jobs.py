@@ -7,17 +7,17 @@ stored, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kasbook import settings
 from kasbook.functions.columns import conform, ts_lit
 from kasbook.functions.frames import saved
-from kasbook.operators import ledger
+from kasbook.operators import ledger, rollups
 from kasbook.schemas import SHOP_ENTRY
 from kasbook.session import run_folder
 from kasbook.sources import journal, tables
-from kasbook.sources.store import Archive, KeyedStore
+from kasbook.sources.store import Archive, KeyedStore, read_marker, write_marker
 from kasbook.sources.tables import Sources
 
 ARCHIVED_ENTRY = SHOP_ENTRY + ", batch_no bigint"
@@ -26,6 +26,10 @@ UPSERTED_METRIC = (
     "balance decimal(28,2), version bigint"
 )
 
+PERIODIC_EXPORT = (
+    "tick int, metric string, metric_key string, debit decimal(28,2), credit decimal(28,2), balance decimal(28,2)"
+)
+
 
 def source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The shop_orders table in its declared schema, checked before reading."""
@@ -95,52 +99,82 @@ def replay(archive: Archive, src: Sources) -> tuple[DataFrame, int]:
     return archived.unionByName(enriched), cursor
 
 
-def replay_archive(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Archive the first half of the journal polls, then replay it and continue live."""
+def replay_archive(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Archive the first half of the journal polls, then replay it and continue live.
+
+    Returns the replayed and live entries.  ``daily_team_account`` is recomputed from them and
+    written beside the archive under ``target``.
+    """
     src = Sources(spark, source_dir)
-    folder = run_folder(spark, "journal_archive")
+    target = target or run_folder(spark, "journal_replay")
     polls, _ = last_poll(journal.number_batches(src.journal_entries))
-    archive_batches(spark, source_dir, folder, up_to_batch=(polls + 1) // 2)
-    rows, _ = replay(Archive(spark, folder), src)
-    return rows
+    archive_batches(spark, source_dir, f"{target}/archive", up_to_batch=(polls + 1) // 2)
+    replayed, _ = replay(Archive(spark, f"{target}/archive"), src)
+    replayed.write.parquet(f"{target}/entries")
+    entries = spark.read.schema(replayed.schema).parquet(f"{target}/entries")
+    known = ledger.measure_columns(entries.where(F.col("account_key").isNotNull()))
+    ledger.daily_team_account(known).write.parquet(f"{target}/daily_team_account")
+    return entries
 
 
-def metric_versions(src: Sources, keys: list[str], limit: int = settings.JOURNAL_POLL_ROWS) -> DataFrame:
-    """Rows of a signed team metric as they change poll by poll.
-
-    For each poll ``k`` and each key it touched: the metric over all entries up to
-    poll ``k`` and ``version`` = the greatest entry id read by then.  A running
-    window per key over its polls gives the cumulative values in one pass.
-    """
-    numbered = journal.number_batches(src.journal_entries, 0, limit)
-    versions = numbered.groupBy("batch_no").agg(F.max("id").alias("version"))
-    entries = numbered.select(*src.journal_entries.columns, "batch_no")
-    rows = ledger.metric_entries(entries, src.ledger_transactions, src.ledger_accounts, keep=("batch_no",))
-    per_poll = ledger.aggregate_ledger(rows, [*keys, "batch_no"])
-    so_far = Window.partitionBy(*keys).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = per_poll.select(
-        *keys, "batch_no",
-        F.sum("debit").over(so_far).alias("debit"),
-        F.sum("credit").over(so_far).alias("credit"),
-        F.max(F.struct("id", "side")).over(so_far)["side"].alias("side"),
-    ).withColumn("balance", ledger.signed_balance())
-    return cumulative.join(versions, "batch_no")
+def numbered_entries(src: Sources, cursor: int = 0, limit: int = settings.JOURNAL_POLL_ROWS) -> DataFrame:
+    """Distinct journal entries past ``cursor`` with the number of their poll."""
+    return saved(journal.number_batches(src.journal_entries, cursor, limit).select(
+        *src.journal_entries.columns, "batch_no"), "numbered_entries")
 
 
 def upsert_metrics(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Upsert the daily team account metric poll by poll; return the stored table.
 
-    Each poll's changed rows go to their own batch of the keyed store, so a retried
-    poll rewrites only itself; the stored table keeps the greatest version per key.
+    A poll rewrites a row only if it changed one of its values; ``version`` is the greatest
+    entry id read by then.  All polls of a run share one folder, which a retried run replaces, and
+    the stored table keeps the greatest version per key.
     """
     src = Sources(spark, source_dir)
-    keys = ["day", "team_id", "account"]
-    store = KeyedStore(spark, store_dir or run_folder(spark, "daily_team_account"), keys, version="version")
-    changes = metric_versions(src, keys).withColumn("_batch", F.col("batch_no").cast("bigint"))
-    store.write_batches(conform(changes, UPSERTED_METRIC + ", _batch bigint"))
+    store = KeyedStore(spark, store_dir or run_folder(spark, "daily_team_account"), ["day", "team_id", "account"],
+                       version="version")
+    numbered = numbered_entries(src)
+    versions = numbered.groupBy("batch_no").agg(F.max("id").alias("version"))
+    entries = ledger.metric_entries(numbered, src.ledger_transactions, src.ledger_accounts, keep=("batch_no",))
+    keys = ["day", "owner_id", "account"]
+    changes = rollups.changes_by_poll(rollups.sums_by_poll(entries, ("daily_team_account",)), keys)
+    store.upsert(conform(changes.join(versions, "batch_no").withColumnRenamed("owner_id", "team_id"), UPSERTED_METRIC), 1)
     return conform(store.current(), UPSERTED_METRIC)
 
 
+def periodic_metric_export(spark: SparkSession, source_dir: str, limit: int = settings.JOURNAL_POLL_ROWS,
+                           target: str | None = None, ticks: int | None = None) -> DataFrame:
+    """Export after each journal poll the metric rows that it changed; return all exports so far.
+
+    A run goes on after the last exported tick in ``target``: it starts from the last exported
+    values and reads only later entries.  ``ticks`` stops it after so many polls.
+    """
+    src = Sources(spark, source_dir)
+    target = target or run_folder(spark, "periodic_exports")
+    store = KeyedStore(spark, f"{target}/statistics", ["metric", "metric_key"], version="tick")
+    position = read_marker(spark, f"{target}/_position") or {"tick": 0, "cursor": 0}
+    done = position["tick"]
+    numbered = numbered_entries(src, position["cursor"], limit)
+    if ticks is not None:
+        numbered = numbered.where(F.col("batch_no") <= F.lit(ticks))
+    polls, last_id = last_poll(numbered)
+    if polls:
+        entries = ledger.metric_entries(numbered, src.ledger_transactions, src.ledger_accounts, keep=("batch_no",))
+        measures = ["batch_no", "debit", "credit", "side", "id"]
+        sums = rollups.sums_by_poll(entries).select(*rollups.exported_name_and_key(), *measures)
+        if done:
+            # The values before the first new poll count as a poll of their own, number 0.
+            exported = store.current().withColumn("batch_no", F.lit(0)).select("metric", "metric_key", *measures)
+            sums = exported.unionByName(sums)
+        changes = rollups.changes_by_poll(sums, ["metric", "metric_key"]).where(F.col("batch_no") > 0)
+        tick = (F.col("batch_no") + F.lit(done)).cast("int").alias("tick")
+        store.upsert(changes.select(tick, "metric", "metric_key", "debit", "credit", "balance", "side", "id"), done + polls)
+        write_marker(spark, f"{target}/_position", {"tick": done + polls, "cursor": last_id})
+    if not store.exists():
+        return spark.createDataFrame([], PERIODIC_EXPORT)
+    return conform(store.stored(), PERIODIC_EXPORT)
+
+
 EXPORT_METRICS = (
     settings.DAY_TEAM_ACCOUNT_PREFIX, settings.DAY_TEAM_ACCOUNT_TOTEAM_PREFIX, settings.TEAM_ACCOUNT_PREFIX,
 )
@@ -169,12 +203,18 @@ def ledger_snapshot_export(spark: SparkSession, source_dir: str, since=settings.
 
 
 def journal_entry_quarantine(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Write failing entries and clean entries to their own tables; return the quarantine."""
+    """Write failing entries, clean entries and the metric of the clean ones; return the quarantine.
+
+    The tables ``quarantine``, ``clean_entries`` and ``daily_team_account`` lie under ``target``.
+    """
     src = Sources(spark, source_dir)
     target = target or run_folder(spark, "journal_validation")
     checked = saved(ledger.entry_reasons(src.journal_entries, src.ledger_transactions, src.ledger_accounts),
                     "checked_entries")
     quarantine = conform(checked.where(F.size("reasons") > 0), ledger.JOURNAL_ENTRY_QUARANTINE)
-    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
-    checked.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").parquet(f"{target}/clean_entries")
-    return spark.read.parquet(f"{target}/quarantine")
+    quarantine.write.parquet(f"{target}/quarantine")
+    checked.where(F.size("reasons") == 0).select(*src.journal_entries.columns).write.parquet(f"{target}/clean_entries")
+    clean = spark.read.schema(src.journal_entries.schema).parquet(f"{target}/clean_entries")
+    rows = ledger.metric_entries(clean, src.ledger_transactions, src.ledger_accounts)
+    ledger.daily_team_account(rows).write.parquet(f"{target}/daily_team_account")
+    return spark.read.schema(quarantine.schema).parquet(f"{target}/quarantine")

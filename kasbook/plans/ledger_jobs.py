@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kasbook import settings
 from kasbook.operators import ledger
 from kasbook.plans.holds_jobs import HoldTables
+from kasbook.session import run_folder
 from kasbook.sources.tables import Sources
 
 
@@ -54,9 +55,12 @@ def team_coa_account(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.team_coa_account(_rows(Sources(spark, source_dir)))
 
 
-def team_account_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-key and per-class team rows in one table."""
-    return ledger.team_account_table(_rows(Sources(spark, source_dir)))
+def team_account_table(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Per-key and per-class rows of each team, written as one table at ``target`` and read back."""
+    rows = ledger.team_account_table(_rows(Sources(spark, source_dir)))
+    path = target or run_folder(spark, "team_account_table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def daily_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -191,13 +191,40 @@ ARCHIVE_BATCHES_SQL = _with(SHOP_ENTRIES, POLLS) + """SELECT w.*, p.batch_no FRO
 
 REPLAY_ARCHIVE_SQL = ATTACH_SHOP_SQL
 
-UPSERT_METRICS_SQL = _with(ENTRIES, POLLS) + """, touched AS (
-  SELECT e.day, e.team_id, e.account, max(p.batch_no) AS batch_no
-  FROM e JOIN polls p ON p.id = e.id GROUP BY e.day, e.team_id, e.account),
-metric AS (""" + DAILY_TEAM_ACCOUNT_BODY + """)
-SELECT m.*, l.last_id AS version
-FROM metric m JOIN touched t ON t.day = m.day AND t.team_id = m.team_id AND t.account = m.account
-JOIN poll_last l ON l.batch_no = t.batch_no"""
+
+
+def _changes(keys: str, signed: bool = True) -> str:
+    """Rows of a metric after each poll that changed one of their values.
+
+    Later polls hold greater ids, so a poll's own last entry decides the sign of the balance.
+    """
+    sign = """CASE sign_type WHEN 'debit' THEN debit - credit WHEN 'credit' THEN credit - debit ELSE 0 END"""
+    return f"""SELECT * FROM (
+  SELECT *, lag(struct_pack(debit, credit, balance)) OVER (PARTITION BY {keys} ORDER BY batch_no) AS before
+  FROM (SELECT *, {sign if signed else 'debit - credit'} AS balance FROM (
+    SELECT {keys}, batch_no, arg_max_null(balance_type, id) AS sign_type,
+           sum(sum(debit)) OVER w AS debit, sum(sum(credit)) OVER w AS credit
+    FROM e JOIN polls USING (id) GROUP BY {keys}, batch_no WINDOW w AS (PARTITION BY {keys} ORDER BY batch_no))))
+WHERE before IS DISTINCT FROM struct_pack(debit, credit, balance)"""
+
+
+UPSERT_METRICS_SQL = _with(ENTRIES, POLLS) + ", changes AS (" + _changes("day, team_id, account") + """)
+SELECT day, team_id, account, debit, credit, balance, last_id AS version
+FROM changes JOIN poll_last USING (batch_no)
+QUALIFY row_number() OVER (PARTITION BY day, team_id, account ORDER BY batch_no DESC) = 1"""
+
+
+def _exported(metric: str, key: str, keys: str, signed: bool = True) -> str:
+    return f"""SELECT CAST(batch_no AS INTEGER) AS tick, '{metric}' AS metric, '{metric}/' || {key} AS metric_key, debit, credit, balance
+FROM ({_changes(keys, signed)})"""
+
+
+_DAY = "strftime(day, '%Y-%m-%d') || '/' || "
+PERIODIC_METRIC_EXPORT_SQL = _with(ENTRIES, POLLS) + "\nUNION ALL\n".join([
+    _exported("day_team_account", _DAY + "team_id || '/' || account", "day, team_id, account"),
+    _exported("day_team_account_toteam", _DAY + "team_id || '/' || account || '/' || to_team_id", "day, team_id, account, to_team_id"),
+    _exported("team_account", "team_id || '/' || account", "team_id, account"),
+    _exported("team_account", "team_id || '/' || coa", "team_id, coa", signed=False)])
 
 SHOP_HOLD_VS_RECEIVABLE_SQL = "WITH h AS (" + holds_sql.LAST_DAILY_SHOP_HOLDS_SQL + "),\nb AS (" + \
     SHOP_CLOSING_BALANCE_SQL + """)

@@ -86,12 +86,12 @@ class Replica:
     """A table rebuilt from its change events, stored under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, table: str = "order_timestamps",
-                 columns: tuple[tuple[str, str], ...] = cdc.ORDER_TIMESTAMPS_COLUMNS, key: str = "id"):
+                 columns: tuple[tuple[str, ...], ...] = cdc.ORDER_TIMESTAMPS_COLUMNS, key: str = "id"):
         self.spark = spark
         self.table_name = table
         self.root = root.rstrip("/")
         self.columns = columns
-        self.names = tuple(n for n, _ in columns)
+        self.names = tuple(name for name, *_ in columns)
         self.key = key
         self.store = KeyedStore(spark, f"{self.root}/rows", [key])
         self._position = f"{self.root}/_position"
@@ -100,7 +100,7 @@ class Replica:
         return read_marker(self.spark, self._position) or {"lsn": -1, "batch": 0}
 
     def ddl(self) -> str:
-        return ", ".join(f"{n} {cdc.spark_type(t)}" for n, t in self.columns) + ", last_lsn bigint"
+        return ", ".join(f"{n} {cdc.spark_type(t)}" for n, t, *_ in self.columns) + ", last_lsn bigint"
 
     def apply(self, events: DataFrame) -> int:
         """Apply change events (from :func:`cdc.cdc_normalize`) past the saved lsn."""

@@ -26,6 +26,7 @@ from kasbook import settings
 from kasbook.functions.columns import conform, date_lit, split_ddl
 from kasbook.functions.frames import saved, with_keys
 from kasbook.operators import ledger
+from kasbook.operators.rollups import rolled_up, shop_members, team_members
 from kasbook.sources.store import KeyedStore, read_marker, write_marker
 
 SHOP_GRAIN_KEYS = ["day", "shop_id", "account"]
@@ -66,59 +67,12 @@ def bucket() -> Column:
     return F.when(F.col("day").isNotNull(), _week(F.col("day"))).otherwise(by_owner)
 
 
-def _member(metric: str, when: Column | None = None, day: str | None = "day", account: Column | str | None = "account",
-            to_team: bool = False, plain: bool = False) -> Column:
-    """The keys under which a grain row counts in ``metric``; NULL where it does not.
-
-    The balance of a ``plain`` metric is debit - credit whatever the account's normal side.
-    """
-    none = F.lit(None)
-    keys = F.struct(
-        F.lit(metric).alias("metric"), (F.col(day) if day else none.cast("date")).alias("day"),
-        (none.cast("string") if account is None else F.col(account) if isinstance(account, str) else account).alias("account"),
-        (F.col("to_team_id") if to_team else none.cast("bigint")).alias("to_team_id"),
-        (F.lit(1).cast("tinyint") if plain else F.col("side")).alias("side"))
-    return keys if when is None else F.when(when, keys)
-
-
-def _team_members() -> list[Column]:
-    cash, stock = (F.col("account").isin(*names) for names in (settings.CASH_ACCOUNTS, settings.STOCK_ACCOUNTS))
-    return [
-        _member("daily_team_account"),
-        _member("daily_team_to_team_account", to_team=True),
-        _member("team_account_table", day=None),
-        _member("team_account_table", day=None, account=F.col("coa").cast("string"), plain=True),
-        _member("daily_cash_flow", cash),
-        _member("daily_all_cash", cash, account=None, plain=True),
-        _member("daily_all_stock", stock, account=None, plain=True),
-    ]
-
-
-def _shop_members() -> list[Column]:
-    return [_member("daily_shop"), _member("shop_last_balance_date", day=None)]
-
-
-ADDED_UP = ("daily_team_account", "daily_team_to_team_account", "team_account_table", "daily_cash_flow", "daily_all_cash",
-            "daily_all_stock", "daily_shop", "shop_last_balance_date")
-
-
-def _rolled_up(grain: DataFrame, owner: str, members: list[Column]) -> DataFrame:
-    """Grain rows repeated under the keys of each metric that counts them."""
-    measures = ["debit", "credit", "id", "entry_time", "transaction_created"]
-    if "entry_time" not in grain.columns:
-        grain = grain.withColumn("entry_time", F.lit(None).cast("timestamp"))
-    if "to_team_id" not in grain.columns:
-        grain = grain.withColumn("to_team_id", F.lit(None).cast("bigint"))
-    each = F.explode(F.filter(F.array(*members), lambda m: m.isNotNull())).alias("m")
-    return grain.select(F.col(owner).alias("owner_id"), *measures, each).select("m.*", "owner_id", *measures)
-
-
 def metric_delta(enriched: DataFrame) -> DataFrame:
     """What a batch of enriched entries (with ``shop_id``) adds to the rows of every metric."""
     known = ledger.measure_columns(enriched.where(F.col("account_key").isNotNull()))
     shops = ledger.aggregate_ledger(ledger.shop_rows(enriched), SHOP_GRAIN_KEYS, with_entry_time=True)
-    rows = _rolled_up(ledger.ledger_grain(known), "team_id", _team_members()).unionByName(
-        _rolled_up(shops, "shop_id", _shop_members()))
+    rows = rolled_up(ledger.ledger_grain(known), "team_id", team_members()).unionByName(
+        rolled_up(shops, "shop_id", shop_members()))
     return _summed(rows.withColumn("bucket", bucket()))
 
 

@@ -23,21 +23,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kasbook import settings
 from kasbook.functions.columns import conform, ts_lit
-from kasbook.functions.keys import metric_key
 from kasbook.operators import ledger
+from kasbook.operators.rollups import EXPORTED, exported_name_and_key
 from kasbook.schemas import SOURCE_SCHEMAS
 from kasbook.sources import journal
 from kasbook.sources.store import Archive, KeyedStore, read_marker, write_marker
 from kasbook.streaming.ledger import LedgerState
 
-# Exported metric tables and the names that their rows bear in the statistics.
-EXPORTED = {
-    "daily_team_account": settings.DAY_TEAM_ACCOUNT_PREFIX,
-    "daily_team_to_team_account": settings.DAY_TEAM_ACCOUNT_TOTEAM_PREFIX,
-    "team_account_table": settings.TEAM_ACCOUNT_PREFIX,
-}
-
-
 def journal_stream(spark: SparkSession, folder: str, file_glob: str = "journal_entries*.parquet",
                    files_per_trigger: int | None = None) -> DataFrame:
     """Journal entries arriving as Parquet files in ``folder``, read as a stream."""
@@ -142,9 +134,8 @@ class LedgerWorker:
             return
         rows = self.state.changed_since(done, tuple(EXPORTED)).where(
             F.col("transaction_created") > ts_lit(settings.EXPORT_SINCE))
-        name = F.create_map(*[F.lit(x) for pair in EXPORTED.items() for x in pair])[F.col("metric")]
-        keyed = rows.select(name.alias("metric"), metric_key(name, "day", "owner_id", "account", "to_team_id").alias("metric_key"),
-                            "debit", "credit", "balance", F.col("transaction_created").alias("updated_at"))
+        keyed = rows.select(*exported_name_and_key(), "debit", "credit", "balance",
+                            F.col("transaction_created").alias("updated_at"))
         self.statistics.upsert(conform(keyed, ledger.CHANGED_METRICS), batch_id)
         write_marker(self.spark, self._exported, {"batch": int(batch_id)})
 

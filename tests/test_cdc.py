@@ -261,8 +261,9 @@ def version_rows(rows):
 def test_profile_history_equals_replay(spark, sf01):
     from kasbook.sources.tables import Sources
 
-    messages = Sources(spark, sf01).wal_messages.where("relation_id = 16520").collect()
-    versions, _ = replayed(messages, [c for c, _ in cdc.SHOP_PROFILES_COLUMNS], PROFILE_TYPES)
+    src = Sources(spark, sf01)
+    messages = src.wal_messages.where("relation_id = 16520").collect()
+    versions, _ = replayed(messages, [c for c, *_ in cdc.table_columns(src.wal_relations, "shop_profiles")], PROFILE_TYPES)
     got = cdc_jobs.shop_profile_history(spark, sf01).collect()
     assert len(got) > 50 and version_rows(got) == version_rows(versions)
 
@@ -299,7 +300,7 @@ def test_orders_replica_compares_every_order(spark, folder):
     from kasbook.sources.tables import Sources
 
     src = Sources(spark, scale_dir(folder))
-    names = [c for c, _ in cdc.ORDERS_COLUMNS]
+    names = [c for c, *_ in cdc.table_columns(src.wal_relations, "orders")]
     types = {"id": int, "team_id": int, "order_mp_id": int, "created_by_id": int, "created_at": moment,
              "order_mp_total": Decimal, "is_partial": "t".__eq__, "is_order_fake": "t".__eq__}
     _, table = replayed(src.order_wal_messages.collect(), names, types)
@@ -333,3 +334,70 @@ def test_inventory_worker_resumes_from_its_archive(spark, sf01, tmp_path):
     archived = archive.rows()
     assert archived.count() == log.select("id").distinct().count()
     assert archived.exceptAll(log.distinct()).isEmpty()
+
+
+def test_definition_lookup_is_a_binary_search_in_the_row(spark, sf01):
+    from kasbook.operators.asof import last_below
+
+    entries = F.transform(F.sequence(F.lit(1), F.col("n")), lambda i: F.struct((i * 10).alias("at"), i.alias("name")))
+    rows = spark.range(0, 12).select(F.col("id").cast("int").alias("n")).where("n > 0").crossJoin(
+        spark.range(0, 130, 5).toDF("value")).select("n", "value", last_below(entries, F.col("value"), "at")["name"].alias("got"))
+    for r in rows.collect():
+        assert r.got == max((i for i in range(1, r.n + 1) if i * 10 < r.value), default=None)
+    plan = cdc_jobs.cdc_normalize(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("wal_messages.parquet") == 1
+    # The only window runs over the definitions, before they meet the messages.
+    assert plan.count("Window ") == 1 and plan.index("Window ") > plan.index("wal_messages.parquet")
+
+
+def test_any_table_decodes_by_its_own_types(spark, sf01, small_log):
+    messages, relations = small_log
+    assert cdc.table_columns(relations, "order_timestamps", {"ID": None, "orderStatus": None, "Missing": "bool"}) == (
+        ("ID", "int8", "id"), ("orderStatus", "text", "order_status"), ("Missing", "bool", "missing"))
+    grown = relations.unionByName(spark.createDataFrame([
+        (10, 7, "public", "order_timestamps", ["id", "order_status", "note", "rating"], ["int8", "text", "text", "float8"])],
+        relations.schema))
+    more = messages.unionByName(spark.createDataFrame([
+        (11, 16, "insert", 7, [("t", "3"), ("t", "new"), ("n", None), ("t", "4.5")], datetime(2026, 1, 1))], messages.schema))
+    events = cdc.cdc_normalize(more, grown, event_time_us=5)
+    decoded = {r.lsn: r for r in cdc.cdc_decode(events, cdc.table_columns(grown, "order_timestamps")).collect()}
+    assert (decoded[11].id, decoded[11].rating, decoded[9].rating) == (3, 4.5, None)
+    profiles = cdc_jobs.cdc_decode(spark, sf01, "shop_profiles", None)
+    assert dict(profiles.dtypes)["is_active"] == "boolean" and profiles.count() > 50
+
+
+MIRROR_TYPES = {"int8": int, "int4": int, "bool": "t".__eq__, "float8": lambda v: Decimal(repr(float(v))), "numeric": Decimal, "text": str,
+                "jsonb": lambda v: json.loads(v, parse_float=Decimal),
+                "timestamptz": lambda v: moment(v).strftime("%Y-%m-%d %H:%M:%S.%f")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_mirrors_equal_a_replay_of_the_log(spark, folder, tmp_path):
+    from kasbook.sources.tables import Sources
+
+    src = Sources(spark, scale_dir(folder))
+    definitions = sorted(src.wal_relations.collect(), key=lambda r: r.lsn)
+    latest = {r.relname: r for r in definitions}
+    tables = {name: {} for name in latest}
+    for m in sorted({r.lsn: r for r in src.wal_messages.collect()}.values(), key=lambda r: r.lsn):
+        if m.kind in ("begin", "commit"):
+            continue
+        relation = [d for d in definitions if d.relation_id == m.relation_id and d.lsn < m.lsn][-1]
+        table = tables[relation.relname]
+        if m.kind == "truncate":
+            table.clear()
+            continue
+        cells = dict(zip(relation.column_names, m.cells))
+        previous = table.pop(int(cells["id"].value), None)
+        if m.kind == "delete":
+            continue
+        types = dict(zip(latest[relation.relname].column_names, latest[relation.relname].column_types))
+        row = {c: None for c in types}
+        for c, cell in cells.items():
+            row[c] = (previous or (0, {}))[1].get(c) if cell.kind == "u" else None if cell.kind == "n" else MIRROR_TYPES[types[c]](cell.value)
+        table[row["id"]] = (m.lsn, row)
+    rows = cdc_jobs.cdc_mirror_tables(spark, scale_dir(folder), str(tmp_path / "mirrors")).collect()
+    got = {(r.table, r.id): (r.last_lsn, json.loads(r.content, parse_float=Decimal)) for r in rows}
+    assert len(rows) == len(got)
+    assert got == {(name, key): row for name, table in tables.items() for key, row in table.items()}
+    assert spark.read.parquet(str(tmp_path / "mirrors/public.shop_profiles")).schema["rating"].dataType.simpleString() == "double"

@@ -4,10 +4,12 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from kasbook.operators import ledger
 from kasbook.plans import journal_jobs, ledger_jobs, ledger_sql
 from kasbook.schemas import SOURCE_SCHEMAS
+from kasbook.sources.tables import Sources
 from tests.support import assert_same_rows, scale_dir
 
 AS_OF = date(2026, 2, 20)
@@ -169,13 +171,50 @@ def test_ledger_query_matches_reference_sql(spark, name, folder):
 
 JOURNAL_QUERIES = [
     "incremental_scan", "journal_catch_up", "archive_batches", "upsert_metrics", "ledger_snapshot_export",
-    "journal_entry_quarantine",
+    "journal_entry_quarantine", "periodic_metric_export",
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", JOURNAL_QUERIES)
-def test_journal_query_matches_reference_sql(spark, name, sf01):
-    assert_same_rows(getattr(journal_jobs, name)(spark, sf01), getattr(ledger_sql, name.upper() + "_SQL"), sf01)
+def test_journal_query_matches_reference_sql(spark, name, folder):
+    path = scale_dir(folder)
+    assert_same_rows(getattr(journal_jobs, name)(spark, path), getattr(ledger_sql, name.upper() + "_SQL"), path)
+
+
+def test_periodic_export_resumes_after_a_stop(spark, sf001, tmp_path):
+    whole = journal_jobs.periodic_metric_export(spark, sf001, limit=300)
+    target = str(tmp_path / "exports")
+    for ticks in (2, 1, None, None):
+        parts = journal_jobs.periodic_metric_export(spark, sf001, 300, target, ticks)
+    assert whole.count() > 100 and whole.agg(F.max("tick")).collect()[0][0] > 4
+    assert parts.exceptAll(whole).count() == 0 and whole.exceptAll(parts).count() == 0
+
+
+def test_zeros_leave_the_version_as_it_was(spark, tmp_path):
+    from kasbook.operators import rollups
+
+    # One made-up account; the second poll adds only a zero entry.
+    rows = spark.createDataFrame([(1, 5, 1, 1), (2, 0, 2, 1), (3, 2, 3, 1)], "id bigint, amount int, batch_no int, side int").select(
+        "id", "batch_no", F.lit(date(2026, 1, 5)).alias("day"), F.lit(1).cast("bigint").alias("owner_id"), F.lit("cash").alias("account"),
+        F.col("amount").cast("decimal(18,2)").alias("debit"), F.lit(0).cast("decimal(18,2)").alias("credit"), F.col("side").cast("tinyint"))
+    changes = rollups.changes_by_poll(rows, ["day", "owner_id", "account"]).collect()
+    assert sorted((r.batch_no, r.debit, r.balance) for r in changes) == [(1, 5, 5), (3, 7, 7)]
+
+
+def test_jobs_write_their_tables(spark, sf01, tmp_path):
+    """The stored metrics of clean and of replayed entries, and the team table with both grains."""
+    src = Sources(spark, sf01)
+    journal_jobs.journal_entry_quarantine(spark, sf01, str(tmp_path / "checked"))
+    clean = ledger.metric_entries(src.journal_entries, src.ledger_transactions, src.ledger_accounts, clean_only=True)
+    journal_jobs.replay_archive(spark, sf01, str(tmp_path / "replay"))
+    ledger_jobs.team_account_table(spark, sf01, str(tmp_path / "teams"))
+    for path, expected in (("checked/daily_team_account", ledger.daily_team_account(clean)),
+                           ("replay/daily_team_account", ledger_jobs.daily_team_account(spark, sf01)),
+                           ("teams", ledger_jobs.team_account(spark, sf01).unionByName(ledger_jobs.team_coa_account(spark, sf01)))):
+        stored = spark.read.parquet(str(tmp_path / path))
+        assert stored.count() > 0
+        assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
 
 
 def test_replay_equals_direct_enrichment(spark, sf01):
