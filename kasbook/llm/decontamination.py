@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kasbook.functions.frames import saved
+from kasbook.llm.texts import whole_row
 from kasbook.llm.words import mix, word_hashes
 from kasbook.sources.tables import table_path
 
@@ -148,11 +149,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` without those that hold a benchmark passage."""
+    """``docs`` without those that hold a benchmark passage.
+
+    Null and empty texts stay.  Of rows with one id, only those with a passage go.  Other columns
+    may have any names.
+    """
     found = saved(benchmark_overlaps(docs, benchmark, least_words).select(
-        F.col("doc_id").alias("_found"), F.col("text_key").alias("_found_text")).distinct(), "contaminated_documents")
-    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_found")) & (F.xxhash64("text") == F.col("_found_text"))
-    return docs.join(found, same, "left_anti")
+        F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct(), "contaminated_documents")
+    keyed = docs.select(whole_row(docs), F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("key"))
+    same = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("key") == F.col("found_key"))
+    return keyed.join(found, same, "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

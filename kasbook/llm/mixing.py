@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kasbook.functions.frames import saved
 from kasbook.llm.words import WORD
+from kasbook.llm.texts import whole_row
 from kasbook.sources.tables import table_path
 
 HALVINGS_PER_PASS = 5
@@ -112,13 +113,16 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, repetition_limit:
 
 def mixed_documents(docs: DataFrame, entropy: float | None = None, repetition_limit: float | None = 2.0,
                     seed: int = 0) -> DataFrame:
-    """``docs`` with each row as often as the mixture uses it, in the same columns."""
+    """``docs`` with each row as often as the mixture uses it, in the same columns.
+
+    Every row is used at least once.  A null source is a source of its own, and a null or empty
+    text has no tokens.  The uses of equal rows are spread over them.  Other columns may have any names.
+    """
     uses = mix_sources(docs, entropy, repetition_limit, seed=seed).groupBy("key").agg(
         F.count(F.lit(1)).alias("uses"), F.count(F.when(F.col("epoch") == 0, 1)).alias("copies"))
-    keyed = docs.withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "text"))
-    # Equal rows share a key; their uses are spread over them.
-    counted = keyed.join(uses, F.col("_key") == F.col("key")).withColumn("_n", F.ceil(F.col("uses") / F.col("copies")))
-    return counted.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(*[docs[c] for c in docs.columns])
+    keyed = docs.select(whole_row(docs), F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"))
+    times = F.sequence(F.lit(1), F.ceil(F.col("uses") / F.col("copies")))
+    return keyed.join(uses, "key").select("row", F.explode(times)).select("row.*")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kasbook.functions.frames import saved
 from kasbook.llm.components import connected_components
+from kasbook.llm.texts import whole_row
 from kasbook.llm.words import mix, shingle_hashes, word_hashes
 from kasbook.sources.tables import table_path
 
@@ -181,16 +182,20 @@ def _confirmed_links(texts: DataFrame, classes: DataFrame, areas: DataFrame, sim
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle: int = 5) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group; of repeated rows one stays too."""
+    """``docs`` with one document of each near-duplicate group, the one with the least id.
+
+    Of repeated rows one stays.  Null and empty texts are in no group and stay.  Other columns may
+    have any names.
+    """
     groups = saved(near_duplicate_groups(docs, similarity, shingle), "near_duplicate_groups")
-    same = lambda rows: (F.col("_id").eqNullSafe(rows["doc_id"])) & (F.col("_text") == rows["text_key"])
-    keyed = docs.withColumns({"_id": F.col("doc_id").cast("bigint"), "_text": F.xxhash64("text")})
+    same = lambda rows: (F.col("id").eqNullSafe(rows["doc_id"])) & (F.col("key") == rows["text_key"])
+    keyed = docs.select(whole_row(docs), F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("key"))
     kept = groups.where("kept").groupBy("doc_id", "text_key").count()
     repeated = saved(kept.where("count > 1"), "repeated_documents")
     left = keyed.join(groups.where("NOT kept"), same(groups), "left_anti")
     once = left.join(repeated, same(repeated), "left_anti")
-    copies = left.join(repeated, same(repeated), "left_semi").dropDuplicates(["_id", "_text"])
-    return once.unionByName(copies).drop("_id", "_text")
+    copies = left.join(repeated, same(repeated), "left_semi").dropDuplicates(["id", "key"])
+    return once.unionByName(copies).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

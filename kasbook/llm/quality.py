@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kasbook.llm.texts import whole_row
 from kasbook.llm.words import WORD
 from kasbook.sources.tables import table_path
 
@@ -141,7 +142,7 @@ def quality_measures(docs: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
 
 def good_documents(docs: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
     """The rows of ``docs`` that pass the rules, with all their columns."""
-    return _judged(docs, F.struct(*[docs[c] for c in docs.columns]), thresholds).where("kept").select("row.*")
+    return _judged(docs, whole_row(docs), thresholds).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

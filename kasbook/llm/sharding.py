@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kasbook.functions.frames import number_rows
+from kasbook.llm.texts import whole_row
 from kasbook.llm.words import mix
 from kasbook.sources.tables import table_path
 
@@ -49,23 +50,23 @@ def add_shards(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
     """Add ``shard`` and ``slot`` to every row of ``docs``.
 
     Shard sizes differ by one row at most and the slots of a shard have no gaps.  Equal
-    ids are told apart by their texts; rows equal in both may swap places.  A null id
-    sorts first.  Columns of the same names are replaced; the others are kept.
+    ids are told apart by their texts (without a text column, by all others); rows equal in
+    both may swap places.  A null id sorts first.  Columns named shard and slot are
+    replaced; the others are kept, whatever their names.
     """
-    docs = docs.drop("shard", "slot", "_row", "_digest")
-    keyed = docs.withColumn("_digest", F.xxhash64("text")) if "text" in docs.columns else docs
-    keys = ["doc_id"] + [c for c in ("_digest", "size", "text_crc32") if c in keyed.columns]
-    numbered = number_rows(keyed, keys, "_row")
+    told_by = ["text"] if "text" in docs.columns else [c for c in docs.columns if c != "doc_id"]
+    keyed = docs.select(whole_row(docs, without=("shard", "slot")), F.col("doc_id").alias("id"),
+                        F.xxhash64(*[docs[f"`{c}`"] for c in told_by]).alias("digest"))
+    numbered = number_rows(keyed, ["id", "digest"], "number")
     total = numbered.count()
 
     @F.pandas_udf("bigint")
     def place(rows: pd.Series) -> pd.Series:
         return pd.Series(permute(rows.to_numpy(), total, seed))
 
-    placed = numbered.withColumn("_row", place("_row"))
-    return placed.withColumns({
-        "shard": F.expr(f"CAST(_row % {int(shards)} AS INT)"), "slot": F.expr(f"_row DIV {int(shards)}"),
-    }).drop("_row", "_digest")
+    placed = numbered.select("row", place("number").alias("place"))
+    return placed.select("row.*", F.expr(f"CAST(place % {int(shards)} AS INT)").alias("shard"),
+                         F.expr(f"place DIV {int(shards)}").alias("slot"))
 
 
 def shard_plan(docs: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:

@@ -243,12 +243,34 @@ def test_toxicity_learns_insults_and_their_disguises(docs, empty):
     # Made-up labelled sentences.
     insults = ["idiot", "moron", "stupid"]
     texts = [prose(k, 40) + (f" {insults[k % 3]} " + prose(k + 9_000, 5) if k % 4 == 0 else "") for k in range(600)]
-    model = toxicity.fit_toxicity(texts, [int(k % 4 == 0) for k in range(600)])
+    model = toxicity.fit_toxicity((t, int(k % 4 == 0)) for k, t in enumerate(texts))
     score = lambda *t: model.score(pa.array(t, pa.string()))
     assert (score(*[prose(k, 40) + " IDIOT! " for k in range(700, 720)]) > 0.7).all()
     assert (score("id-iot", "stuxpid") > 0.5).all() and (score("", None, prose(800, 40), prose(801, 3_000)) < 0.5).all()
     assert toxicity.score_toxicity(docs, model).count() == docs.count() and toxicity.score_toxicity(empty, model).count() == 0
-    assert (0 <= toxicity.fit_toxicity([], []).score(pa.array(["a"]))).all()
+    assert (0 <= toxicity.fit_toxicity([]).score(pa.array(["a"]))).all()
+
+
+def test_kernel_equals_plain_subsequence_counts():
+    def triples(word):
+        found, word = Counter(), b"\0" + word  # the blank before a word is its first letter
+        for i in range(len(word)):
+            for k in range(i + 2, min(i + 5, len(word))):
+                for j in range(i + 1, k):
+                    found[word[i], word[j], word[k]] += toxicity.DECAY ** (k - i - 2)
+        return found
+
+    r = random.Random(8)
+    words = [bytes(r.choices(range(1, 9), k=r.randint(1, 12))) for _ in range(60)]
+    landmarks = toxicity.Landmarks(words[:7] + [b"\x01\x01\x01\x01"])
+    norm = toxicity._norm(np.array([len(w) for w in words]))
+    for word, row, size in zip(words, landmarks.compare(words), norm):
+        for other, value, own in zip(words[:7], row, norm):
+            a, b = triples(word), triples(other)
+            assert abs(sum(a[t] * b[t] for t in a) / (size * own) - value) < 1e-5
+    weights = np.array([r.uniform(-1, 1) for _ in range(8)], np.float32)
+    found = toxicity.word_values(toxicity._joined(words), landmarks.weights(weights))[1]
+    assert np.allclose(found, landmarks.compare(words) @ weights, atol=1e-4)
 
 
 def test_every_insult_stem_is_taken():
@@ -302,3 +324,20 @@ def test_subwords_that_share_a_column_keep_their_counts():
     chance = 10.0 ** (model.within[3, columns] + model.alone)
     assert columns[rare] >= attention.PAIRED > columns[np.flatnonzero(inside)[0]]
     assert chance[inside].sum() == pytest.approx(1, abs=1e-3) and chance[rare] == pytest.approx(0.5, abs=0.01)
+
+
+@pytest.mark.parametrize("stage", [
+    lambda docs, benchmark: quality.good_documents(docs), lambda docs, benchmark: near_duplicates.drop_near_duplicates(docs),
+    lambda docs, benchmark: decontamination.drop_contaminated(docs, benchmark), lambda docs, benchmark: mixing.mixed_documents(docs),
+    lambda docs, benchmark: sharding.add_shards(docs)], ids=["quality", "near duplicates", "decontamination", "mixing", "sharding"])
+def test_stages_keep_columns_of_any_name(spark, stage):
+    names = ["key", "uses", "copies", "_n", "_key", "_found", "_id", "_text", "_at", "_part", "_row", "_digest", "row", "id", "count",
+             "found_id", "number", "digest", "place", "component_id", "kept", "a.b"]
+    text = lambda n: " ".join(f"the {prose(n + k, 3)} of {prose(n + k + 99, 2)} and." for k in range(60))
+    rows = [(k, text(1_000 * k), "a", *[f"{k} {n}" for n in names]) for k in range(4)]
+    schema = "doc_id bigint, text string, source string, " + ", ".join(f"`{n}` string" for n in names)
+    docs = spark.createDataFrame(rows, schema)
+    benchmark = spark.createDataFrame([(1, prose(900, 30))], "item_id bigint, text string")
+    left = stage(docs, benchmark)
+    assert left.columns[:len(docs.columns)] == docs.columns
+    assert {tuple(r)[:len(docs.columns)] for r in left.collect()} == set(rows)
