@@ -384,6 +384,29 @@ def with_metric_id(daily: DataFrame, prefix: str = settings.DAY_SHOP_ACCOUNT_PRE
     return conform(keyed.withColumn("metric_id", metric_id("metric_key")), WITH_METRIC_ID)
 
 
+RECEIVABLE_AGING = "shop_id bigint, day date, sales_amount decimal(38,2), open_amount decimal(38,2), age_days int"
+
+
+def receivable_aging(shop_entries: DataFrame, as_of: date = settings.CLOSING_AS_OF,
+                     account: str = "selling_receivable") -> DataFrame:
+    """Days whose sales a shop is still owed for, with the part not covered by payments.
+
+    All payments of a shop together cover its sales, earliest day first.  The running sum goes
+    over a shop's days, not over its entries.
+    """
+    rows = shop_entries.where(F.col("shop_id").isNotNull() & (F.col("account_key") == F.lit(account))
+                              & (F.col("day") <= date_lit(as_of)))
+    amount = F.coalesce("debit", _zero_entry_amount()) - F.coalesce("credit", _zero_entry_amount())
+    daily = rows.groupBy("shop_id", "day").agg(
+        F.sum(F.greatest(amount, F.lit(0))).alias("sales_amount"), F.sum(F.greatest(-amount, F.lit(0))).alias("paid"))
+    shop = Window.partitionBy("shop_id")
+    so_far = F.sum("sales_amount").over(shop.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    uncovered = daily.withColumn("left", so_far - F.sum("paid").over(shop))
+    return conform(
+        uncovered.withColumn("open_amount", F.least("sales_amount", "left")).where(F.col("open_amount") > 0)
+        .withColumn("age_days", F.datediff(date_lit(as_of), "day")), RECEIVABLE_AGING)
+
+
 # --- exports -------------------------------------------------------------------------
 
 def exported_metrics(rows: DataFrame) -> DataFrame:

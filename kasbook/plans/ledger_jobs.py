@@ -115,6 +115,11 @@ def shop_last_balance_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.shop_last_balance_date(_shop_entries(Sources(spark, source_dir)))
 
 
+def receivable_aging(spark: SparkSession, source_dir: str, as_of=settings.CLOSING_AS_OF) -> DataFrame:
+    """Per shop and day of sale, the money still owed on ``as_of`` and how old it is."""
+    return ledger.receivable_aging(_shop_entries(Sources(spark, source_dir)), as_of)
+
+
 def with_metric_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily shop metric rows with path keys and ids."""
     return ledger.with_metric_id(ledger.daily_shop(_shop_entries(Sources(spark, source_dir))))

@@ -173,6 +173,20 @@ SELECT *, 'day_shop_account/' || strftime(day, '%Y-%m-%d') || '/' || shop_id ||
 FROM ds"""
 
 
+RECEIVABLE_AGING_SQL = _with(SHOP_ENTRIES) + """, amounts AS (
+  SELECT shop_id, day, coalesce(debit, 0) - coalesce(credit, 0) AS amount FROM with_shop
+  WHERE shop_id IS NOT NULL AND account_key = 'selling_receivable' AND day <= DATE '2026-02-28'),
+sales AS (SELECT shop_id, day, sum(amount) AS sold FROM amounts WHERE amount > 0 GROUP BY shop_id, day),
+paid AS (SELECT shop_id, -sum(amount) AS paid FROM amounts WHERE amount < 0 GROUP BY shop_id),
+before AS (
+  SELECT s.shop_id, s.day, s.sold, coalesce(p.paid, 0) AS paid,
+         coalesce((SELECT sum(e.sold) FROM sales e WHERE e.shop_id = s.shop_id AND e.day < s.day), 0) AS earlier
+  FROM sales s LEFT JOIN paid p ON p.shop_id = s.shop_id)
+SELECT shop_id, day, sold AS sales_amount, sold - greatest(least(paid - earlier, sold), 0) AS open_amount,
+       CAST(DATE '2026-02-28' - day AS INTEGER) AS age_days
+FROM before WHERE sold > greatest(least(paid - earlier, sold), 0)"""
+
+
 # Journal polls: distinct ids numbered in id order, 5000 per poll.
 POLLS = """ids AS (SELECT DISTINCT id FROM journal_entries WHERE id > 0),
 numbered AS (SELECT id, row_number() OVER (ORDER BY id) AS position FROM ids),
