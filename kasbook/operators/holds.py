@@ -70,6 +70,9 @@ PROBLEM_ORDER_HOLDS = (
 ORDER_STATUS_DRIFT = (
     "order_id bigint, status string, last_status string, last_at timestamp, event_count bigint"
 )
+ORDER_STATUS_FLOW = (
+    "team_id bigint, status string, next_status string, stay_count bigint, avg_hours double, max_hours double"
+)
 TOP_SHOPS_BY_HOLD = "rank_no int, shop_id bigint, day date, hold_count bigint, hold_amount decimal(38,2)"
 
 
@@ -405,3 +408,27 @@ def top_shops_by_hold(last_daily_shop: DataFrame, top: int = 20) -> DataFrame:
     return conform(
         ranked.withColumn("rank_no", F.row_number().over(order)), TOP_SHOPS_BY_HOLD
     ).orderBy("rank_no")
+
+
+def order_status_flow(orders: DataFrame, status_log: DataFrame,
+                      cutoff: datetime = settings.ORDER_CUTOFF) -> DataFrame:
+    """Stays of eligible orders in each status, by team and by the status that ended them.
+
+    Events run by time, ties by id; successive events with one status are one stay, which ends
+    at the order's next event with another.  A stay that has not ended has no next status and
+    no hours.  The join and both windows share one exchange by order, whose partitions hold
+    the few events of each order.
+    """
+    teams = orders.where(eligible(cutoff)).select(F.col("id").alias("order_id"), "team_id")
+    events = drop_copies(status_log.where(F.col("order_status").isNotNull() & F.col("timestamp").isNotNull()))
+    in_order = Window.partitionBy("order_id").orderBy("at", "id")
+    known = events.join(teams, "order_id").select(
+        "order_id", "team_id", "id", F.col("order_status").alias("status"), F.col("timestamp").alias("at"))
+    entered = known.withColumn("before", F.lag("status").over(in_order)).where(
+        F.col("before").isNull() | (F.col("before") != F.col("status")))
+    stays = entered.select(
+        "team_id", "status", F.lead("status").over(in_order).alias("next_status"),
+        ((F.unix_micros(F.lead("at").over(in_order)) - F.unix_micros("at")) / F.lit(3.6e9)).alias("hours"))
+    return conform(stays.groupBy("team_id", "status", "next_status").agg(
+        F.count(F.lit(1)).alias("stay_count"), F.avg("hours").alias("avg_hours"), F.max("hours").alias("max_hours")),
+        ORDER_STATUS_FLOW)

@@ -203,6 +203,12 @@ def order_status_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return holds.order_status_drift(src.shop_orders, src.order_status_log)
 
 
+def order_status_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often orders move from one status to the next, and how long they stay before."""
+    src = Sources(spark, source_dir)
+    return holds.order_status_flow(src.shop_orders, src.order_status_log)
+
+
 def top_shops_by_hold(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty shops with most revenue on hold on their latest day."""
     return holds.top_shops_by_hold(_tables(spark, source_dir).last_daily_holds("shop_id"))

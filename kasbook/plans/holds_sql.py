@@ -228,3 +228,19 @@ PUBLISH_TABLES_SQL = "\nUNION ALL\n".join(_count(n, s) for n, s in (
 ))
 
 SOURCE_SCAN_SQL = "SELECT * FROM shop_orders"
+
+ORDER_STATUS_FLOW_SQL = "WITH " + ELIGIBLE + """,
+events AS (
+  SELECT DISTINCT l.id, l.order_id, o.team_id, l.order_status AS status, l."timestamp" AS entered
+  FROM order_status_log l JOIN eligible o ON o.id = l.order_id
+  WHERE l.order_status IS NOT NULL AND l."timestamp" IS NOT NULL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY entered, id) AS place FROM events),
+starts AS (
+  SELECT a.* FROM placed a LEFT JOIN placed b ON b.order_id = a.order_id AND b.place = a.place - 1
+  WHERE b.status IS DISTINCT FROM a.status),
+stays AS (
+  SELECT s.team_id, s.status, n.status AS next_status, (epoch_us(n.entered) - epoch_us(s.entered)) / 3.6e9 AS hours
+  FROM starts s LEFT JOIN starts n ON n.order_id = s.order_id
+   AND n.place = (SELECT min(x.place) FROM starts x WHERE x.order_id = s.order_id AND x.place > s.place))
+SELECT team_id, status, next_status, count(*) AS stay_count, avg(hours) AS avg_hours, max(hours) AS max_hours
+FROM stays GROUP BY team_id, status, next_status"""

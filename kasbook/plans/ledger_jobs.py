@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kasbook import settings
-from kasbook.operators import ledger
+from kasbook.operators import inventory, ledger, statements
 from kasbook.plans.holds_jobs import HoldTables
 from kasbook.session import run_folder
 from kasbook.sources.tables import Sources
@@ -120,6 +120,18 @@ def receivable_aging(spark: SparkSession, source_dir: str, as_of=settings.CLOSIN
     return ledger.receivable_aging(_shop_entries(Sources(spark, source_dir)), as_of)
 
 
+def monthly_team_statements(spark: SparkSession, source_dir: str, as_of=settings.CLOSING_AS_OF) -> DataFrame:
+    """Income statement and balance sheet of every team and month up to that of ``as_of``."""
+    return statements.monthly_team_statements(_rows(Sources(spark, source_dir)), as_of)
+
+
+def stock_value_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The value of each team's stock in the warehouses beside its stock accounts."""
+    src = Sources(spark, source_dir)
+    latest = inventory.inventory_latest_state(inventory.inventory_changes(src.inventory_log))
+    return statements.stock_value_reconciliation(latest, ledger.team_account(_rows(src)))
+
+
 def with_metric_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily shop metric rows with path keys and ids."""
     return ledger.with_metric_id(ledger.daily_shop(_shop_entries(Sources(spark, source_dir))))

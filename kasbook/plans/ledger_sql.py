@@ -187,6 +187,27 @@ SELECT shop_id, day, sold AS sales_amount, sold - greatest(least(paid - earlier,
 FROM before WHERE sold > greatest(least(paid - earlier, sold), 0)"""
 
 
+MONTHLY_TEAM_STATEMENTS_SQL = _with(ENTRIES) + """, known AS (
+  SELECT team_id, CAST(date_trunc('month', day) AS DATE) AS month, coalesce(coa, 0) AS coa, debit - credit AS net
+  FROM e WHERE day <= DATE '2026-02-28'),
+months AS (
+  SELECT team_id, CAST(unnest(generate_series(min(month), DATE '2026-02-01', INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM known GROUP BY team_id),
+books AS (
+  SELECT m.team_id, m.month,
+         coalesce(-sum(net) FILTER (k.month = m.month AND coa = 40), 0) AS revenue,
+         coalesce(sum(net) FILTER (k.month = m.month AND coa = 50), 0) AS expenses,
+         coalesce(sum(net) FILTER (coa = 10), 0) AS assets,
+         coalesce(-sum(net) FILTER (coa = 20), 0) AS liabilities,
+         coalesce(-sum(net) FILTER (coa = 30), 0) AS equity,
+         coalesce(sum(net) FILTER (coa NOT IN (10, 20, 30, 40, 50)), 0) AS other,
+         coalesce(-sum(net) FILTER (coa IN (40, 50)), 0) AS retained_profit, sum(net) AS difference
+  FROM months m JOIN known k ON k.team_id = m.team_id AND k.month <= m.month GROUP BY m.team_id, m.month)
+SELECT team_id, month, revenue, expenses, revenue - expenses AS profit, assets, liabilities, equity, other,
+       retained_profit, difference
+FROM books"""
+
+
 # Journal polls: distinct ids numbered in id order, 5000 per poll.
 POLLS = """ids AS (SELECT DISTINCT id FROM journal_entries WHERE id > 0),
 numbered AS (SELECT id, row_number() OVER (ORDER BY id) AS position FROM ids),

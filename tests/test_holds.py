@@ -143,7 +143,7 @@ HOLD_QUERIES = [
     "daily_shop_holds", "last_daily_team_holds", "last_daily_shop_holds", "created_daily_order_holds",
     "created_team_order_holds", "created_shop_order_holds", "daily_team_order_holds", "team_hold_err",
     "shop_hold_err", "prepared_daily", "reverse_team_holds", "reverse_shop_holds", "team_hold_report",
-    "problem_order_holds", "order_status_drift", "top_shops_by_hold",
+    "problem_order_holds", "order_status_drift", "top_shops_by_hold", "order_status_flow",
 ]
 
 

@@ -149,7 +149,7 @@ LEDGER_QUERIES = [
     "team_coa_account", "team_account_table", "daily_cash_flow", "daily_all_cash", "daily_all_stock",
     "payable_diff", "receivable_diff", "daily_shop", "shop_closing_balance", "shop_last_balance_date",
     "changed_metrics", "unbalanced_transactions", "daily_trial_balance", "shop_hold_vs_receivable",
-    "account_balance_history", "receivable_aging",
+    "account_balance_history", "receivable_aging", "monthly_team_statements",
 ]
 
 
