@@ -1,16 +1,19 @@
 """Read source tables into their declared schemas.
 
-A source table is a Parquet dataset named after the table inside a source folder
-(``<folder>/<table>.parquet``).  Reading checks the stored schema against the
+A source is a folder that holds a Parquet dataset for each table
+(``<folder>/<table>.parquet``), or a function that takes a table's name and returns its
+rows, such as :class:`DatabaseTables`.  Reading checks the stored schema against the
 declared one before any row is read, then casts to the declared types.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from kasbook.functions.columns import split_ddl
+from kasbook.functions.columns import conform, split_ddl
 from kasbook.functions.frames import saved
 from kasbook.schemas import SOURCE_SCHEMAS
 
@@ -57,11 +60,18 @@ def _modified(spark: SparkSession, path: str) -> int:
     return int(fs.getFileStatus(hadoop_path).getModificationTime())
 
 
-def read_source(spark: SparkSession, folder: str, table: str, ddl: str | None = None) -> DataFrame:
-    """Read ``table`` from ``folder`` into its declared schema (``ddl`` or the package's)."""
+Source = str | Callable[[str], DataFrame]
+
+
+def read_source(spark: SparkSession, source: Source, table: str, ddl: str | None = None) -> DataFrame:
+    """Read ``table`` from ``source`` into its declared schema (``ddl`` or the package's)."""
     ddl = ddl or SOURCE_SCHEMAS[table]
     declared = split_ddl(ddl)
-    path = table_path(folder, table)
+    if callable(source):
+        df = source(table)
+        _check(table, df.schema, declared)
+        return conform(df, ddl)
+    path = table_path(source, table)
     key = (path, _modified(spark, path))
     stored = _checked.get(key)
     if stored is not None:
@@ -79,22 +89,22 @@ def read_source(spark: SparkSession, folder: str, table: str, ddl: str | None =
     return df.selectExpr(*[f"CAST(`{n}` AS {t}) AS `{n}`" for n, t in declared])
 
 
-def source_scan(spark: SparkSession, folder: str, table: str = "shop_orders") -> DataFrame:
+def source_scan(spark: SparkSession, source: Source, table: str = "shop_orders") -> DataFrame:
     """Every stored row of a source table, in its declared columns and types."""
-    return read_source(spark, folder, table)
+    return read_source(spark, source, table)
 
 
 class Sources:
-    """Lazily read source tables of one folder, each read once per instance."""
+    """Lazily read tables of one source, each read once per instance."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, source: Source):
         self.spark = spark
-        self.folder = folder
+        self.source = source
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
-            self._frames[table] = read_source(self.spark, self.folder, table)
+            self._frames[table] = read_source(self.spark, self.source, table)
         return self._frames[table]
 
     def snapshot(self, *tables: str) -> Sources:
@@ -109,22 +119,34 @@ class Sources:
         return self[table]
 
 
-def read_jdbc_source(spark: SparkSession, url: str, table: str, partition_column: str = "id",
-                     lower: int | None = None, upper: int | None = None, partitions: int = 64,
-                     properties: dict | None = None, ddl: str | None = None) -> DataFrame:
-    """Read a source table over JDBC in ``partitions`` parallel id ranges.
+class DatabaseTables:
+    """Source tables of a database, each read in parallel ranges of its first column.
 
-    Without bounds, the id range is read first with one small query.  Rows are cast to
-    the declared schema of ``table``.
+    ``fetch(relation, conditions)`` returns the rows of a table or subquery, one partition for
+    each SQL condition (all rows if there is none).  The first range takes rows without a key
+    and the outer ranges have no end, so rows that arrive after the key range was read count.
     """
-    properties = dict(properties or {})
-    if lower is None or upper is None:
-        bounds = spark.read.jdbc(
-            url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b",
-            properties=properties).collect()[0]
-        lower, upper = int(bounds["lo"] or 0), int(bounds["hi"] or 0)
-    df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper + 1,
-                         numPartitions=partitions, properties=properties)
-    declared = split_ddl(ddl or SOURCE_SCHEMAS[table])
-    _check(table, df.schema, [(n, t) for n, t in declared])
-    return df.selectExpr(*[f"CAST(`{n}` AS {t}) AS `{n}`" for n, t in declared])
+
+    def __init__(self, fetch: Callable[[str, list[str] | None], DataFrame], partitions: int = 64):
+        self.fetch = fetch
+        self.partitions = partitions
+
+    def __call__(self, table: str) -> DataFrame:
+        key = split_ddl(SOURCE_SCHEMAS[table])[0][0]
+        low, high = self.fetch(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) bounds", None).collect()[0]
+        if low is None:
+            return self.fetch(table, None)
+        parts = min(self.partitions, int(high) - int(low) + 1)
+        cuts = [int(low) + (int(high) - int(low) + 1) * n // parts for n in range(1, parts)]
+        conditions = [f"{key} >= {a} AND {key} < {b}" for a, b in zip(cuts, cuts[1:])]
+        if cuts:
+            conditions = [f"{key} < {cuts[0]} OR {key} IS NULL", *conditions, f"{key} >= {cuts[-1]}"]
+        return self.fetch(table, conditions or None)
+
+
+def jdbc_tables(spark: SparkSession, url: str, partitions: int = 64, properties: dict | None = None) -> DatabaseTables:
+    """Source tables read over JDBC; ``properties`` hold the driver, the login and the fetch size."""
+    def fetch(relation: str, conditions: list[str] | None) -> DataFrame:
+        return spark.read.jdbc(url, relation, predicates=conditions, properties=dict(properties or {}))
+
+    return DatabaseTables(fetch, partitions)

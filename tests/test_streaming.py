@@ -142,3 +142,26 @@ def test_jobs_accept_empty_sources(spark, sf001, tmp_path):
     assert journal_jobs.replay_archive(spark, folder).count() == 0
     assert stream_jobs.cdc_capture(spark, folder).count() == 0
     assert stream_jobs.stream_ledger_metrics(spark, folder).count() == 0
+
+
+def test_metrics_rebuilt_from_the_archive_equal_the_live_ones(spark, src, sf001, tmp_path):
+    """The worker stops between archiving and folding; a new store starts from the archive alone."""
+    from kasbook.streaming.ledger import LedgerState
+    from kasbook.streaming.ledger_stream import LedgerWorker
+
+    root = str(tmp_path / "worker")
+
+    def worker(metrics):
+        state = LedgerState(spark, f"{root}/{metrics}", src.ledger_transactions, src.ledger_accounts, src.transaction_shops)
+        return state, LedgerWorker(spark, src.journal_entries, state, root, poll_rows=500)
+
+    live, first = worker("live")
+    first.run(max_polls=2)
+    _, cursor = first.poll(first.archive.cursor(), polls=1)
+    rebuilt, second = worker("rebuilt")
+    assert second.replay() == cursor and rebuilt.last_applied() == 3 and live.last_applied() == 2
+    second.run()
+    first.run()
+    for metric in ("daily_team_to_team_account", "team_account_table", "shop_closing_balance"):
+        assert same(rebuilt.table(metric), live.table(metric))
+    assert same(rebuilt.table("daily_team_to_team_account"), ledger_jobs.daily_team_to_team_account(spark, sf001))
