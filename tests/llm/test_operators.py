@@ -201,6 +201,32 @@ def test_conversations_read_back(spark):
     assert chat.conversation_digests(table.where("false")).count() == 0
 
 
+def test_shared_turns_stand_once(spark):
+    """Made-up conversations with one long first turn; all fit into one sequence."""
+    first = " ".join(f"word{n}" for n in range(500))
+    rows = [(c, t, role, text) for c in range(6) for t, role, text in ((0, "user", first), (1, "assistant", f"answer {c}"))]
+    table = spark.createDataFrame([*rows, (None, 0, "user", first), (None, 1, "user", "other")],
+                                  "conv_id long, turn long, role string, text string").coalesce(1)
+    model = chat.load_tokenizer()
+    pack = lambda **limits: chat.pack_conversations(table, model, **limits).coalesce(1)
+    [sequence] = chat.pack_conversations(table.where("conv_id IS NOT NULL"), model).coalesce(1).collect()
+    assert len(sequence.segments) == 7 and chat._tokenizer(model).decode(sequence.tokens).count("word499") == 1
+    wanted = sorted([(c, 2) for c in range(6)] + [(-1, 1)] * 2)
+    for limits in ({}, {"most": 2}, {"limit": 1}):
+        found = chat.read_conversations(pack(**limits), model).collect()
+        assert sorted((-1 if r.conv_id is None else r.conv_id, len(r.turns)) for r in found) == wanted
+    assert all(len(r.leaves) <= 2 for r in pack(most=2).collect())
+
+
+def test_very_long_runs_are_encoded(spark):
+    texts = [" " * 2_000_000, "\\" * 200_001, "\n" * 60_000 + "é" * 60_000, ""]
+    table = spark.createDataFrame([(n, 0, "assistant", t) for n, t in enumerate(texts)],
+                                  "conv_id long, turn long, role string, text string")
+    model = chat.load_tokenizer()
+    found = {r.conv_id: r for r in chat.read_conversations(chat.pack_conversations(table, model), model).collect()}
+    assert all(found[n].turns[0].text == t == "".join(found[n].loss_texts) for n, t in enumerate(texts))
+
+
 def test_archive_round_trip_and_salvage(spark, tmp_path):
     pages = [(1, "http://a b", "p" * 2000), (5, None, "p" * 2000), (2, "u", None), (3, "u", "WARC/1.1\r\n\r\nå"), (3, "u", "small")]
     warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), str(tmp_path / "a"))
