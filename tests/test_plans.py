@@ -18,6 +18,7 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("job", [
     holds_jobs.daily_team_holds, holds_jobs.team_hold_err, holds_jobs.prepared_daily,
     ledger_jobs.daily_team_to_team_account, ledger_jobs.shop_closing_balance, ledger_jobs.payable_diff,
+    ledger_jobs.monthly_team_statements, ledger_jobs.stock_value_reconciliation, holds_jobs.order_status_flow,
     cdc_jobs.cdc_normalize, cdc_jobs.inventory_latest_state,
 ])
 def test_plan_has_no_python_or_cartesian_steps(spark, sf001, job):
