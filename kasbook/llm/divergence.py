@@ -10,11 +10,13 @@ Shares are exact integers in billionths, with one occurrence added to every term
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,21 +28,28 @@ LEAST_DOCUMENTS = 3  # terms in fewer documents of a language are left out
 TOP_TERMS = 200
 STRIPE_CELLS = 400_000  # pairs of term and source that a task holds before it spills
 STRIPES = "lang string, term string, documents bigint, counts array<struct<source:string,count:bigint>>"
+_STRIPE_ROWS = pa.schema([("lang", pa.string()), ("term", pa.string()), ("documents", pa.int64()),
+                          ("counts", pa.list_(pa.struct([("source", pa.string()), ("count", pa.int64())])))])
 
 # Letters A-Z become a-z, a-z and all bytes beyond ASCII stay, and all others part the terms.
 _TERM_LETTERS = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
-def _stripe_batch(stripes: dict[tuple[str, bytes], list]) -> pa.RecordBatch:
-    """Stripes, each a list of its documents and a dictionary of counts, as rows."""
-    cells = [cell for _, counts in stripes.values() for cell in counts.items()]
-    sizes = np.cumsum([0, *(len(counts) for _, counts in stripes.values())])
-    counts = pa.StructArray.from_arrays([pa.array([s for s, _ in cells], pa.string()),
-                                         pa.array([n for _, n in cells], pa.int64())], ["source", "count"])
-    return pa.record_batch(
-        [pa.array([lang for lang, _ in stripes], pa.string()), pa.array([t.decode() for _, t in stripes], pa.string()),
-         pa.array([n for n, _ in stripes.values()], pa.int64()),
-         pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), counts)], ["lang", "term", "documents", "counts"])
+def _summed(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, and the sums of their amounts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[first], *(np.add.reduceat(a[order], first) for a in amounts)
+
+
+def _stripe_batch(langs: pa.Array, terms: pa.Array, documents: np.ndarray, cells: np.ndarray, counts: np.ndarray,
+                  sources: pa.Array) -> pa.RecordBatch:
+    """Stripes as rows; a cell is the number of its stripe, shifted by 32 bits, and that of its source."""
+    begins = np.searchsorted(cells, np.arange(len(terms) + 1) << 32)
+    pairs = pa.StructArray.from_arrays([sources.take(pa.array(cells & 0xFFFFFFFF)), pa.array(counts)], ["source", "count"])
+    return pa.record_batch([langs, terms, pa.array(documents), pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pairs)],
+                           schema=_STRIPE_ROWS)
 
 
 def term_stripes(docs: DataFrame) -> DataFrame:
@@ -50,50 +59,56 @@ def term_stripes(docs: DataFrame) -> DataFrame:
     count in it, also without any term.  A null lang, source or text is empty.
     """
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stripes, cells = {}, 0
+        def spilled() -> pa.RecordBatch:
+            # Terms are numbered over all languages, and each language knows its own.
+            order = np.argsort(np.fromiter(chain.from_iterable(d.values() for d in terms.values()), np.int64))
+            owner = np.repeat(np.arange(len(terms)), [len(d) for d in terms.values()])
+            cells, counts, documents = held
+            return _stripe_batch(
+                pa.array(list(terms), pa.string()).take(pa.array(owner[order])),
+                pa.array(list(chain.from_iterable(terms.values())), pa.binary()).cast(pa.string()).take(pa.array(order)),
+                np.add.reduceat(documents, np.flatnonzero(np.diff(cells >> 32, prepend=-1))), cells, counts,
+                pa.array(list(sources), pa.string()))
+
+        held = None
         for batch in batches:
             for rows, texts in text_slices(batch, 2):
-                for lang, source, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist(), texts):
-                    found = Counter(text.translate(_TERM_LETTERS).split())
-                    found[b""] = 1
-                    for term, n in found.items():
-                        stripe = stripes.get((lang, term))
-                        if stripe is None:
-                            stripe = stripes[lang, term] = [0, {}]
-                        stripe[0] += 1
-                        counts = stripe[1]
-                        if source in counts:
-                            counts[source] += n
-                        else:
-                            counts[source] = n
-                            cells += 1
-                    if cells >= STRIPE_CELLS:
-                        yield _stripe_batch(stripes)
-                        stripes, cells = {}, 0
-        if stripes:
-            yield _stripe_batch(stripes)
+                if held is None:
+                    number, held = count().__next__, [np.zeros(0, np.int64)] * 3
+                    terms, sources = defaultdict(lambda number=number: defaultdict(number)), defaultdict(count().__next__)
+                found = [text.translate(_TERM_LETTERS).split() + [b""] for text in texts]
+                term = np.fromiter(chain.from_iterable(
+                    map(terms[lang].__getitem__, words) for lang, words in zip(rows.column(0).to_pylist(), found)), np.int64)
+                document = np.repeat(np.arange(len(found)), [len(words) for words in found])
+                pairs, counts = _summed(term << 32 | document, np.ones(len(term), np.int64))
+                source = np.fromiter(map(sources.__getitem__, rows.column(1).to_pylist()), np.int64, len(found))
+                cells = pairs >> 32 << 32 | source[pairs & 0xFFFFFFFF]
+                held = _summed(*map(np.concatenate, zip(held, (cells, counts, np.ones(len(cells), np.int64)))))
+                if len(held[0]) >= STRIPE_CELLS:
+                    yield spilled()
+                    held = None
+        if held is not None:
+            yield spilled()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = {}
+        last = []
         for batch in batches:
-            lists = batch.column(3)
-            sources, amounts = (c.to_pylist() for c in lists.flatten().flatten())
-            at = 0
-            for lang, term, n, size in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(),
-                                           batch.column(2).to_pylist(), lists.value_lengths().to_pylist()):
-                stripe = merged.get((lang, term))
-                if stripe is None:
-                    if len(merged) >= 10_000:  # rows come sorted, so these are complete
-                        yield _stripe_batch(merged)
-                        merged = {}
-                    stripe = merged[lang, term] = [0, {}]
-                stripe[0] += n
-                counts = stripe[1]
-                for k in range(at, at + size):
-                    counts[sources[k]] = counts.get(sources[k], 0) + amounts[k]
-                at += size
-        if merged:
-            yield _stripe_batch(merged)
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([*last, batch.cast(_STRIPE_ROWS)]).combine_chunks().to_batches()[0]
+            langs, terms, documents, lists = rows.columns
+            other = pc.or_(pc.not_equal(langs[1:], langs[:-1]), pc.not_equal(terms[1:], terms[:-1]))
+            first = np.append(True, other.to_numpy(zero_copy_only=False))
+            begins = np.flatnonzero(first)
+            source, counts = lists.flatten().flatten()
+            source = source.dictionary_encode()
+            stripe = np.repeat(np.cumsum(first) - 1, lists.value_lengths())
+            cells, counts = _summed(stripe << 32 | source.indices.to_numpy(), counts.to_numpy())
+            merged = _stripe_batch(langs.take(pa.array(begins)), terms.take(pa.array(begins)),
+                                   np.add.reduceat(documents.to_numpy(), begins), cells, counts, source.dictionary)
+            yield merged[:-1]
+            last = [merged[-1:]]  # rows come sorted, so only this one may go on
+        yield from last
 
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
     spilled = docs.select(text("lang"), text("source"), text("text")).mapInArrow(fold, STRIPES)

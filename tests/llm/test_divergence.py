@@ -54,6 +54,17 @@ def test_divergences_equal_plain_counts(spark, monkeypatch):
         assert set(found) == plain_divergences(rows, 3, top)
 
 
+def test_terms_go_on_in_the_next_batch(spark):
+    rows = [("a b b c", "en", source) for source in ("web", "news", "web", "book")] * 5 + [("b c d", "fr", "web")] * 4
+    docs = spark.createDataFrame([(k, *row, "t", "c", "n") for k, row in enumerate(rows)], SCHEMA).repartition(8)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        found = [tuple(row) for row in divergence.source_divergences(docs).collect()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(found) == len(set(found)) and set(found) == plain_divergences(rows, 3, 200)
+
+
 def test_shares_are_exact_for_large_counts():
     r = random.Random(6)
     totals = [r.randint(1, 9 * 10**15) for _ in range(500)]
