@@ -15,9 +15,12 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_left, insort
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from functools import cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,7 @@ class WordTokens:
     """Token ids of texts, put together from the ids of their words.
 
     The tokenizer must not join letters over white space, so each distinct word is cut once.
+    Words of the same letters, in either case and with any marks after them, share their cut.
     """
 
     def __init__(self, tokenizer: str):
@@ -55,39 +59,45 @@ class WordTokens:
         # Plain words go straight to the model if the steps before it only lower the case, part
         # letters from marks and write bytes as letters.
         self.letters = byte_letters()
+        self._part = cache(self._part_ids)
         self.direct = all(self._model(w) == self._cut(w) for w in ("Tokens", "ÉcoleſŒ,", "thereof.)"))
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[bytes, int] = {b"": 0}  # the empty word stands for a text's end
+        self._part.cache_clear()
+        # A word gets its number when it is first looked up; the empty word stands for a text's end.
+        self.numbers: dict[bytes, int] = defaultdict(count(1).__next__, {b"": 0})
         self.ids, self.sizes = np.array([END_TOKEN], np.uint32), np.array([1])
 
-    def _cut(self, word: str) -> list[int]:
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+    def _cut(self, word: str) -> bytes:
+        """The ids of any word, as 32-bit numbers."""
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
-    def _model(self, word: str) -> list[int] | None:
+    def _part_ids(self, part: str) -> bytes:
+        if not part.isascii():
+            part = "".join(map(self.letters.__getitem__, part.encode()))
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(part)]).tobytes()
+
+    def _model(self, word: str) -> bytes | None:
         """The ids of letters followed by marks; None for any other word."""
         plain = _PLAIN_WORD.fullmatch(word)
         if not plain:
             return None
-        cut, letters, marks = self.tokenizer.model.tokenize, plain[1].lower(), plain[2]
-        if not letters.isascii():
-            letters = "".join(map(self.letters.__getitem__, letters.encode()))
-        ids = [token.id for token in cut(letters)]
-        return ids + [token.id for token in cut(marks)] if marks else ids
+        letters, marks = plain.groups()
+        ids = self._part(letters.lower())
+        return ids + self._part(marks) if marks else ids
 
-    def _learn(self, words: list[str]) -> list[list[int]]:
+    def _learn(self, words: list[str]) -> list[bytes]:
         found = [self._model(word) if self.direct else None for word in words]
         other = [k for k, ids in enumerate(found) if ids is None]
         for k, cut in zip(other, self.tokenizer.encode_batch_fast([words[k] for k in other], add_special_tokens=False)):
-            found[k] = cut.ids
+            found[k] = array("I", cut.ids).tobytes()
         return found
 
     def _remember(self, words: list[bytes]) -> None:
         found = self._learn([word.decode() for word in words])
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64)])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
+        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64) // 4])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end token, and where each text begins."""
@@ -97,9 +107,10 @@ class WordTokens:
         for text in texts:
             words += text.split()
             words.append(b"")
-        if new := set(words).difference(self.numbers):
-            self._remember(list(new))
+        known = len(self.numbers)
         chosen = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        if len(self.numbers) > known:
+            self._remember(list(islice(self.numbers, known, None)))
         sizes, begins = self.sizes[chosen], np.cumsum(self.sizes) - self.sizes
         ends = np.cumsum(sizes)
         ids = self.ids[np.repeat(begins[chosen] - ends + sizes, sizes) + np.arange(ends[-1])]

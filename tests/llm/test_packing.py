@@ -30,6 +30,14 @@ def test_words_have_the_ids_of_the_whole_text(tokenizer):
         assert ids[at:to].tolist() == whole.encode(text, add_special_tokens=False).ids + [packing.END_TOKEN]
 
 
+def test_words_of_equal_letters_are_cut_once(tokenizer):
+    words = packing.WordTokens(tokenizer)
+    ids, _ = words.encode([b"Harbour harbour, HARBOUR. harbour", b"harbour."])
+    assert words._part.cache_info().misses == 3  # the letters and two marks
+    assert ids.tolist() == [i for text in ("Harbour harbour, HARBOUR. harbour", "harbour.")
+                            for i in words.tokenizer.encode(text, add_special_tokens=False).ids + [packing.END_TOKEN]]
+
+
 def test_packed_sequences_hold_every_document_whole(spark, tokenizer):
     r = random.Random(1)
     texts = {k: " ".join(r.choice(["one", "two.", "déjà", "x"]) for _ in range(r.choice([0, 3, 40, 900]))) for k in range(60)}
