@@ -36,13 +36,17 @@ class AttentionModel:
         """log10 probability of each sequence; each starts with a begin mark that is not scored."""
         owner, first = windows(begins)
         totals = np.zeros(len(begins) - 1)
-        inputs, classes = self.inputs[tokens], self.classes[tokens]
-        for at in range(0, len(owner), 256):
-            who = owner[at:at + 256]
-            index, real = window_places(begins, who, first[at:at + 256])
-            log = class_logs(self.weights, forward(self.weights, inputs[index])[0], classes[index + 1]) / np.float32(np.log(10))
-            log += self.within[classes[index], self.columns[tokens[index + 1]]] + self.alone[tokens[index + 1]]
-            totals += np.bincount(who, np.where(real, log, 0).sum(axis=1, dtype=np.float64), len(totals))
+        inputs, classes = self.inputs.take(tokens), self.classes.take(tokens)
+        for at in range(0, len(owner), BATCH):
+            who = owner[at:at + BATCH]
+            index, real = window_places(begins, who, first[at:at + BATCH])
+            states, some = forward(self.weights, inputs.take(index))[0], np.flatnonzero(real)
+            before = index.ravel().take(some)
+            after = classes.take(before + 1)
+            log = class_logs(self.weights, states.reshape(-1, WIDTH).take(some, axis=0), after) / np.float32(np.log(10))
+            token = tokens.take(before + 1)
+            log += self.within[classes.take(before), self.columns.take(token)] + self.alone.take(token)
+            totals += np.bincount(who.take(some // CONTEXT), log, len(totals))
         return totals
 
 
@@ -66,7 +70,9 @@ def window_places(begins: np.ndarray, owner: np.ndarray, first: np.ndarray) -> t
 
 
 _LATER = (np.tri(CONTEXT, dtype=np.float32) - 1) * np.float32(1e30)  # hides the places after each
-_ONES = np.ones(GROUPS, np.float32)
+_IN_GROUP = np.eye(GROUPS, dtype=np.float32)
+_CELLS = np.arange(INPUTS * WIDTH).reshape(INPUTS, WIDTH)  # places of each input's numbers
+_SAFE = 60  # exponents up to here neither overflow nor vanish
 
 
 def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -74,68 +80,107 @@ def _times(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return (x.reshape(-1, x.shape[-1]) @ w).reshape(*x.shape[:-1], w.shape[-1])
 
 
+def _bounded(z: np.ndarray) -> bool:
+    """Whether exponentials of ``z`` can be summed as they are."""
+    return not z.size or -_SAFE < z.min() <= z.max() < _SAFE
+
+
+def _sums(z: np.ndarray) -> np.ndarray:
+    """Row sums, one to a row."""
+    return _times(z, np.ones((z.shape[-1], 1), np.float32))
+
+
+def _joint(w: dict[str, np.ndarray]) -> np.ndarray:
+    """What turns states into keys that meet states, not queries, and into values already mixed."""
+    return np.concatenate([w["key"] @ w["query"].T, w["value"] @ w["mix"]], axis=1)
+
+
 def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, tuple]:
     """The state after every place of windows of inputs, and what the gradient needs."""
-    x = w["embed"][inputs] + w["place"]
-    q, k, v = (_times(x, w[n]) for n in ("query", "key", "value"))
-    a = q @ k.transpose(0, 2, 1)
+    x = w["embed"].take(inputs, axis=0)
+    x += w["place"]
+    joint = _joint(w)
+    both = _times(x, joint)
+    k, v = both[..., :WIDTH], both[..., WIDTH:]
+    a = x @ np.ascontiguousarray(k.transpose(0, 2, 1))
+    bounded = _bounded(a)
     a += _LATER
-    a -= a.max(axis=2, keepdims=True)
+    if not bounded:
+        a -= a.max(axis=2, keepdims=True)
     np.exp(a, out=a)
-    total = a.sum(axis=2, keepdims=True)
-    m = (a @ v) / total
-    return x + _times(m, w["mix"]), (x, q, k, v, a, m, total)
+    total = _sums(a)
+    m = a @ v
+    m /= total
+    return x + m, (x, k, v, a, m, total, joint)
 
 
-def _choices(w: dict[str, np.ndarray], h: np.ndarray, classes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Number, places, logits up to 0 and picks of the choice of a group and of those within each group."""
-    group, member = np.divmod(classes, GROUPS)
+def _choices(w: dict[str, np.ndarray], h: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """States ordered by the group of the class that follows, with the two choices that give the class.
 
-    def logits(states: np.ndarray, g: int) -> np.ndarray:
-        z = states @ w["out"][g] + w["bias"][g]
-        return z - z.max(axis=1, keepdims=True, initial=-np.inf)
-
-    yield GROUPS, np.arange(len(h)), logits(h, GROUPS), group
-    order = np.argsort(group.astype(np.uint8), kind="stable")
-    for g, rows in enumerate(np.split(order, np.cumsum(np.bincount(group, minlength=GROUPS))[:-1])):
-        yield g, rows, logits(h[rows], g), member[rows]
+    Returns the order, the ordered states and groups, where each group begins, the logits of all
+    groups and then of all classes within them, and the places of the picks in those.
+    """
+    order = np.argsort(classes.astype(np.uint8), kind="stable")
+    group, member = np.divmod(classes[order], GROUPS)
+    h, borders = h.take(order, axis=0), np.searchsorted(group, np.arange(GROUPS + 1))
+    z = np.empty((2, len(h), GROUPS), np.float32)
+    np.matmul(h, w["out"][GROUPS], out=z[0])
+    for g in range(GROUPS):
+        np.matmul(h[borders[g]:borders[g + 1]], w["out"][g], out=z[1, borders[g]:borders[g + 1]])
+    z[0] += w["bias"][GROUPS]
+    z[1] += w["bias"].take(group, axis=0)
+    if not _bounded(z):
+        z -= z.max(axis=2, keepdims=True)
+    return order, h, group, borders, z.reshape(-1, GROUPS), np.arange(0, z.size, GROUPS) + np.concatenate([group, member])
 
 
 def class_logs(w: dict[str, np.ndarray], h: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Natural log probability of a class after every state."""
-    flat, logs = h.reshape(-1, WIDTH), np.zeros(classes.size, np.float32)
-    for _, rows, z, picks in _choices(w, flat, classes.ravel()):
-        logs[rows] += z[np.arange(len(rows)), picks] - np.log(np.exp(z) @ _ONES)
+    order, _, _, _, z, picks = _choices(w, h.reshape(-1, WIDTH), classes.ravel())
+    chosen = z.take(picks)
+    chosen -= np.log(_sums(np.exp(z, out=z))[:, 0])
+    logs = np.empty(classes.size, np.float32)
+    logs[order] = chosen[:len(order)] + chosen[len(order):]
     return logs.reshape(classes.shape)
 
 
 def gradient(w: dict[str, np.ndarray], inputs: np.ndarray, classes: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
     """Gradient of the mean loss over the ``real`` places of the windows."""
-    h, (x, q, k, v, a, m, total) = forward(w, inputs)
-    a = a / total
+    h, (x, k, v, a, m, total, joint) = forward(w, inputs)
+    a /= total
     flat = lambda t: t.reshape(-1, t.shape[-1])
-    g = {"out": np.zeros_like(w["out"]), "bias": np.zeros_like(w["bias"])}
-    some, dh = np.flatnonzero(real), np.zeros_like(flat(h))
-    states = flat(h)[some]
-    for n, rows, z, picks in _choices(w, states, classes.ravel()[some]):
-        p = np.exp(z)
-        p /= p.sum(axis=1, keepdims=True)
-        p[np.arange(len(rows)), picks] -= 1
-        p /= np.float32(len(some))
-        g["out"][n], g["bias"][n] = states[rows].T @ p, p.sum(0)
-        dh[some[rows]] += p @ w["out"][n].T
-    dh = dh.reshape(h.shape)
-    g["mix"] = flat(m).T @ flat(dh)
-    dm = dh @ w["mix"].T
-    da, dv = dm @ v.transpose(0, 2, 1), a.transpose(0, 2, 1) @ dm
-    ds = a * (da - (da * a).sum(axis=2, keepdims=True))
-    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-    dx = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-    for name, d in (("query", dq), ("key", dk), ("value", dv)):
-        g[name] = flat(x).T @ flat(d)
+    g = {"out": np.empty_like(w["out"]), "bias": np.empty_like(w["bias"])}
+    some = np.flatnonzero(real)
+    order, states, group, borders, p, picks = _choices(w, flat(h).take(some, axis=0), classes.ravel().take(some))
+    np.exp(p, out=p)
+    p /= _sums(p) * np.float32(len(some))
+    p.reshape(-1)[picks] -= np.float32(1 / max(len(some), 1))
+    top, inner = p[:len(some)], p[len(some):]
+    g["out"][GROUPS], g["bias"][GROUPS] = states.T @ top, np.ones(len(some), np.float32) @ top
+    g["bias"][:GROUPS] = _IN_GROUP.take(group, axis=0).T @ inner
+    d = top @ w["out"][GROUPS].T
+    for n in range(GROUPS):
+        rows = slice(borders[n], borders[n + 1])
+        np.matmul(states[rows].T, inner[rows], out=g["out"][n])
+        d[rows] += inner[rows] @ w["out"][n].T
+    dh = np.zeros_like(h)
+    flat(dh)[some[order]] = d
+    # A row of ``a`` times its own gradient adds up to what the state's gradient has along ``m``.
+    ds = dh @ np.ascontiguousarray(v.transpose(0, 2, 1))
+    ds -= _sums(dh * m)
+    ds *= a
+    back = np.empty((*h.shape[:2], 2 * WIDTH), np.float32)
+    np.matmul(ds.transpose(0, 2, 1), x, out=back[..., :WIDTH])
+    np.matmul(a.transpose(0, 2, 1), dh, out=back[..., WIDTH:])
+    dx = ds @ k
+    dx += dh
+    dx += _times(back, joint.T)
+    keys, values = np.split(flat(x).T @ flat(back), 2, axis=1)
+    g["key"], g["query"] = keys @ w["query"], keys.T @ w["key"]
+    g["value"], g["mix"] = values @ w["mix"].T, w["value"].T @ values
     g["place"] = dx.sum(0)
-    g["embed"] = np.zeros_like(w["embed"])
-    np.add.at(g["embed"], inputs.ravel(), flat(dx))
+    cells = _CELLS.take(inputs, axis=0)
+    g["embed"] = np.bincount(cells.ravel(), dx.ravel(), _CELLS.size).astype(np.float32).reshape(_CELLS.shape)
     return g
 
 

@@ -336,6 +336,22 @@ def test_every_window_is_fitted_once_in_all_parts():
     assert places == sum(n - 3 for n in (30, 700, 90_000))
 
 
+@pytest.mark.parametrize("scale", [1, 3])  # with the larger weights, exponentials must be scaled to fit
+def test_gradient_follows_the_loss(scale):
+    random = np.random.default_rng(4)
+    inputs = random.integers(0, 40, (20, attention.CONTEXT))
+    classes = random.integers(0, attention.CLASSES, inputs.shape)
+    real = random.random(inputs.shape) < 0.8
+    weights = attention.first_state()[0] * np.float32(scale)
+    at = lambda values: -attention.class_logs(attention.named(values), attention.forward(attention.named(values), inputs)[0], classes)[real].mean(
+        dtype=np.float64)
+    found = attention.gradient(attention.named(weights), inputs, classes, real)
+    slope = np.concatenate([found[n].ravel() for n in attention.SHAPES])
+    step = slope * np.float32(0.01 / np.linalg.norm(slope))
+    assert np.isfinite(slope).all()
+    assert (at(weights + step) - at(weights - step)) / 0.02 == pytest.approx(np.linalg.norm(slope), rel=0.03)
+
+
 def test_subwords_that_share_a_column_keep_their_counts():
     n = attention.PAIRED + 500
     kinds = attention.subword_classes(np.arange(n, 0, -1))
